@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import with_nan_as_null
-from shipshape.operators import diagnostics, duplicates, encode, outliers, profile, stats
+from shipshape.operators import diagnostics, duplicates, encode, graph, outliers, profile, stats
+from shipshape.plans import corrections, rules
 from shipshape.plans import manifest as prep
-from shipshape.sources import sinks
-from shipshape.sources.tables import MANIFEST, PORTS, read_table
+from shipshape.plans import voyages as voyage_plans
+from shipshape.sources import csv_lines, sinks
+from shipshape.sources.tables import MANIFEST, MANIFEST_CSV, PORTS, VOYAGES, read_table
 from shipshape.session import new_run_folder
 
 
@@ -294,3 +296,95 @@ def embarked_counts_by_port(spark: SparkSession, folder: str) -> DataFrame:
     return stats.counts_over_domain(rows, "Embarked", ports, "PortCode", "passengers")
 
 
+
+
+# ----------------------------------------------------------------------------- voyages and value rules
+
+
+def _voyages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, VOYAGES)
+
+
+def _ports(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, PORTS)
+
+
+def manifest_with_voyage(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _manifest(spark, folder).distinct()
+    return voyage_plans.with_voyage(rows, _voyages(spark, folder), _ports(spark, folder))
+
+
+def late_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return voyage_plans.late_rows(_manifest(spark, folder).distinct(), _voyages(spark, folder))
+
+
+def orphan_voyage_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return voyage_plans.orphan_voyages(_manifest(spark, folder), _voyages(spark, folder))
+
+
+def voyage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return voyage_plans.voyage_profile(_manifest(spark, folder).distinct(), _voyages(spark, folder))
+
+
+def value_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _manifest(spark, folder).distinct()
+    return rules.violation_counts(rows, _voyages(spark, folder), _ports(spark, folder))
+
+
+def invalid_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking a value rule go to a quarantine table, the rest to the clean table."""
+    rows = _manifest(spark, folder).distinct()
+    bad, clean = rules.quarantine_split(rows, _voyages(spark, folder), _ports(spark, folder))
+    run = new_run_folder(spark, "invalid_row_quarantine")
+    sinks.write_table(bad, f"{run}/quarantined")
+    sinks.write_table(clean, f"{run}/clean")
+    return spark.read.parquet(f"{run}/quarantined").select("PassengerId", "LoadedAt", "broken_rules")
+
+
+# ----------------------------------------------------------------------------- delivered CSV files
+
+
+def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, MANIFEST_CSV)
+
+
+def ingest_manifest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed rows written as a table, unparseable lines to a quarantine table with reasons."""
+    rows, quarantined = csv_lines.parse_manifest_lines(_csv_lines(spark, folder))
+    run = new_run_folder(spark, "ingest_manifest_csv")
+    sinks.write_table(rows, f"{run}/rows")
+    sinks.write_table(quarantined, f"{run}/quarantined")
+    return spark.read.parquet(f"{run}/rows")
+
+
+def csv_line_errors(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _csv_lines(spark, folder)
+    rows, _ = csv_lines.parse_manifest_lines(lines)
+    return csv_lines.delivery_line_counts(lines, rows)
+
+
+def csv_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_lines.redelivered_files(_csv_lines(spark, folder))
+
+
+def upsert_csv_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest with CSV corrections merged in, latest version winning, written as a table.
+
+    The table is written to a path derived only from the inputs and overwritten
+    on each run, so running the merge again leaves the same table.
+    """
+    rows, _ = csv_lines.parse_manifest_lines(_csv_lines(spark, folder))
+    merged = corrections.merge_latest(_manifest(spark, folder), rows)
+    run = new_run_folder(spark, "upsert_csv_corrections")
+    sinks.write_table(merged, f"{run}/merged", mode="overwrite")
+    return spark.read.parquet(f"{run}/merged")
+
+
+# ----------------------------------------------------------------------------- travel parties
+
+
+def travel_party_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Parties of passengers linked by a shared ticket or a shared non-empty cabin."""
+    rows = _manifest(spark, folder).distinct()
+    cabin = F.when(F.col("Cabin") != "", F.col("Cabin"))
+    return graph.row_components(rows, "PassengerId", [("T", F.col("Ticket")), ("C", cabin)])
