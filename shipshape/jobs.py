@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import with_nan_as_null
-from shipshape.operators import diagnostics, duplicates, encode, graph, outliers, profile, stats
-from shipshape.plans import corrections, rules
+from shipshape.operators import diagnostics, duplicates, encode, graph, model, outliers, profile, stats
+from shipshape.plans import by_voyage, corrections, rules, train_test
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
@@ -388,3 +388,41 @@ def travel_party_components(spark: SparkSession, folder: str) -> DataFrame:
     rows = _manifest(spark, folder).distinct()
     cabin = F.when(F.col("Cabin") != "", F.col("Cabin"))
     return graph.row_components(rows, "PassengerId", [("T", F.col("Ticket")), ("C", cabin)])
+
+
+# ----------------------------------------------------------------------------- fitting on training rows, modelling
+
+
+def fit_on_train_apply_to_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics fitted on training rows, applied to training and test rows; statistics and tables written."""
+    tt = train_test.TrainTestPreparation(_manifest(spark, folder))
+    tt.write(new_run_folder(spark, "fit_on_train_apply_to_test"))
+    return tt.model_rows()
+
+
+def _model_features(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c not in (prep.ID, prep.LABEL, "Split")]
+
+
+def survival_logistic_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of the L2 logistic regression of survival on the training rows; the model is saved."""
+    rows = train_test.TrainTestPreparation(_manifest(spark, folder)).model_rows()
+    train = rows.where(F.col("Split") == train_test.TRAIN)
+    weights = model.fit_logistic(
+        train, _model_features(rows), prep.LABEL, save_to=f"{new_run_folder(spark, 'survival_logistic_model')}/model"
+    )
+    return model.weights_frame(spark, weights)
+
+
+def survival_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted survival probability of every test row, from the model fitted on the training rows."""
+    rows = train_test.TrainTestPreparation(_manifest(spark, folder)).model_rows()
+    train = rows.where(F.col("Split") == train_test.TRAIN)
+    test = rows.where(F.col("Split") == train_test.TEST)
+    weights = model.fit_logistic(train, _model_features(rows), prep.LABEL)
+    return model.score(test, weights, prep.ID, prep.LABEL)
+
+
+def prepare_manifest_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
+    """The preparation with every statistic fitted per voyage."""
+    return by_voyage.prepare_by_voyage(_manifest(spark, folder), _voyages(spark, folder))
