@@ -18,7 +18,9 @@ from shipshape.plans import by_voyage, corrections, rules, train_test
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
-from shipshape.sources.tables import MANIFEST, MANIFEST_CSV, PORTS, VOYAGES, read_table
+from shipshape.sources.tables import MANIFEST, MANIFEST_CSV, PORTS, VOYAGES, read_table, stream_glob, table_path
+from shipshape.streaming import common as streaming_common
+from shipshape.streaming import csv_ingest, dedupe, flags, incremental, quality
 from shipshape.session import new_run_folder
 
 
@@ -426,3 +428,59 @@ def survival_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_manifest_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
     """The preparation with every statistic fitted per voyage."""
     return by_voyage.prepare_by_voyage(_manifest(spark, folder), _voyages(spark, folder))
+
+
+# ----------------------------------------------------------------------------- streaming
+
+
+def _manifest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_common.file_stream(
+        spark, stream_glob(table_path(folder, MANIFEST)), streaming_common.MANIFEST_SCHEMA
+    )
+
+
+def stream_dedupe_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest rows read as a stream, each distinct row appended once to a table."""
+    run = new_run_folder(spark, "stream_dedupe_manifest")
+    writer = dedupe.dedupe_to_table(_manifest_stream(spark, folder), f"{run}/table")
+    streaming_common.run_available(writer, f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/table")
+
+
+def stream_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest quality report, updated after every micro-batch of arriving rows."""
+    run = new_run_folder(spark, "stream_quality_profile")
+    profile_stream = quality.QualityProfileStream(f"{run}/state")
+    streaming_common.run_available(profile_stream.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
+    return profile_stream.report(spark)
+
+
+def stream_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving rows flagged against the 3.0 x IQR fences fitted on the manifest; audit and kept tables."""
+    age, fare = _preparation(spark, folder).removal_fences()
+    run = new_run_folder(spark, "stream_outlier_flags")
+    flag_stream = flags.OutlierFlagStream(f"{run}/tables", age.lower, age.upper, fare.lower, fare.upper)
+    streaming_common.run_available(flag_stream.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
+    return flag_stream.result(spark)
+
+
+def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV lines parsed as they arrive, with quarantine; returns the parsed rows."""
+    run = new_run_folder(spark, "stream_ingest_csv")
+    lines = streaming_common.file_stream(
+        spark, stream_glob(table_path(folder, MANIFEST_CSV)), streaming_common.CSV_LINE_SCHEMA
+    )
+    ingest = csv_ingest.CsvIngestStream(f"{run}/tables")
+    streaming_common.run_available(ingest.writer(lines), f"{run}/checkpoint")
+    return ingest.parsed_rows(spark)
+
+
+def incremental_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving rows prepared with statistics written by a full preparation of the manifest."""
+    run = new_run_folder(spark, "incremental_prepare_restart")
+    stats_path = _preparation(spark, folder).stats.write(f"{run}/stats")
+    stats = prep.FittedStats.read(spark, stats_path)
+    inc = incremental.IncrementalPreparation(f"{run}/state", stats)
+    streaming_common.run_available(inc.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
+    inc.write_result(spark)
+    return inc.result(spark)
