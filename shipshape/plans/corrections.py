@@ -4,7 +4,7 @@ All versions of all passengers are unioned and reduced with one ``max_by``
 per PassengerId over an ordering struct (stamp, source rank, file, line).
 ``max_by`` aggregates partially in every task, so a passenger with many
 versions is reduced before the shuffle, and no join is needed: the voyage
-id is carried by the manifest versions through the same aggregate.
+id is carried by the base (manifest) versions through the same aggregate.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ def _versions_from_table(table: DataFrame, stamp: str, source: str | None) -> Da
         src.alias("__source"),
         F.lit("").alias("__file"),
         F.lit(-1).cast("long").alias("__line"),
+        F.lit(True).alias("__base"),
     )
 
 
@@ -49,6 +50,7 @@ def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "Loaded
         F.lit("csv").alias("__source"),
         F.col("file_name").alias("__file"),
         F.col("line_no").cast("long").alias("__line"),
+        F.lit(False).alias("__base"),
     )
     versions = base_v.unionByName(csv_v).where(F.col("PassengerId").isNotNull())
     rank = F.when(F.col("__source") == "csv", F.lit(_RANK["csv"])).otherwise(F.lit(_RANK["manifest"]))
@@ -56,7 +58,7 @@ def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "Loaded
     payload = F.struct(*[F.col(c) for c in PASSENGER_COLUMNS], F.col("__stamp").alias("UpdatedAt"), F.col("__source").alias("Source"))
     merged = versions.groupBy("PassengerId").agg(
         F.max_by(payload, order).alias("w"),
-        F.max(F.when(F.col("__source") == "manifest", F.col("VoyageId"))).alias("VoyageId"),
+        F.max(F.when(F.col("__base"), F.col("VoyageId"))).alias("VoyageId"),
     )
     return merged.select(
         *[F.col(f"w.{c}").alias(c) for c in PASSENGER_COLUMNS],
