@@ -46,40 +46,91 @@ def quality_report(
     NaN counts as missing. ``example_value`` is the value (as Spark renders it
     as text) of the non-missing row that comes first by ``order_by``; without
     an order it is the smallest value. It is '' for an all-missing column.
+
+    Counts and examples come from one plain aggregate; exact distinct counts
+    from a second one. Computing both in a single aggregate would make Spark
+    expand every row once per distinct column and carry the variable-width
+    example buffers through that expansion, which is many times slower. The
+    two one-row results are reshaped to one row per column and combined by a
+    grouped union of a few dozen rows.
     """
     names = df.columns
     pos = positional(df)
     floating = set(floating_columns(pos))
-    order = F.struct(*[F.col(f"_c{names.index(c)}") for c in order_by]) if order_by else None
+    values = [_value(pos, f"_c{i}", floating) for i in range(len(names))]
+    order = None
+    if order_by:
+        # the ordering key is built once per row and shared by every column's example
+        pos = pos.withColumn("__order", F.struct(*[F.col(f"_c{names.index(c)}") for c in order_by]))
+        order = F.col("__order")
+
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i in range(len(names)):
-        v = _value(pos, f"_c{i}", floating)
+    for i, v in enumerate(values):
         aggs.append(F.count(v).alias(f"__present_{i}"))
-        aggs.append(F.count_distinct(v).alias(f"__unique_{i}"))
+        # the winning value is rendered as text after the aggregate, not once per row
         if order is not None:
-            example = F.min_by(v.cast("string"), F.when(v.isNotNull(), order))
+            example = F.min_by(v, F.when(v.isNotNull(), order))
         else:
-            example = F.min(v).cast("string")
+            example = F.min(v)
         aggs.append(example.alias(f"__example_{i}"))
-    wide = pos.agg(*aggs)
-    rows = F.col("__rows")
-    entries = []
-    for i, name in enumerate(names):
-        present = F.col(f"__present_{i}")
-        missing = rows - present
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column"),
-                F.lit(df.schema.fields[i].dataType.simpleString()).alias("dtype"),
-                rows.alias("rows"),
-                present.alias("non_null_count"),
-                missing.alias("missing_count"),
-                _percent(missing, rows, percent_places).alias("missing_percent"),
-                F.col(f"__unique_{i}").alias("unique_values"),
-                F.coalesce(F.col(f"__example_{i}"), F.lit("")).alias("example_value"),
+    counted = pos.agg(*aggs).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("idx"),
+                        F.col("__rows").alias("rows"),
+                        F.col(f"__present_{i}").alias("present"),
+                        F.col(f"__example_{i}").cast("string").alias("example"),
+                        F.lit(None).cast("long").alias("unique_values"),
+                    )
+                    for i in range(len(names))
+                ]
             )
         )
-    return wide.select(F.inline(F.array(*entries)))
+    )
+    distinct = pos.agg(*[F.count_distinct(v).alias(f"__unique_{i}") for i, v in enumerate(values)]).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("idx"),
+                        F.lit(None).cast("long").alias("rows"),
+                        F.lit(None).cast("long").alias("present"),
+                        F.lit(None).cast("string").alias("example"),
+                        F.col(f"__unique_{i}").alias("unique_values"),
+                    )
+                    for i in range(len(names))
+                ]
+            )
+        )
+    )
+    merged = counted.unionByName(distinct).groupBy("idx").agg(
+        F.max("rows").alias("rows"),
+        F.max("present").alias("present"),
+        F.max("example").alias("example"),
+        F.max("unique_values").alias("unique_values"),
+    )
+    labels = df.sparkSession.createDataFrame(
+        [(i, n, df.schema.fields[i].dataType.simpleString()) for i, n in enumerate(names)],
+        "idx int, column string, dtype string",
+    )
+    missing = F.col("rows") - F.col("present")
+    return (
+        F.broadcast(labels)
+        .join(merged, "idx")
+        .orderBy("idx")
+        .select(
+            "column",
+            "dtype",
+            "rows",
+            F.col("present").alias("non_null_count"),
+            missing.alias("missing_count"),
+            _percent(missing, F.col("rows"), percent_places).alias("missing_percent"),
+            "unique_values",
+            F.coalesce(F.col("example"), F.lit("")).alias("example_value"),
+        )
+    )
 
 
 def _percent(part: Column, whole: Column, places: int) -> Column:

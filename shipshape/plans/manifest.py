@@ -317,8 +317,15 @@ class Preparation:
     def __init__(self, manifest: DataFrame, hot_rows: int = HOT_KEY_ROWS, persist: bool = True):
         self.manifest = manifest
         self.spark = manifest.sparkSession
-        base = featured_base(manifest, hot_rows)
-        self.base = base.persist(StorageLevel.MEMORY_AND_DISK) if persist else base
+        if not persist:
+            self.base = featured_base(manifest, hot_rows)
+            return
+        # The distinct rows are cached while the ticket counts (which look for hot
+        # tickets first) and the featured base are built from them, then released.
+        rows = passenger_rows(manifest).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        self.base = derive_features(rows, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        self.base.count()
+        rows.unpersist()
 
     @cached_property
     def imputation(self) -> tuple[DataFrame, float | None, str | None, dict]:
@@ -395,9 +402,16 @@ class Preparation:
         raw_aggs = [F.count(F.lit(1)).alias("rows"), F.avg(F.col(LABEL).cast("double")).alias("rate")]
         raw_aggs += [F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(PASSENGER_COLUMNS)]
         r = raw.agg(*raw_aggs).collect()[0]
+        any_out = F.lit(False)
+        for f in self.removal_fences():
+            if f.lower is not None:
+                any_out = any_out | outside(f.feature, f.lower, f.upper)
+        fr = self.featured.agg(
+            F.count_if(any_out).alias("removed"),
+            F.avg(F.when(~any_out, F.col(LABEL).cast("double"))).alias("after_rate"),
+        ).collect()[0]
+        removed, after_rate = fr["removed"], fr["after_rate"]
         m = positional(self.model).agg(F.count(F.lit(1)).alias("rows"), missing_total(self.model).alias("missing")).collect()[0]
-        after_rate = self.readable.agg(F.avg(F.col(LABEL).cast("double"))).collect()[0][0]
-        removed = self.removed.count()
         a = self.stats.audit
         age, fare = self.removal_fences()
 

@@ -46,7 +46,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """The table as a DataFrame, spread over the cluster's cores when its files give too few splits.
+
+    Parquet splits at row-group boundaries, so a file written as one row group
+    is read by one task and everything before the first shuffle would run on
+    one core. Such inputs are spread with a round-robin repartition; inputs
+    that already yield enough splits (any large dataset) are left untouched.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_glob(path: str) -> str:
