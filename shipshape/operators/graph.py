@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,41 +34,53 @@ def _key_exprs(keys: Sequence[tuple[str, Column]]) -> Column:
 
 
 def key_components(edges: DataFrame) -> DataFrame:
-    """(vertex, label) with label the smallest vertex of its component, for an undirected edge list (a, b)."""
-    both = edges.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
-        edges.select(F.col("b").alias("v"), F.col("a").alias("w"))
+    """(vertex, label) with label the smallest vertex of its component, for an undirected edge list (a, b).
+
+    The result is checkpointed into the shared folder, so nothing stays cached.
+    """
+    both = (
+        edges.select(F.col("a").alias("v"), F.col("b").alias("w"))
+        .unionByName(edges.select(F.col("b").alias("v"), F.col("a").alias("w")))
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    both = both.distinct()
     labels = both.groupBy("v").agg(F.min("w").alias("w")).select("v", F.least("v", "w").alias("label"))
-    rounds = 0
-    held: list[DataFrame] = []
-    while True:
-        rounds += 1
-        # propagate: a vertex takes the smallest label among itself and its neighbours
-        neighbour = both.join(labels.withColumnRenamed("v", "w").withColumnRenamed("label", "nl"), "w").groupBy("v").agg(
-            F.min("nl").alias("nl")
-        )
-        stepped = labels.join(neighbour, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        # jump: adopt the label of the vertex named by the label
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.v"), "left")
-            .select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        )
-        if rounds % CHECKPOINT_EVERY == 0:
-            jumped = cut_lineage(jumped)
-        else:
-            jumped = jumped.persist()
-            held.append(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        for old in held[:-1]:
-            old.unpersist()
-        held = held[-1:]
-        labels = jumped
-        if changed == 0 or rounds >= MAX_ROUNDS:
-            return labels
+    previous: DataFrame | None = None
+    try:
+        for rounds in range(1, MAX_ROUNDS + 1):
+            # propagate: a vertex takes the smallest label among itself and its neighbours
+            neighbour = (
+                both.join(labels.select(F.col("v").alias("w"), F.col("label").alias("nl")), "w")
+                .groupBy("v")
+                .agg(F.min("nl").alias("nl"))
+            )
+            stepped = labels.join(neighbour, "v", "left").select(
+                "v",
+                F.col("label").alias("old"),
+                F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+            )
+            # jump: adopt the label of the vertex named by the label
+            target = stepped.select(F.col("v").alias("t"), F.col("label").alias("tl"))
+            jumped = stepped.join(target, stepped["label"] == target["t"], "left").select(
+                "v",
+                F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label"),
+                "old",
+            )
+            jumped = (cut_lineage(jumped) if rounds % CHECKPOINT_EVERY == 0 else jumped.persist(StorageLevel.MEMORY_AND_DISK))
+            # one action both materialises the round and tells whether any label moved
+            changed = jumped.agg(F.count_if(F.col("label") != F.col("old"))).collect()[0][0]
+            if previous is not None:
+                previous.unpersist()
+            previous = jumped
+            labels = jumped.select("v", "label")
+            if changed == 0:
+                break
+        result = cut_lineage(labels)
+    finally:
+        if previous is not None:
+            previous.unpersist()
+        both.unpersist()
+    return result
 
 
 def row_components(rows: DataFrame, node: str, keys: Sequence[tuple[str, Column]], hot_rows: int | None = None) -> DataFrame:
@@ -76,7 +89,7 @@ def row_components(rows: DataFrame, node: str, keys: Sequence[tuple[str, Column]
     party_id is the smallest ``node`` value in the party, party_size its row count.
     Rows with no key form a party alone.
     """
-    with_keys = rows.select(F.col(node), _key_exprs(keys).alias("keys"))
+    with_keys = rows.select(F.col(node), _key_exprs(keys).alias("keys")).persist(StorageLevel.MEMORY_AND_DISK)
     # edges from a row's first key to each of its other keys connect all of that row's keys
     first = F.try_element_at(F.col("keys"), F.lit(1))
     edges = (
@@ -99,6 +112,12 @@ def row_components(rows: DataFrame, node: str, keys: Sequence[tuple[str, Column]
     parties = tagged.groupBy("component").agg(
         F.min(node).alias("party_id"), F.count(F.lit(1)).alias("party_size")
     )
-    return join_skewed_key_stats(tagged, parties, "component", "party_size", "left", **kwargs).select(
-        node, "party_id", "party_size"
-    )
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = join_skewed_key_stats(tagged, parties, "component", "party_size", "left", **kwargs).select(
+            node, "party_id", "party_size"
+        )
+        return cut_lineage(result)
+    finally:
+        tagged.unpersist()
+        with_keys.unpersist()

@@ -39,7 +39,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    # cached first, so the rows are computed once for both the count and the checkpoint files
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 @contextmanager
