@@ -484,3 +484,39 @@ def incremental_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
     streaming_common.run_available(inc.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
     inc.write_result(spark)
     return inc.result(spark)
+
+
+# ----------------------------------------------------------------------------- further checks of the cleaned data
+
+
+def ticket_fare_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets whose distinct rows carry more than one fare.
+
+    FarePerPerson divides a ticket's fare by its group size, assuming one shared
+    fare per booking; these tickets break that assumption. The distinct count is
+    aggregated per (ticket, fare) first, so a ticket holding a large share of all
+    rows (a company pass) costs one row per fare in each task.
+    """
+    rows = with_nan_as_null(_manifest(spark, folder), ["Fare"]).distinct()
+    return (
+        rows.where(F.col("Ticket").isNotNull())
+        .groupBy("Ticket")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("Fare").alias("fares"),
+            F.min("Fare").alias("min_fare"),
+            F.max("Fare").alias("max_fare"),
+        )
+        .where(F.col("fares") > 1)
+    )
+
+
+def survival_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate per normalised title in the readable table, to review the rare-title rule."""
+    readable = _preparation(spark, folder).readable
+    y = F.col(prep.LABEL)
+    return readable.groupBy("Title").agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.count_if(y == 1).alias("survivors"),
+        F.try_divide(F.count_if(y == 1).cast("double"), F.count(y)).alias("rate"),
+    )

@@ -405,8 +405,29 @@ FROM names LEFT JOIN r ON r.position = names.position AND r.k = 1
 """
 )
 
+TICKET_FARE_CONFLICTS_SQL = (
+    "WITH "
+    + _DISTINCT
+    + """
+SELECT Ticket, count(*) AS rows, count(DISTINCT Fare) AS fares, min(Fare) AS min_fare, max(Fare) AS max_fare
+FROM dist WHERE Ticket IS NOT NULL GROUP BY Ticket HAVING count(DISTINCT Fare) > 1
+"""
+)
+
+SURVIVAL_BY_TITLE_SQL = (
+    _BASE
+    + """
+SELECT Title, count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors,
+       CASE WHEN count(Survived) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE Survived = 1))::DOUBLE / count(Survived) END AS rate
+FROM readable GROUP BY Title
+"""
+)
+
 # Statement per job name.
 STATEMENTS = {
+    "ticket_fare_conflicts": TICKET_FARE_CONFLICTS_SQL,
+    "survival_by_title": SURVIVAL_BY_TITLE_SQL,
     "title_extraction": TITLE_EXTRACTION_SQL,
     "title_frequency": TITLE_FREQUENCY_SQL,
     "ticket_group_sizes": TICKET_GROUP_SIZES_SQL,
