@@ -94,8 +94,19 @@ def fit_fences(
     features: Sequence[str],
     multipliers: Sequence[float] = (1.5, 3.0),
     approx_eps: float | None = None,
+    refined: bool = False,
 ) -> dict[tuple[str, float], Fence]:
-    """Fit the quartiles once (one job) and return the fences as plain numbers."""
+    """Fit the quartiles once and return the fences as plain numbers.
+
+    By default one aggregate with Spark's exact ``percentile``; ``refined=True``
+    uses bracket refinement, exact as well, for columns with so many distinct
+    values that one task could not hold their counts.
+    """
+    if refined:
+        from shipshape.operators.stats import exact_quantiles_refined
+
+        q = {f: tuple(exact_quantiles_refined(df, f, [0.25, 0.75])) for f in features}
+        return {(f, float(m)): Fence(f, float(m), *q[f]) for m in multipliers for f in features}
     row = quartile_table(df, features, approx_eps).collect()
     q = {r["feature"]: (r["q1"], r["q3"]) for r in row}
     return {(f, float(m)): Fence(f, float(m), *q[f]) for m in multipliers for f in features}

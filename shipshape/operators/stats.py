@@ -150,3 +150,103 @@ def label_rates(df: DataFrame, label: str, stage: str) -> DataFrame:
         "positives",
         F.try_divide(F.col("positives").cast("double"), F.col("labelled")).alias("rate"),
     ).withColumn("rate_4", round_half_even("rate", 4))
+
+
+# Distinct values a bracket may hold before its (value, count) pairs are read.
+MAX_BRACKET_VALUES = 100_000
+
+
+def exact_quantiles_refined(
+    df: DataFrame,
+    column: str,
+    probs: Sequence[float],
+    accuracy: int = 10_000,
+    max_bracket_values: int = MAX_BRACKET_VALUES,
+    max_passes: int = 8,
+) -> list[float | None]:
+    """Exact interpolated quantiles whose memory does not grow with the number of distinct values.
+
+    ``percentile`` merges one value-to-count map of the whole column in a single
+    task. Here every target rank r (the two order statistics around (n - 1) p) is
+    bracketed instead: a ``percentile_approx`` sketch of the rows still in play
+    gives values just below and above r, one aggregate counts the rows below and
+    inside each bracket, and a bracket holding too many distinct values is
+    sketched again from its own rows, shrinking by about the sketch accuracy per
+    pass. Only when a bracket holds at most ``max_bracket_values`` distinct values
+    are its (value, count) pairs brought to the driver and walked. The answer
+    equals ``percentile``'s; NaN and NULL are ignored.
+    """
+    x = F.col(column).cast("double")
+    values = df.select(F.when(~F.isnan(x), x).alias("x")).where(F.col("x").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in probs]
+    targets = sorted({r for p in probs for r in (int(math.floor((n - 1) * p)), min(int(math.floor((n - 1) * p)) + 1, n - 1))})
+    # bracket per target rank: (lo, hi, rows below lo); None bounds mean unbounded
+    brackets: dict[int, tuple[float | None, float | None, int]] = {r: (None, None, 0) for r in targets}
+    found: dict[int, float] = {}
+    eps = 2.0 / accuracy
+    for _ in range(max_passes):
+        open_ranks = [r for r in targets if r not in found]
+        if not open_ranks:
+            break
+        # one pass: sketch each open bracket's rows, then count below / inside the new brackets
+        sketches = []
+        for r in open_ranks:
+            lo, hi, below = brackets[r]
+            inside = values
+            if lo is not None:
+                inside = inside.where(F.col("x") >= F.lit(lo))
+            if hi is not None:
+                inside = inside.where(F.col("x") <= F.lit(hi))
+            sketches.append((r, inside, below))
+        new = {}
+        for r, inside, below in sketches:
+            m = inside.count()
+            local = (r - below) / max(m - 1, 1)
+            p_lo, p_hi = max(0.0, local - eps), min(1.0, local + eps)
+            lo_v, hi_v = inside.agg(F.percentile_approx("x", F.array(F.lit(p_lo), F.lit(p_hi)), accuracy)).collect()[0][0]
+            new[r] = (lo_v if p_lo > 0 else None, hi_v if p_hi < 1 else None)
+        aggs = []
+        for r, (lo, hi) in new.items():
+            below_c = F.count_if(F.col("x") < F.lit(lo)) if lo is not None else F.lit(0)
+            inside_c = (F.col("x") >= F.lit(lo)) if lo is not None else F.lit(True)
+            if hi is not None:
+                inside_c = inside_c & (F.col("x") <= F.lit(hi))
+            aggs += [below_c.alias(f"b{r}"), F.count_distinct(F.when(inside_c, F.col("x"))).alias(f"d{r}")]
+        counts = values.agg(*aggs).collect()[0]
+        for r, (lo, hi) in new.items():
+            below, distinct_inside = counts[f"b{r}"], counts[f"d{r}"]
+            if not (below <= r):
+                # the sketch overshot (its rank error exceeded the margin): widen to the old bracket
+                lo, below = brackets[r][0], brackets[r][2]
+            brackets[r] = (lo, hi, below)
+            if distinct_inside <= max_bracket_values:
+                found[r] = _walk_bracket(values, lo, hi, below, r)
+    for r in targets:
+        if r not in found:
+            lo, hi, below = brackets[r]
+            found[r] = _walk_bracket(values, lo, hi, below, r)
+    out = []
+    for p in probs:
+        h = (n - 1) * p
+        f = int(math.floor(h))
+        lower, upper = found[f], found[min(f + 1, n - 1)]
+        out.append(lower + (h - f) * (upper - lower) if f + 1 < n else lower)
+    return out
+
+
+def _walk_bracket(values: DataFrame, lo, hi, below: int, rank: int) -> float:
+    """The value at 0-based ``rank``, from the (value, count) pairs inside [lo, hi] and the rows below lo."""
+    inside = values
+    if lo is not None:
+        inside = inside.where(F.col("x") >= F.lit(lo))
+    if hi is not None:
+        inside = inside.where(F.col("x") <= F.lit(hi))
+    pairs = sorted(tuple(r) for r in inside.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect())
+    seen = below
+    for value, count in pairs:
+        seen += count
+        if seen > rank:
+            return float(value)
+    raise ValueError("rank outside the bracket; the sketch bounds were not respected")

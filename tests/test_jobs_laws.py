@@ -161,3 +161,17 @@ def test_by_voyage_every_statistic_is_per_voyage(spark, sf0001):
     # standardised Age has mean 0 within every voyage with more than one row
     means = positional(out).groupBy("_c0").agg(F.avg(f"_c{out.columns.index('Age')}").alias("m"), F.count("*").alias("n"))
     assert means.where((F.col("n") > 1) & (F.abs("m") > 1e-9)).count() == 0
+
+
+def test_refined_quantiles_equal_percentile(spark, sf001):
+    from shipshape.operators import outliers, stats
+
+    m = spark.read.parquet(f"{sf001}/manifest.parquet")
+    fare = F.when(~F.isnan("Fare"), F.col("Fare"))
+    exact = m.agg(F.percentile(fare, F.array(*[F.lit(p) for p in (0.1, 0.25, 0.5, 0.75, 0.99)]))).collect()[0][0]
+    # a tiny bracket limit forces several refinement passes
+    got = stats.exact_quantiles_refined(m, "Fare", [0.1, 0.25, 0.5, 0.75, 0.99], accuracy=50, max_bracket_values=20)
+    assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(exact, got))
+    plain = outliers.fit_fences(m, ["Age"], (3.0,))[("Age", 3.0)]
+    refined = outliers.fit_fences(m, ["Age"], (3.0,), refined=True)[("Age", 3.0)]
+    assert math.isclose(plain.lower, refined.lower) and math.isclose(plain.upper, refined.upper)
