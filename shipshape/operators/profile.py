@@ -202,14 +202,31 @@ def missing_total(df: DataFrame) -> Column:
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-missing values of every column."""
+    """HyperLogLog++ estimate of the distinct non-missing values of every column.
+
+    The table is unpivoted to (column, value) and one sketch is kept per column
+    group. A single row of one sketch per column would put every register of
+    every column into one aggregation buffer, whose generated code grows with
+    columns x registers. Numbers are hashed through their text form (NaN as
+    missing, -0.0 folded into 0.0), which keeps distinct values distinct.
+    """
     pos = positional(df)
     floating = set(floating_columns(pos))
-    wide = pos.agg(
-        *[F.approx_count_distinct(_value(pos, f"_c{i}", floating), rsd).alias(f"__u{i}") for i in range(len(df.columns))]
+    entries = []
+    for i in range(len(df.columns)):
+        c = F.col(f"_c{i}")
+        if f"_c{i}" in floating:
+            c = F.when(~F.isnan(c), c + F.lit(0.0))
+        entries.append(F.struct(F.lit(i).alias("idx"), c.cast("string").alias("value")))
+    sketches = (
+        pos.select(F.inline(F.array(*entries)))
+        .groupBy("idx")
+        .agg(F.approx_count_distinct("value", rsd).alias("unique_values_approx"))
+    )
+    labels = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "idx int, column string")
+    return (
+        F.broadcast(labels)
+        .join(sketches, "idx", "left")
+        .orderBy("idx")
+        .select("column", F.coalesce(F.col("unique_values_approx"), F.lit(0)).cast("long").alias("unique_values_approx"))
     )
-    entries = [
-        F.struct(F.lit(name).alias("column"), F.col(f"__u{i}").alias("unique_values_approx"))
-        for i, name in enumerate(df.columns)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
