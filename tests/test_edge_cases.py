@@ -215,3 +215,35 @@ def test_missing_report_ranks_by_count_then_position(spark):
     got = [tuple(r) for r in profile.missing_report(df).orderBy("rank").collect()]
     assert got == [("b", 2, 100.0, 1), ("a", 1, 50.0, 2), ("c", 0, 0.0, 3)]
     assert [r.column for r in profile.missing_columns(df).orderBy("rank").collect()] == ["b", "a"]
+
+
+def test_csv_file_round_trip(spark, tmp_path):
+    from shipshape.sources import csv_files, sinks
+    from shipshape.sources.tables import PASSENGER_SCHEMA
+
+    # made-up passenger rows for the test, with quotes, commas, spaces, an empty cabin and missing values
+    rows = [
+        (1, 0, 3, 'Doe, Miss. Jo "Joey"', "female ", 22.5, 1, 0, "A/5 21171", 7.25, "", "S"),
+        (2, 1, 1, "Roe, Mr. Al", None, None, 0, 0, "PC 17599", 71.2833, "C85", None),
+    ]
+    df = spark.createDataFrame(rows, PASSENGER_SCHEMA)
+    path = sinks.write_csv(df, str(tmp_path / "out"))
+    back, rejected = csv_files.read_csv_rows(spark, path)
+    # an empty field reads back as missing, like any other missing-value token
+    expected = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert sorted(tuple(r) for r in back.collect()) == sorted(expected) and rejected.count() == 0
+
+
+def test_csv_file_tokens_and_rejects(spark, tmp_path):
+    from shipshape.sources import csv_files
+
+    # made-up file for the test: reordered columns, missing-value tokens and a non-number age
+    (tmp_path / "f.csv").write_text(
+        "Name,PassengerId,Survived,Pclass,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+        '"Doe, Mr. A",1,0,3,male,NA,0,0,T1,N/A,,S\n'
+        '"Roe, Mr. B",2,0,3,male,abt 30,0,0,T2,8.05,,S\n'
+    )
+    rows, rejected = csv_files.read_csv_rows(spark, str(tmp_path / "f.csv"))
+    got = rows.collect()
+    assert [(r.PassengerId, r.Name, r.Age, r.Fare, r.Cabin) for r in got] == [(1, "Doe, Mr. A", None, None, None)]
+    assert [r.failed_columns for r in rejected.collect()] == [["Age"]]
