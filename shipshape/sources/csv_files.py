@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from shipshape.sources.csv_lines import DECIMAL_PATTERN, INTEGER_PATTERN, NULL_TOKENS
-from shipshape.sources.sinks import CSV_OPTIONS
+from shipshape.sources.sinks import CSV_READ_OPTIONS
 from shipshape.sources.tables import PASSENGER_SCHEMA
 
 
@@ -26,7 +26,7 @@ def read_csv_rows(
     """(rows, rejected) from headed CSV files at ``path``; columns are matched by header name."""
     target = StructType.fromDDL(schema)
     text = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")

@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+# Reading the same files: an empty quoted field is the empty string, an empty plain field is NULL.
+CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
@@ -44,4 +47,4 @@ def write_json_document(df: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def read_csv_report(spark, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
