@@ -23,15 +23,20 @@ from shipshape.sources.tables import PASSENGER_SCHEMA
 def read_csv_rows(
     spark: SparkSession, path: str, schema: str = PASSENGER_SCHEMA, multi_line: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected) from headed CSV files at ``path``; columns are matched by header name."""
+    """(rows, rejected) from headed CSV files at ``path``; columns are matched by header name.
+
+    Spark names the columns from the header of the first file, so the files read
+    in one call must share one column order; deliveries in mixed orders are
+    parsed line by line with ``csv_lines.parse_manifest_lines``.
+    """
     target = StructType.fromDDL(schema)
     text = (
         spark.read.options(**CSV_READ_OPTIONS)
+        .option("inferSchema", "false")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "false")
-        .schema(", ".join(f"`{f.name}` string" for f in target.fields))
         .csv(path)
+        .select(*[F.col(f"`{f.name}`") for f in target.fields])
     )
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     typed, failed = [], []
