@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import with_nan_as_null
+from shipshape.operators.joins import checked_broadcast
 from shipshape.operators import diagnostics, duplicates, encode, graph, model, outliers, profile, stats
 from shipshape.plans import by_voyage, corrections, rules, train_test
 from shipshape.plans import manifest as prep
@@ -94,6 +95,7 @@ def numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows, rows beyond the first copy and rows repeated, over all manifest columns."""
     return duplicates.duplicate_summary(_manifest(spark, folder))
 
 
@@ -106,6 +108,7 @@ def distinct_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_passenger_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Passenger ids found in more than one row, with copies and distinct versions (more than one version fails the id check)."""
     return duplicates.repeated_keys(_manifest(spark, folder), "PassengerId")
 
 
@@ -113,15 +116,18 @@ def duplicate_passenger_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct row's raw title token and its normalised title (Mr, Miss, Mrs, Master or Rare)."""
     return prep.title_tokens(_manifest(spark, folder).distinct())
 
 
 def title_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct rows carry each (raw token, title) pair, to review the rare-title rule."""
     titles = prep.title_tokens(_manifest(spark, folder).distinct())
     return titles.groupBy("token", "Title").agg(F.count(F.lit(1)).alias("passengers"))
 
 
 def ticket_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows and total fare per ticket: the basis of TicketGroupSize and FarePerPerson."""
     rows = with_nan_as_null(_manifest(spark, folder), ["Fare"]).distinct()
     return (
         rows.where(F.col("Ticket").isNotNull())
@@ -131,18 +137,22 @@ def ticket_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_group_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median age per Sex x Pclass x Title group before imputation, with row and missing counts."""
     return prep.age_group_medians(prep.featured_base(_manifest(spark, folder)))
 
 
 def approx_age_group_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Median age per Sex x Pclass x Title group from mergeable sketches (1% rank error), for very large groups."""
     return prep.approx_age_group_medians(prep.featured_base(_manifest(spark, folder)), eps=0.01)
 
 
 def age_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct row's raw and filled age and where the fill came from (observed, group or fallback)."""
     return _preparation(spark, folder).imputed_with_source().select("PassengerId", "Age_raw", "Age", "age_source")
 
 
 def embarked_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Embarkation port of each distinct row, missing ones filled with the most frequent port."""
     rows = _manifest(spark, folder).distinct()
     mode = rows.agg(F.mode("Embarked", deterministic=True)).collect()[0][0]
     return rows.select(
@@ -153,15 +163,18 @@ def embarked_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of what de-duplication and imputation did: rows removed, values filled, fill values."""
     return _preparation(spark, folder).imputation_audit()
 
 
 def column_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent value of each categorical column before imputation, smallest value on a tie."""
     base = prep.featured_base(_manifest(spark, folder))
     return stats.column_modes(base, prep.CATEGORICAL, numeric=["Pclass"])
 
 
 def featured_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The de-duplicated manifest with derived features and Age and Embarked imputed."""
     return _preparation(spark, folder).featured
 
 
@@ -169,10 +182,12 @@ def featured_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Tukey fences for Age and Fare at 1.5 and 3.0 IQR over the featured rows."""
     return outliers.iqr_fences(_preparation(spark, folder).featured, prep.OUTLIER_FEATURES, prep.MULTIPLIERS)
 
 
 def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Tukey fences from sketched quartiles (0.1% rank error), for tables too large for exact quantiles."""
     featured = _preparation(spark, folder).featured
     return outliers.iqr_fences(featured, prep.OUTLIER_FEATURES, prep.MULTIPLIERS, approx_eps=0.001)
 
@@ -192,6 +207,7 @@ def outlier_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each IQR multiplier would remove and the survival rate it would leave."""
     run = _preparation(spark, folder)
     return outliers.policy_impact(run.featured, run.fences, prep.LABEL)
 
@@ -206,6 +222,7 @@ def readable_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted one-hot levels of every categorical column of the readable table, with column names and counts."""
     readable = _preparation(spark, folder).readable
     return encode.category_levels(readable, prep.CATEGORICAL).drop("idx")
 
@@ -225,6 +242,7 @@ def prepare_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def final_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The completeness and unique-id checks of the model table, as rows (check, violations, passed)."""
     return _preparation(spark, folder).checks()
 
 
@@ -239,6 +257,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate of the raw manifest and of the readable table."""
     run = _preparation(spark, folder)
     return stats.label_rates(run.manifest, prep.LABEL, "raw").unionByName(
         stats.label_rates(run.readable, prep.LABEL, "readable")
@@ -246,6 +265,7 @@ def target_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts over {0, 1} before and after outlier filtering."""
     run = _preparation(spark, folder)
     return diagnostics.label_balance(run.manifest, prep.LABEL, "raw").unionByName(
         diagnostics.label_balance(run.readable, prep.LABEL, "readable")
@@ -253,6 +273,7 @@ def target_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boxplot_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and flier counts of Age and Fare, raw and readable: the box plot data."""
     run = _preparation(spark, folder)
     raw = with_nan_as_null(run.manifest, ["Age", "Fare"])
     return diagnostics.boxplot_stats(raw, prep.OUTLIER_FEATURES, "raw").unionByName(
@@ -261,6 +282,7 @@ def boxplot_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boxplot_fliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value beyond the box plot whiskers, with its passenger id."""
     run = _preparation(spark, folder)
     raw = with_nan_as_null(run.manifest, ["Age", "Fare"])
     return diagnostics.boxplot_fliers(raw, prep.OUTLIER_FEATURES, "raw", "PassengerId").unionByName(
@@ -269,6 +291,7 @@ def boxplot_fliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaling_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """25-bin histograms of Age and Fare before and after standardisation."""
     run = _preparation(spark, folder)
     before, _ = diagnostics.histogram(run.readable, prep.OUTLIER_FEATURES, "before", bins=25)
     scaler = {f: run.stats.scaler[f] for f in prep.OUTLIER_FEATURES}
@@ -276,11 +299,13 @@ def scaling_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_quartiles_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact fare quartiles per ticket class in the readable table."""
     readable = _preparation(spark, folder).readable
     return stats.grouped_quartiles(readable, ["Pclass"], "Fare").withColumnRenamed("non_null", "non_null_fares")
 
 
 def survival_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate per (Sex, Pclass) in the readable table."""
     readable = _preparation(spark, folder).readable
     y = F.col(prep.LABEL)
     return readable.groupBy("Sex", "Pclass").agg(
@@ -291,8 +316,7 @@ def survival_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embarked_counts_by_port(spark: SparkSession, folder: str) -> DataFrame:
-    from shipshape.operators.joins import checked_broadcast
-
+    """Distinct passengers per known port, 0 for ports nobody boarded at."""
     rows = _manifest(spark, folder).distinct()
     ports = checked_broadcast(read_table(spark, folder, PORTS).select("PortCode", "PortName", "IsActive"))
     return stats.counts_over_domain(rows, "Embarked", ports, "PortCode", "passengers")
@@ -312,23 +336,28 @@ def _ports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_with_voyage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct row with its voyage, departure and embarkation port details."""
     rows = _manifest(spark, folder).distinct()
     return voyage_plans.with_voyage(rows, _voyages(spark, folder), _ports(spark, folder))
 
 
 def late_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows loaded after their voyage departed, with the delay in hours."""
     return voyage_plans.late_rows(_manifest(spark, folder).distinct(), _voyages(spark, folder))
 
 
 def orphan_voyage_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest voyage ids missing from the voyage list, with their rows and passengers."""
     return voyage_plans.orphan_voyages(_manifest(spark, folder), _voyages(spark, folder))
 
 
 def voyage_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per voyage: passengers, survivors, survival rate, missing ages, median fare and berth use."""
     return voyage_plans.voyage_profile(_manifest(spark, folder).distinct(), _voyages(spark, folder))
 
 
 def value_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows breaking each basic value rule, before any cleaning."""
     rows = _manifest(spark, folder).distinct()
     return rules.violation_counts(rows, _voyages(spark, folder), _ports(spark, folder))
 
@@ -360,12 +389,14 @@ def ingest_manifest_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_line_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: lines, skipped, data lines, parsed and quarantined."""
     lines = _csv_lines(spark, folder)
     rows, _ = csv_lines.parse_manifest_lines(lines)
     return csv_lines.delivery_line_counts(lines, rows)
 
 
 def csv_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files delivered more than once and whether the deliveries hold the same lines."""
     return csv_lines.redelivered_files(_csv_lines(spark, folder))
 
 

@@ -71,14 +71,19 @@ def join_skewed_key_stats(
     how: str = "left",
     hot_rows: int = HOT_KEY_ROWS,
     max_hot: int = MAX_HOT_KEYS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Join per-key statistics whose key counts (``count_col``) may be heavily skewed.
 
     Keys with at least ``hot_rows`` rows are collected (their number is at most
     rows / hot_rows, and capped at ``max_hot``) and joined by broadcast, so the
     rows of a hot key stay where they are. All remaining rows take the shuffle
-    join. The result is the same as ``df.join(stats, key, how)``.
+    join. The result is the same as ``df.join(stats, key, how)``. When the
+    caller knows an upper bound on the rows (``row_bound``) below ``hot_rows``,
+    no key can be hot and the search is skipped.
     """
+    if row_bound is not None and row_bound < hot_rows:
+        return df.join(stats, key, how)
     hot = (
         stats.where(F.col(count_col) >= F.lit(hot_rows))
         .orderBy(F.col(count_col).desc(), F.col(key))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import outside, round_half_even
+from shipshape.operators.stats import accuracy_for, exact_quantiles_refined
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,6 @@ def quartile_table(
         if approx_eps is None:
             q = F.percentile(x, probs)
         else:
-            from shipshape.operators.stats import accuracy_for
-
             q = F.percentile_approx(x, probs, accuracy_for(approx_eps))
         aggs.append(q.alias(f"q{i}"))
     wide = df.agg(*aggs)
@@ -103,8 +102,6 @@ def fit_fences(
     values that one task could not hold their counts.
     """
     if refined:
-        from shipshape.operators.stats import exact_quantiles_refined
-
         q = {f: tuple(exact_quantiles_refined(df, f, [0.25, 0.75])) for f in features}
         return {(f, float(m)): Fence(f, float(m), *q[f]) for m in multipliers for f in features}
     row = quartile_table(df, features, approx_eps).collect()

@@ -181,6 +181,24 @@ def missing_report(df: DataFrame, percent_places: int = 2) -> DataFrame:
     return out.withColumnRenamed("value", "missing_percent")
 
 
+def missing_from_quality(report: DataFrame, columns: Sequence[str], percent_places: int = 2) -> DataFrame:
+    """The missing report of ``columns`` (in this order) re-ranked from a computed quality report.
+
+    The quality report already holds every column's missing count, so no scan
+    of the table is needed; ranks follow the missing count, then ``columns``' order.
+    """
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
+    picked = report.where(F.col("column").isin(*columns)).select("column", "missing_count", "rows", order.alias("position"))
+    return picked.agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("missing_count")).alias("neg"), "position", "column", "missing_count", "rows"))).alias("e")
+    ).select(F.posexplode("e").alias("pos", "e")).select(
+        F.col("e.column").alias("column"),
+        F.col("e.missing_count").alias("missing_count"),
+        _percent(F.col("e.missing_count"), F.col("e.rows"), percent_places).alias("missing_percent"),
+        (F.col("pos") + 1).cast("long").alias("rank"),
+    )
+
+
 def missing_columns(df: DataFrame) -> DataFrame:
     """Only the columns with a missing cell: count, unrounded share of rows, rank."""
     wide = _missing_counts(df)

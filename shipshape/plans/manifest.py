@@ -27,6 +27,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ from shipshape.operators.encode import (
 )
 from shipshape.operators.joins import HOT_KEY_ROWS, join_skewed_key_stats, localize_small
 from shipshape.operators.outliers import Fence, fences_frame, fit_fences, outlier_reason, outlier_summary
-from shipshape.operators.profile import missing_report, missing_total, positional, quality_report
+from shipshape.operators.stats import accuracy_for
+from shipshape.operators.profile import missing_from_quality, missing_report, missing_total, positional, quality_report
 from shipshape.sources import sinks
 from shipshape.session import case_sensitive
 from shipshape.sources.tables import PASSENGER_COLUMNS
@@ -82,7 +84,7 @@ def passenger_rows(manifest: DataFrame) -> DataFrame:
     return with_nan_as_null(manifest.select(*PASSENGER_COLUMNS), ["Age", "Fare"])
 
 
-def derive_features(rows: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def derive_features(rows: DataFrame, hot_rows: int = HOT_KEY_ROWS, row_bound: int | None = None) -> DataFrame:
     """Add the derived columns to de-duplicated passenger rows.
 
     TicketGroupSize counts the rows sharing a non-null ticket. The counts are
@@ -103,7 +105,9 @@ def derive_features(rows: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
         .groupBy("Ticket")
         .agg(F.count(F.lit(1)).alias("TicketGroupSize"))
     )
-    joined = join_skewed_key_stats(with_row_features, counts, "Ticket", "TicketGroupSize", "left", hot_rows)
+    joined = join_skewed_key_stats(
+        with_row_features, counts, "Ticket", "TicketGroupSize", "left", hot_rows, row_bound=row_bound
+    )
     return joined.select(
         *PASSENGER_COLUMNS,
         "Title",
@@ -142,8 +146,7 @@ def age_group_medians(base: DataFrame) -> DataFrame:
 
 
 def approx_age_group_medians(base: DataFrame, eps: float = 0.01) -> DataFrame:
-    from shipshape.operators.stats import accuracy_for
-
+    """As ``age_group_medians`` with the median from a mergeable sketch, within ``eps`` rank error."""
     return (
         base.where(F.col("Sex").isNotNull() & F.col("Pclass").isNotNull())
         .groupBy(*AGE_GROUP_KEYS)
@@ -317,13 +320,16 @@ class Preparation:
     def __init__(self, manifest: DataFrame, hot_rows: int = HOT_KEY_ROWS, persist: bool = True):
         self.manifest = manifest
         self.spark = manifest.sparkSession
+        self.input_rows: int | None = None
         if not persist:
             self.base = featured_base(manifest, hot_rows)
             return
-        # The distinct rows are cached while the ticket counts (which look for hot
-        # tickets first) and the featured base are built from them, then released.
+        # The input row count bounds every ticket's count, so small inputs skip the
+        # hot-ticket search. The distinct rows are cached while the ticket counts
+        # and the featured base are built from them, then released.
+        self.input_rows = manifest.count()
         rows = passenger_rows(manifest).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        self.base = derive_features(rows, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        self.base = derive_features(rows, hot_rows, row_bound=self.input_rows).persist(StorageLevel.MEMORY_AND_DISK)
         self.base.count()
         rows.unpersist()
 
@@ -388,7 +394,7 @@ class Preparation:
 
     def imputation_audit(self) -> DataFrame:
         a = self.imputation[3]
-        raw_rows = self.manifest.count()
+        raw_rows = self.input_rows if self.input_rows is not None else self.manifest.count()
         return self.spark.createDataFrame(
             [(raw_rows - a["distinct_rows"], a["age_values_imputed"], a["age_group_filled"], a["age_fallback_filled"],
               a["age_fallback_median"], a["embarked_values_imputed"], a["embarked_mode"])],
@@ -440,12 +446,17 @@ class Preparation:
         with case_sensitive(self.spark):
             out["model"] = sinks.write_table(self.model, f"{folder}/model")
         out["removed"] = sinks.write_csv(self.removed, f"{folder}/removed_extreme_outliers")
-        out["quality_before"] = sinks.write_csv_report(
-            quality_report(self.manifest, order_by=[c for c in ("LoadedAt", ID) if c in self.manifest.columns]),
-            f"{folder}/quality_report_before",
-        )
+        before = quality_report(self.manifest, order_by=[c for c in ("LoadedAt", ID) if c in self.manifest.columns])
+        before = before.persist()
+        try:
+            out["quality_before"] = sinks.write_csv_report(before, f"{folder}/quality_report_before")
+            # the missing report of the passenger columns is a re-ranking of the quality report's counts
+            out["missing_before"] = sinks.write_csv_report(
+                missing_from_quality(before, PASSENGER_COLUMNS), f"{folder}/missing_values_before"
+            )
+        finally:
+            before.unpersist()
         out["quality_after"] = sinks.write_csv_report(quality_report(self.readable, order_by=[ID]), f"{folder}/quality_report_after")
-        out["missing_before"] = sinks.write_csv_report(missing_report(passenger_rows(self.manifest)), f"{folder}/missing_values_before")
         out["missing_after"] = sinks.write_csv_report(missing_report(self.model), f"{folder}/missing_values_after")
         out["outlier_summary"] = sinks.write_csv_report(self.outlier_summary(), f"{folder}/outlier_summary")
         out["scaler_parameters"] = sinks.write_csv_report(self.scaler_parameters(), f"{folder}/scaler_parameters")
@@ -456,8 +467,6 @@ class Preparation:
 
 def round_half_even_py(v: float, places: int) -> float:
     """The driver-side twin of ``round_half_even`` for values already collected."""
-    import numpy as np
-
     return float(np.rint(v * 10.0**places) / 10.0**places)
 
 

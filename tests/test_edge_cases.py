@@ -247,3 +247,11 @@ def test_csv_file_tokens_and_rejects(spark, tmp_path):
     got = rows.collect()
     assert [(r.PassengerId, r.Name, r.Age, r.Fare, r.Cabin) for r in got] == [(1, "Doe, Mr. A", None, None, None)]
     assert [r.failed_columns for r in rejected.collect()] == [["Age"]]
+
+
+def test_missing_report_from_quality_equals_direct(spark, sf0001):
+    m = spark.read.parquet(f"{sf0001}/manifest.parquet")
+    cols = prep.PASSENGER_COLUMNS
+    direct = profile.missing_report(m.select(*cols))
+    derived = profile.missing_from_quality(profile.quality_report(m, order_by=["LoadedAt", "PassengerId"]), cols)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, derived.collect()))
