@@ -424,8 +424,140 @@ FROM readable GROUP BY Title
 """
 )
 
+MANIFEST_WITH_VOYAGE_SQL = """
+WITH dist AS (SELECT DISTINCT * FROM manifest)
+SELECT d.PassengerId, d.VoyageId, d.Embarked, v.ShipName, v.DepartedAt, v.DeparturePort, p.PortName,
+       CASE WHEN d.Embarked IS NULL OR v.PortCalls IS NULL THEN NULL
+            ELSE list_contains(v.PortCalls, d.Embarked) END AS boards_on_route
+FROM dist d LEFT JOIN voyages v ON d.VoyageId = v.VoyageId LEFT JOIN ports p ON d.Embarked = p.PortCode
+"""
+
+LATE_MANIFEST_ROWS_SQL = """
+WITH dist AS (SELECT DISTINCT * FROM manifest)
+SELECT d.PassengerId, d.VoyageId, v.DepartedAt, d.LoadedAt,
+       date_diff('microsecond', v.DepartedAt, d.LoadedAt) / 3600000000.0 AS hours_late
+FROM dist d JOIN voyages v ON d.VoyageId = v.VoyageId
+WHERE d.LoadedAt > v.DepartedAt
+"""
+
+ORPHAN_VOYAGE_ROWS_SQL = """
+SELECT VoyageId, count(*) AS rows, count(DISTINCT PassengerId) AS passengers
+FROM manifest WHERE VoyageId NOT IN (SELECT VoyageId FROM voyages)
+GROUP BY VoyageId
+"""
+
+VOYAGE_PROFILE_SQL = """
+WITH dist AS (SELECT DISTINCT * FROM manifest),
+per AS (
+  SELECT VoyageId, count(*) AS passengers, count(*) FILTER (WHERE Survived = 1) AS survivors,
+         count(Survived) AS labelled,
+         count(*) FILTER (WHERE Age IS NULL OR isnan(Age)) AS missing_age,
+         median(Fare) FILTER (WHERE Fare IS NOT NULL AND NOT isnan(Fare)) AS median_fare
+  FROM dist GROUP BY VoyageId
+)
+SELECT v.VoyageId, v.ShipName, COALESCE(p.passengers, 0) AS passengers, COALESCE(p.survivors, 0) AS survivors,
+       CASE WHEN COALESCE(p.labelled, 0) = 0 THEN NULL ELSE p.survivors::DOUBLE / p.labelled END AS survival_rate,
+       COALESCE(p.missing_age, 0) AS missing_age, p.median_fare,
+       COALESCE(p.passengers, 0)::DOUBLE / v.Berths AS load_factor
+FROM voyages v LEFT JOIN per p ON v.VoyageId = p.VoyageId
+"""
+
+_RULES = """
+WITH dist AS (SELECT DISTINCT * FROM manifest),
+r AS (
+  SELECT PassengerId, LoadedAt,
+    Survived IS NULL OR Survived NOT IN (0, 1) AS survived_domain,
+    Pclass IS NULL OR Pclass NOT IN (1, 2, 3) AS pclass_domain,
+    Sex IS NULL OR Sex NOT IN ('male', 'female') AS sex_domain,
+    COALESCE(isnan(Age) OR Age < 0 OR Age > 120, false) AS age_range,
+    Fare IS NULL OR isnan(Fare) OR Fare < 0 AS fare_range,
+    Embarked IS NOT NULL AND Embarked NOT IN (SELECT PortCode FROM ports) AS embarked_domain,
+    VoyageId NOT IN (SELECT VoyageId FROM voyages) AS voyage_known
+  FROM dist
+)"""
+
+VALUE_DOMAIN_VIOLATIONS_SQL = _RULES + """,
+c AS (
+  SELECT 1 AS o, 'survived_domain' AS rule, count(*) FILTER (WHERE survived_domain) AS violations FROM r
+  UNION ALL SELECT 2, 'pclass_domain', count(*) FILTER (WHERE pclass_domain) FROM r
+  UNION ALL SELECT 3, 'sex_domain', count(*) FILTER (WHERE sex_domain) FROM r
+  UNION ALL SELECT 4, 'age_range', count(*) FILTER (WHERE age_range) FROM r
+  UNION ALL SELECT 5, 'fare_range', count(*) FILTER (WHERE fare_range) FROM r
+  UNION ALL SELECT 6, 'embarked_domain', count(*) FILTER (WHERE embarked_domain) FROM r
+  UNION ALL SELECT 7, 'voyage_known', count(*) FILTER (WHERE voyage_known) FROM r
+)
+SELECT rule, violations, violations = 0 AS passed FROM c ORDER BY o
+"""
+
+INVALID_ROW_QUARANTINE_SQL = _RULES + """,
+b AS (
+  SELECT PassengerId, LoadedAt, list_filter([
+    CASE WHEN survived_domain THEN 'survived_domain' END, CASE WHEN pclass_domain THEN 'pclass_domain' END,
+    CASE WHEN sex_domain THEN 'sex_domain' END, CASE WHEN age_range THEN 'age_range' END,
+    CASE WHEN fare_range THEN 'fare_range' END, CASE WHEN embarked_domain THEN 'embarked_domain' END,
+    CASE WHEN voyage_known THEN 'voyage_known' END], lambda x: x IS NOT NULL) AS broken_rules
+  FROM r
+)
+SELECT PassengerId, LoadedAt, broken_rules FROM b WHERE len(broken_rules) > 0
+"""
+
+DISTINCT_MANIFEST_ROWS_SQL = "SELECT DISTINCT * FROM manifest"
+
+CSV_REDELIVERED_FILES_SQL = """
+WITH pairs AS (SELECT DISTINCT file_name, received_at, line_no, line FROM manifest_csv),
+per_pair AS (SELECT file_name, line_no, line, count(*) AS holding FROM pairs GROUP BY ALL),
+per_file AS (
+  SELECT file_name, count(DISTINCT received_at) AS deliveries, min(received_at) AS first_received,
+         max(received_at) AS last_received
+  FROM pairs GROUP BY file_name HAVING count(DISTINCT received_at) > 1
+)
+SELECT f.file_name, f.deliveries, f.first_received, f.last_received,
+       (SELECT min(holding) FROM per_pair p WHERE p.file_name = f.file_name) = f.deliveries AS identical
+FROM per_file f
+"""
+
+_BOX = """,
+stage_values AS (
+  SELECT 'raw' AS stage, 'Age' AS feature, PassengerId, CASE WHEN isnan(Age) THEN NULL ELSE Age END AS x FROM manifest
+  UNION ALL SELECT 'raw', 'Fare', PassengerId, CASE WHEN isnan(Fare) THEN NULL ELSE Fare END FROM manifest
+  UNION ALL SELECT 'readable', 'Age', PassengerId, Age FROM readable
+  UNION ALL SELECT 'readable', 'Fare', PassengerId, Fare FROM readable
+),
+q AS (
+  SELECT stage, feature, count(x) AS non_null, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3
+  FROM stage_values GROUP BY stage, feature
+),
+fenced AS (
+  SELECT v.*, q.q1 - 1.5 * (q.q3 - q.q1) AS lo_f, q.q3 + 1.5 * (q.q3 - q.q1) AS hi_f
+  FROM stage_values v JOIN q USING (stage, feature)
+)"""
+
+BOXPLOT_STATS_SQL = _BASE + _BOX + """
+SELECT q.stage, q.feature, q.non_null, q.q1, q.median, q.q3,
+       least(q.q1, min(f.x) FILTER (WHERE f.x >= f.lo_f)) AS whisker_low,
+       greatest(q.q3, max(f.x) FILTER (WHERE f.x <= f.hi_f)) AS whisker_high,
+       count(*) FILTER (WHERE f.x < f.lo_f OR f.x > f.hi_f) AS fliers
+FROM q JOIN fenced f USING (stage, feature)
+GROUP BY q.stage, q.feature, q.non_null, q.q1, q.median, q.q3
+"""
+
+BOXPLOT_FLIERS_SQL = _BASE + _BOX + """
+SELECT stage, feature, PassengerId, x AS value FROM fenced WHERE x < lo_f OR x > hi_f
+"""
+
 # Statement per job name.
 STATEMENTS = {
+    "manifest_with_voyage": MANIFEST_WITH_VOYAGE_SQL,
+    "late_manifest_rows": LATE_MANIFEST_ROWS_SQL,
+    "orphan_voyage_rows": ORPHAN_VOYAGE_ROWS_SQL,
+    "voyage_profile": VOYAGE_PROFILE_SQL,
+    "value_domain_violations": VALUE_DOMAIN_VIOLATIONS_SQL,
+    "invalid_row_quarantine": INVALID_ROW_QUARANTINE_SQL,
+    "distinct_manifest_rows": DISTINCT_MANIFEST_ROWS_SQL,
+    "csv_redelivered_files": CSV_REDELIVERED_FILES_SQL,
+    "boxplot_stats": BOXPLOT_STATS_SQL,
+    "boxplot_fliers": BOXPLOT_FLIERS_SQL,
     "ticket_fare_conflicts": TICKET_FARE_CONFLICTS_SQL,
     "survival_by_title": SURVIVAL_BY_TITLE_SQL,
     "title_extraction": TITLE_EXTRACTION_SQL,

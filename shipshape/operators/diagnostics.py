@@ -128,11 +128,12 @@ def histogram(
         x = F.col(f).cast("double")
         b = F.least(F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1))
         counts = df.where(x.isNotNull()).groupBy(b.cast("long").alias("bin")).agg(F.count(F.lit(1)).alias("passengers"))
-        width = (hi - lo) / bins
+        # edge b is lo + b (hi - lo) / bins, computed in that order for every edge
+        span = F.lit(hi - lo)
         grid = spark.range(bins).select(
             F.col("id").alias("bin"),
-            (F.lit(lo) + F.col("id") * F.lit(width)).alias("lower_edge"),
-            (F.lit(lo) + (F.col("id") + 1) * F.lit(width)).alias("upper_edge"),
+            (F.lit(lo) + F.col("id") * span / F.lit(float(bins))).alias("lower_edge"),
+            (F.lit(lo) + (F.col("id") + 1) * span / F.lit(float(bins))).alias("upper_edge"),
         )
         parts.append(
             grid.join(counts, "bin", "left").select(

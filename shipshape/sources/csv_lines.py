@@ -52,7 +52,7 @@ def clean_line(line: str | Column = "line") -> Column:
 def line_kind(text: Column, line_no: Column) -> Column:
     """'skipped' (blank or comment), 'header' (line 1) or 'data'."""
     return (
-        F.when((F.trim(text) == "") | text.startswith("#"), F.lit("skipped"))
+        F.when(text.rlike(r"^\s*$") | text.startswith("#"), F.lit("skipped"))
         .when(line_no == 1, F.lit("header"))
         .otherwise(F.lit("data"))
     )
