@@ -54,10 +54,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     that already yield enough splits (any large dataset) are left untouched.
     """
     df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) plan the scan on the server
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_glob(path: str) -> str:
