@@ -48,6 +48,7 @@ class BatchTable:
         return f"{self.root}/batch={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write batch ``batch_id``; a replay of the batch replaces its own earlier, identical attempt."""
         df.write.mode("overwrite").parquet(self.path(batch_id))
 
     def initialise(self, spark: SparkSession) -> None:

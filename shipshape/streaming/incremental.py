@@ -13,6 +13,9 @@ the watermarked de-duplication; restarts resume from the checkpoint.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +84,12 @@ class IncrementalPreparation:
         return readable.select(*prep.model_columns(self.stats.levels, self.stats.scaler))
 
     def write_result(self, spark: SparkSession) -> str:
-        """Rewrite the result table from the appended state; the same state always gives the same table."""
-        path = f"{self.root}/result"
+        """Write the result table from the appended state as a new version; the same state gives the same table.
+
+        Earlier versions are left in place, so readers of a previous version are never disturbed.
+        """
+        stamp = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+        path = f"{self.root}/results/{stamp}-{uuid.uuid4().hex[:8]}"
         with case_sensitive(spark):
-            sinks.write_table(self.result(spark), path, mode="overwrite")
+            sinks.write_table(self.result(spark), path)
         return path
