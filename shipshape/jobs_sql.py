@@ -67,7 +67,7 @@ md AS (
   SELECT Embarked AS mode FROM base WHERE Embarked IS NOT NULL
   GROUP BY Embarked ORDER BY count(*) DESC, Embarked LIMIT 1
 ),
-featured AS (
+featured AS MATERIALIZED (
   SELECT PassengerId, Survived, Pclass, Name, Sex,
          COALESCE(Age, gm, (SELECT fallback FROM fb)) AS Age,
          SibSp, Parch, Ticket, Fare, Cabin,
@@ -101,7 +101,7 @@ flagged AS (
        (SELECT * FROM fences WHERE feature = 'Age' AND iqr_multiplier = 3.0) a,
        (SELECT * FROM fences WHERE feature = 'Fare' AND iqr_multiplier = 3.0) r
 ),
-readable AS (
+readable AS MATERIALIZED (
   SELECT PassengerId, Survived, Pclass, Sex, Age, SibSp, Parch, Fare, Embarked, Title, Deck,
          CabinKnown, FamilySize, IsAlone, TicketGroupSize, FarePerPerson
   FROM flagged WHERE NOT age_out AND NOT fare_out
@@ -546,8 +546,76 @@ BOXPLOT_FLIERS_SQL = _BASE + _BOX + """
 SELECT stage, feature, PassengerId, x AS value FROM fenced WHERE x < lo_f OR x > hi_f
 """
 
+_READABLE_NAMES = [
+    ("PassengerId", "bigint"), ("Survived", "bigint"), ("Pclass", "bigint"), ("Sex", "string"), ("Age", "double"),
+    ("SibSp", "bigint"), ("Parch", "bigint"), ("Fare", "double"), ("Embarked", "string"), ("Title", "string"),
+    ("Deck", "string"), ("CabinKnown", "bigint"), ("FamilySize", "bigint"), ("IsAlone", "bigint"),
+    ("TicketGroupSize", "bigint"), ("FarePerPerson", "double"),
+]
+
+READABLE_QUALITY_REPORT_SQL = _BASE + "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS "column", '{t}' AS dtype, count(*) AS rows, count({n}) AS non_null_count,
+       count(*) - count({n}) AS missing_count,
+       round_even((count(*) - count({n})) * 100.0 / count(*) * 100, 0) / 100 AS missing_percent,
+       count(DISTINCT {n}) AS unique_values,
+       COALESCE(first(CAST({n} AS VARCHAR) ORDER BY PassengerId) FILTER (WHERE {n} IS NOT NULL), '') AS example_value
+FROM readable"""
+    for n, t in _READABLE_NAMES
+)
+
+# The model table's cells are NULL only where its unencoded columns are: one-hot columns are never NULL.
+FINAL_CHECKS_SQL = (
+    _BASE
+    + """,
+c AS (
+  SELECT 'complete' AS "check",
+         (count(*) - count(PassengerId)) + (count(*) - count(Survived)) + (count(*) - count(Age))
+         + (count(*) - count(SibSp)) + (count(*) - count(Parch)) + (count(*) - count(Fare))
+         + (count(*) - count(CabinKnown)) + (count(*) - count(FamilySize)) + (count(*) - count(IsAlone))
+         + (count(*) - count(TicketGroupSize)) + (count(*) - count(FarePerPerson)) AS violations
+  FROM readable
+  UNION ALL
+  SELECT 'unique_id', count(*) FROM (SELECT PassengerId FROM readable GROUP BY PassengerId HAVING count(*) > 1)
+)
+SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM c
+"""
+)
+
+SCALING_HISTOGRAMS_SQL = (
+    _BASE
+    + """,
+v AS (SELECT 'Age' AS feature, Age AS x FROM readable UNION ALL SELECT 'Fare', Fare FROM readable),
+r AS (
+  SELECT feature,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
+         avg(x) AS mu, CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS sd
+  FROM v WHERE x IS NOT NULL GROUP BY feature
+),
+binned AS (
+  SELECT v.feature, least(floor(25 * (v.x - r.lo) / (r.hi - r.lo)), 24)::BIGINT AS bin, count(*) AS n
+  FROM v JOIN r USING (feature) WHERE v.x IS NOT NULL GROUP BY ALL
+),
+grid AS (
+  SELECT r.feature, b.bin, r.lo + b.bin * (r.hi - r.lo) / 25 AS lower_edge,
+         r.lo + (b.bin + 1) * (r.hi - r.lo) / 25 AS upper_edge, r.mu, r.sd
+  FROM r, (SELECT range::BIGINT AS bin FROM range(25)) b
+),
+before AS (
+  SELECT 'before' AS stage, g.feature, g.bin, g.lower_edge, g.upper_edge, COALESCE(b.n, 0) AS passengers, g.mu, g.sd
+  FROM grid g LEFT JOIN binned b ON b.feature = g.feature AND b.bin = g.bin
+)
+SELECT stage, feature, bin, lower_edge, upper_edge, passengers FROM before
+UNION ALL
+SELECT 'after', feature, bin, (lower_edge - mu) / sd, (upper_edge - mu) / sd, passengers FROM before
+"""
+)
+
 # Statement per job name.
 STATEMENTS = {
+    "readable_quality_report": READABLE_QUALITY_REPORT_SQL,
+    "final_checks": FINAL_CHECKS_SQL,
+    "scaling_histograms": SCALING_HISTOGRAMS_SQL,
     "manifest_with_voyage": MANIFEST_WITH_VOYAGE_SQL,
     "late_manifest_rows": LATE_MANIFEST_ROWS_SQL,
     "orphan_voyage_rows": ORPHAN_VOYAGE_ROWS_SQL,
