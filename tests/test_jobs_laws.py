@@ -175,3 +175,20 @@ def test_refined_quantiles_equal_percentile(spark, sf001):
     plain = outliers.fit_fences(m, ["Age"], (3.0,))[("Age", 3.0)]
     refined = outliers.fit_fences(m, ["Age"], (3.0,), refined=True)[("Age", 3.0)]
     assert math.isclose(plain.lower, refined.lower) and math.isclose(plain.upper, refined.upper)
+
+
+def test_csv_line_accounting(spark, sf001):
+    report = jobs.csv_line_errors(spark, sf001)
+    lines = spark.read.parquet(f"{sf001}/manifest_csv.parquet")
+    headers = (
+        lines.where((F.col("line_no") == 1) & ~F.col("line").rlike(r"^\s*$") & ~F.col("line").startswith("#"))
+        .groupBy("file_name", "received_at")
+        .agg(F.count(F.lit(1)).alias("header_lines"))
+    )
+    joined = report.join(headers, ["file_name", "received_at"], "left").fillna(0, ["header_lines"])
+    assert joined.where(F.col("lines") != F.col("header_lines") + F.col("skipped") + F.col("data_lines")).count() == 0
+    rows, bad = csv_lines.parse_manifest_lines(lines)
+    parsed = rows.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    check = report.join(parsed, ["file_name", "received_at"], "left").fillna(0, ["n"])
+    assert check.where(F.col("parsed") != F.col("n")).count() == 0
+    assert report.agg(F.sum("quarantined")).collect()[0][0] == bad.count()
