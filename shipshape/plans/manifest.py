@@ -46,7 +46,7 @@ from shipshape.operators.encode import (
 from shipshape.operators.joins import HOT_KEY_ROWS, join_skewed_key_stats, localize_small
 from shipshape.operators.outliers import Fence, fences_frame, fit_fences, outlier_reason, outlier_summary
 from shipshape.operators.stats import accuracy_for
-from shipshape.operators.profile import missing_from_quality, missing_report, missing_total, positional, quality_report
+from shipshape.operators.profile import missing_from_quality, positional, quality_report
 from shipshape.sources import sinks
 from shipshape.session import case_sensitive
 from shipshape.sources.tables import PASSENGER_COLUMNS
@@ -392,6 +392,43 @@ class Preparation:
     def checks(self) -> DataFrame:
         return output_checks(self.model, ID)
 
+    @cached_property
+    def model_nulls(self) -> tuple[int, list[tuple[str, int]]]:
+        """Rows of the model table and NULL cells per column, from one aggregate shared by the outputs."""
+        names = self.model.columns
+        pos = positional(self.model)
+        row = pos.agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(F.col(f"_c{i}").isNull()).alias(f"n{i}") for i in range(len(names))],
+        ).collect()[0]
+        return row["rows"], [(n, row[f"n{i}"]) for i, n in enumerate(names)]
+
+    def checked(self) -> list:
+        """Evaluate both output checks (completeness from ``model_nulls``) and raise if either fails."""
+        _, nulls = self.model_nulls
+        unique = (
+            positional(self.model)
+            .select(F.col(f"_c{self.model.columns.index(ID)}").alias(ID))
+            .groupBy(ID)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count_if(F.col("n") > 1).alias("violations"))
+            .collect()[0]["violations"]
+        )
+        rows = self.spark.createDataFrame(
+            [("complete", sum(n for _, n in nulls)), ("unique_id", unique)], "check string, violations bigint"
+        ).withColumn("passed", F.col("violations") == 0)
+        return require_passed(rows)
+
+    def model_missing_report(self) -> DataFrame:
+        """The missing report of the model table, ranked, from ``model_nulls`` (no further scan)."""
+        total, nulls = self.model_nulls
+        ranked = sorted(((-n, i, c, n) for i, (c, n) in enumerate(nulls)))
+        rows = [
+            (c, n, round_half_even_py(100.0 * n / total, 2) if total else None, rank + 1)
+            for rank, (_, _, c, n) in enumerate(ranked)
+        ]
+        return self.spark.createDataFrame(rows, "column string, missing_count bigint, missing_percent double, rank bigint")
+
     def imputation_audit(self) -> DataFrame:
         a = self.imputation[3]
         raw_rows = self.input_rows if self.input_rows is not None else self.manifest.count()
@@ -417,7 +454,8 @@ class Preparation:
             F.avg(F.when(~any_out, F.col(LABEL).cast("double"))).alias("after_rate"),
         ).collect()[0]
         removed, after_rate = fr["removed"], fr["after_rate"]
-        m = positional(self.model).agg(F.count(F.lit(1)).alias("rows"), missing_total(self.model).alias("missing")).collect()[0]
+        model_rows, model_nulls = self.model_nulls
+        m = {"rows": model_rows, "missing": sum(n for _, n in model_nulls)}
         a = self.stats.audit
         age, fare = self.removal_fences()
 
@@ -440,7 +478,7 @@ class Preparation:
 
         Nothing is written when a check fails.
         """
-        require_passed(self.checks())
+        self.checked()
         out = {}
         out["readable"] = sinks.write_table(self.readable, f"{folder}/readable")
         with case_sensitive(self.spark):
@@ -457,7 +495,7 @@ class Preparation:
         finally:
             before.unpersist()
         out["quality_after"] = sinks.write_csv_report(quality_report(self.readable, order_by=[ID]), f"{folder}/quality_report_after")
-        out["missing_after"] = sinks.write_csv_report(missing_report(self.model), f"{folder}/missing_values_after")
+        out["missing_after"] = sinks.write_csv_report(self.model_missing_report(), f"{folder}/missing_values_after")
         out["outlier_summary"] = sinks.write_csv_report(self.outlier_summary(), f"{folder}/outlier_summary")
         out["scaler_parameters"] = sinks.write_csv_report(self.scaler_parameters(), f"{folder}/scaler_parameters")
         out["run_summary"] = sinks.write_json_document(self.run_summary(), f"{folder}/run_summary")

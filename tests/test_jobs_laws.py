@@ -192,3 +192,14 @@ def test_csv_line_accounting(spark, sf001):
     check = report.join(parsed, ["file_name", "received_at"], "left").fillna(0, ["n"])
     assert check.where(F.col("parsed") != F.col("n")).count() == 0
     assert report.agg(F.sum("quarantined")).collect()[0][0] == bad.count()
+
+
+def test_shared_model_counts_equal_the_direct_reports(run):
+    from shipshape.operators import checks, profile
+
+    direct = sorted(map(tuple, profile.missing_report(run.model).collect()))
+    shared = sorted(map(tuple, run.model_missing_report().collect()))
+    assert direct == shared
+    assert [tuple(r) for r in checks.output_checks(run.model, "PassengerId").collect()] == [
+        (r[0], r[1], r[2]) for r in run.checked()
+    ]
