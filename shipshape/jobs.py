@@ -164,7 +164,11 @@ def embarked_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One row of what de-duplication and imputation did: rows removed, values filled, fill values."""
-    return _preparation(spark, folder).imputation_audit()
+    run = _preparation(spark, folder)
+    try:
+        return run.imputation_audit()
+    finally:
+        run.release()
 
 
 def column_modes(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,8 +252,11 @@ def final_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row run summary, written as one JSON document."""
-    summary = _preparation(spark, folder).run_summary()
-    path = sinks.write_json_document(summary, f"{new_run_folder(spark, 'run_summary')}/summary")
+    run = _preparation(spark, folder)
+    try:
+        path = sinks.write_json_document(run.run_summary(), f"{new_run_folder(spark, 'run_summary')}/summary")
+    finally:
+        run.release()
     return spark.read.schema(prep.RUN_SUMMARY_SCHEMA).json(path)
 
 
@@ -488,7 +495,9 @@ def stream_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving rows flagged against the 3.0 x IQR fences fitted on the manifest; audit and kept tables."""
-    age, fare = _preparation(spark, folder).removal_fences()
+    run = _preparation(spark, folder)
+    age, fare = run.removal_fences()
+    run.release()
     run = new_run_folder(spark, "stream_outlier_flags")
     flag_stream = flags.OutlierFlagStream(f"{run}/tables", age.lower, age.upper, fare.lower, fare.upper)
     streaming_common.run_available(flag_stream.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
@@ -509,7 +518,9 @@ def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving rows prepared with statistics written by a full preparation of the manifest."""
     run = new_run_folder(spark, "incremental_prepare_restart")
-    stats_path = _preparation(spark, folder).stats.write(f"{run}/stats")
+    full = _preparation(spark, folder)
+    stats_path = full.stats.write(f"{run}/stats")
+    full.release()
     stats = prep.FittedStats.read(spark, stats_path)
     inc = incremental.IncrementalPreparation(f"{run}/state", stats)
     streaming_common.run_available(inc.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
