@@ -1,0 +1,50 @@
+"""Connected components of a link table, by alternating stars.
+
+Each round hangs every vertex's larger neighbours on its smallest one, then
+every vertex and its smaller neighbours on the smallest. Links shrink to one
+star per component in a logarithmic number of rounds. Only minima are taken
+per vertex, so they combine before the shuffle, and no component is ever
+gathered in one place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shipshape.session import cut_lineage
+
+
+def _hang(links: DataFrame) -> DataFrame:
+    """Links (v, w): every w above its v, and v itself, hung on the smallest neighbour of v."""
+    least = links.groupBy("v").agg(F.min("w").alias("m")).select(F.col("v").alias("u"), F.least("v", "m").alias("m"))
+    return links.join(least, F.col("v") == F.col("u")).select("v", "w", "m")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(vertex, root) for every vertex of an undirected link table with columns a and b.
+
+    The root is the smallest vertex of the component. Links with a null end or
+    from a vertex to itself are ignored; an empty table gives an empty result.
+    """
+    links = cut_lineage(
+        links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("w")).distinct()
+    )
+    mark = None
+    while True:
+        both = links.unionByName(links.select(F.col("w").alias("v"), F.col("v").alias("w")))
+        large = _hang(both).where("w > v").select(F.col("w").alias("v"), F.col("m").alias("w")).where("v <> w").distinct()
+        small = _hang(large)
+        links = cut_lineage(
+            small.select("v", F.col("m").alias("w"))
+            .unionByName(small.select(F.col("w").alias("v"), F.col("m").alias("w")))
+            .where("v <> w")
+            .distinct()
+        )
+        # the same links twice in a row are stars that nothing changes any more
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("v", "w").cast("decimal(38,0)"))).first()
+        if now == mark:
+            return links.select(F.col("v").alias("vertex"), F.col("w").alias("root")).unionByName(
+                links.select(F.col("w").alias("vertex"), F.col("w").alias("root")).distinct()
+            )
+        mark = now
