@@ -7,25 +7,26 @@ Two shapes recur in this library:
   checked; beyond the limit it takes the ordinary shuffle join.
 * a *large* per-key table whose keys are skewed (one ticket can hold a third
   of all rows). The few hot keys, found from the key counts, are joined by
-  broadcast with a proven bound on their number; every other key takes the
-  shuffle join, where no single key dominates a task any more.
+  broadcast: a key is hot only if it holds a thousandth of all rows, so there
+  are at most a thousand of them. Every other key takes the shuffle join,
+  where no single key dominates a task any more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a statistics table may have to be broadcast.
 SMALL_TABLE_ROWS = 100_000
 
-# A key holding at least this many rows is handled as a hot key.
+# Keys with fewer rows than this fit any task and are never hot.
 HOT_KEY_ROWS = 100_000
 
-# At most this many hot keys are broadcast; any further ones go through the shuffle join.
-MAX_HOT_KEYS = 10_000
+# A hot key holds at least this share of all rows, which bounds how many there can be.
+HOT_KEY_SHARE = 1_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
@@ -66,36 +67,30 @@ def join_small_stats(
 def join_skewed_key_stats(
     df: DataFrame,
     stats: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     count_col: str,
     how: str = "left",
     hot_rows: int = HOT_KEY_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
     row_bound: int | None = None,
 ) -> DataFrame:
     """Join per-key statistics whose key counts (``count_col``) may be heavily skewed.
 
-    Keys with at least ``hot_rows`` rows are collected (their number is at most
-    rows / hot_rows, and capped at ``max_hot``) and joined by broadcast, so the
-    rows of a hot key stay where they are. All remaining rows take the shuffle
-    join. The result is the same as ``df.join(stats, key, how)``. When the
-    caller knows an upper bound on the rows (``row_bound``) below ``hot_rows``,
-    no key can be hot and the search is skipped.
+    The rows of a hot key stay where they are: its statistics are broadcast.
+    The result is the same as ``df.join(stats, key, how)`` for an inner or left
+    join. When the caller knows an upper bound on the rows (``row_bound``)
+    below ``hot_rows``, no key can be hot and the search is skipped.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if row_bound is not None and row_bound < hot_rows:
-        return df.join(stats, key, how)
-    hot = (
-        stats.where(F.col(count_col) >= F.lit(hot_rows))
-        .orderBy(F.col(count_col).desc(), F.col(key))
-        .limit(max_hot)
-        .collect()
-    )
+        return df.join(stats, keys, how)
+    total, most = stats.agg(F.sum(count_col), F.max(count_col)).first()
+    if not most or most < hot_rows:
+        return df.join(stats, keys, how)
+    is_hot = F.col(count_col) >= max(hot_rows, total // HOT_KEY_SHARE)
+    hot = stats.where(is_hot).collect()
     if not hot:
-        return df.join(stats, key, how)
-    spark = df.sparkSession
-    hot_stats = F.broadcast(spark.createDataFrame(hot, stats.schema))
-    hot_keys = [r[key] for r in hot]
-    is_hot: Column = F.coalesce(F.col(key).isin(hot_keys), F.lit(False))
-    hot_part = df.where(is_hot).join(hot_stats, key, how)
-    rest = df.where(~is_hot).join(stats.where(~F.col(key).isin(hot_keys)), key, how)
+        return df.join(stats, keys, how)
+    hot_stats = F.broadcast(df.sparkSession.createDataFrame(hot, stats.schema))
+    hot_part = df.join(hot_stats, keys, "inner")
+    rest = df.join(hot_stats.select(keys), keys, "left_anti").join(stats.where(~is_hot), keys, how)
     return hot_part.unionByName(rest)

@@ -9,6 +9,8 @@ or removed behind a caller's back.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    A purely local session without one gets a new temporary folder, as its
+    tasks run on this machine. On a cluster the folder must be set.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder that every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="shipshape-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
