@@ -244,16 +244,23 @@ def _share(spark: SparkSession, tokenizer: str | None) -> str:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, tokens) for every row; a null text has no tokens.
+    """(key, tokens, restored) for every row; a null text has no tokens.
 
+    ``restored`` tells whether the tokens decode to the text they came from.
     ``tokenizer`` is a byte-level BPE file in JSON form, ``byte_bpe_50k.json``
     in the folder TOKENIZER_DIR by default.
     """
     name = _share(docs.sparkSession, tokenizer)
+
+    def rows(columns: list[list]) -> dict[str, list]:
+        encoder, texts = _encoder(name), [t or "" for t in columns[1]]
+        tokens = [encoder.encode(t) for t in texts]
+        return {"key": columns[0], "tokens": tokens, "restored": [encoder.decode(k) == t for k, t in zip(tokens, texts, strict=True)]}
+
     return map_rows(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
-        lambda c: {"key": c[0], "tokens": [_encoder(name).encode(t or "") for t in c[1]]},
-        f"key {docs.schema[key].dataType.simpleString()}, tokens array<int>",
+        rows,
+        f"key {docs.schema[key].dataType.simpleString()}, tokens array<int>, restored boolean",
     )
 
 

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,9 +22,11 @@ def map_rows(df: DataFrame, rows: Callable[[list[list]], dict[str, list]], schem
     bounded by Spark, so memory does not follow the partition's size.
     """
 
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(rows([c.to_pylist() for c in batch.columns]))
+                yield pa.RecordBatch.from_pydict(rows([c.to_pylist() for c in batch.columns]), schema=types)
 
     return df.mapInArrow(batches, schema)
