@@ -31,7 +31,7 @@ DOCS_PER_CLASS, WINDOWS_PER_DOC = 1_500, 60
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.7
 #: Standard errors from which a word or n-gram counts as linked with toxic or with clean texts.
-TELLING = 3.5
+TELLING = 5.0
 WORD_ROWS, GRAM_ROWS, WORD_DIM, GRAM_DIM, HIDDEN = 1 << 13, 1 << 15, 6, 12, 8
 #: Different words whose network inputs a worker remembers before it starts afresh.
 REMEMBERED = 300_000
@@ -296,7 +296,7 @@ def fit(texts: list[list[str]], toxic: list[int], rounds: int = 3, steps: int =
 
     def loss(line: tuple[float, float]) -> float:
         x = line[0] * top - line[1]
-        return float(((np.logaddexp(0, x) - aim * x) / n[toxic[held]]).sum())  # both classes weigh the same
+        return float(((np.logaddexp(0, x) - aim * x) / np.sqrt(n[toxic[held]])).sum())  # rare toxic texts weigh more, but not as much as all others
 
     slope, offset = min(steps_to_try, key=loss)
     network.slope, network.offset = slope, -offset
