@@ -23,7 +23,6 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
-from operator import itemgetter
 
 import regex
 from pyspark import SparkFiles
@@ -37,7 +36,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: White space in which a cut before a single space would not be a cut between words.
 SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 #: Entries that the encoder remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -71,6 +70,7 @@ class Encoder:
             self.place[pair] = place
             self.made[names[a + b]] = (place, *pair)
         self.longest = max(map(len, self.token))
+        self.decimals = {i: str(i) for i in self.bytes_of}
         self._apart: dict[tuple[int, int], bool] = {}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._words = _Known(self._word)
@@ -180,16 +180,16 @@ class Encoder:
             end = last[end][1]
         return found[::-1]
 
-    def _piece(self, piece: str) -> tuple[tuple[int, ...], str]:
-        """Tokens of a piece of text that ends where a word ends, and the same in decimals joined by commas."""
-        tokens = tuple(chain.from_iterable(map(self._words.__getitem__, WORDS.findall(piece))))
-        return tokens, ",".join(map(str, tokens))
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        """Tokens of a piece of text that ends where a word ends."""
+        words = [self._words[w] for w in WORDS.findall(piece)]
+        return words[0] if len(words) == 1 else tuple(chain.from_iterable(words))
 
-    def blocks(self, text: str) -> Iterator[list[tuple[tuple[int, ...], str]]]:
-        """The text's tokens, in blocks of (tokens, the same in decimals joined by commas)."""
+    def blocks(self, text: str) -> Iterator[list[tuple[int, ...]]]:
+        """The text's tokens, in blocks of pieces."""
         for k, part in enumerate(self._special.split(text) if self._special else [text]):
             if k % 2:
-                yield [((self.special[part],), str(self.special[part]))]
+                yield [(self.special[part],)]
             elif SPACE_RUN.search(part):
                 words = WORDS.finditer(part)
                 while some := [m[0] for _, m in zip(range(50_000), words, strict=False)]:
@@ -200,7 +200,7 @@ class Encoder:
 
     def encode(self, text: str) -> list[int]:
         """All tokens of a text; a special token's own spelling gives that token."""
-        return [t for block in self.blocks(text) for tokens, _ in block for t in tokens]
+        return list(chain.from_iterable(chain.from_iterable(self.blocks(text))))
 
     def decode(self, tokens: Iterable[int]) -> str:
         """The text of a token sequence; bytes that are no valid text become U+FFFD."""
@@ -271,8 +271,8 @@ def _digests(encoder: Encoder, text: str) -> tuple[int, str, str]:
     def blocks() -> Iterator[Iterable[int]]:
         nonlocal n
         for block in encoder.blocks(text):
-            ids.update(((n > 0) * "," + ",".join(map(itemgetter(1), block))).encode())
-            tokens = list(chain.from_iterable(map(itemgetter(0), block)))
+            tokens = list(chain.from_iterable(block))
+            ids.update(((n > 0) * "," + ",".join(map(encoder.decimals.__getitem__, tokens))).encode())
             n += len(tokens)
             yield tokens
 

@@ -26,7 +26,7 @@ DOCS_PER_LANGUAGE, WORDS_PER_LANGUAGE = 600, 15_000
 #: Letters that are scored as one word; a longer run counts as several words.
 LONGEST = 40
 #: Different words whose scores a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST)
 _START = "▁"

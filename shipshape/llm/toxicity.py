@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm.tables import map_rows, read
+from shipshape.llm.tables import map_rows, read, slices
 
 #: Words in a window, and words from one window's start to the next.
 WINDOW, STRIDE = 32, 16
@@ -34,7 +34,7 @@ THRESHOLD = 0.7
 TELLING = 5.0
 WORD_ROWS, GRAM_ROWS, WORD_DIM, GRAM_DIM, HIDDEN = 1 << 13, 1 << 15, 6, 12, 8
 #: Different words whose network inputs a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -184,7 +184,7 @@ class Scorer:
         if new := list({w for w in set(tokens) if w not in self.rows}):
             first = len(self.rows)
             if first + len(new) > len(self.inputs):
-                self.inputs = np.vstack((self.inputs[:first], np.zeros((first + 2 * len(new), 6 * HIDDEN), np.float32)))
+                self.inputs = np.vstack((self.inputs[:first], np.zeros((first + len(new) + 20_000, 6 * HIDDEN), np.float32)))
             for k in range(0, len(new), 20_000):
                 self.inputs[first + k : first + k + 20_000][: len(new[k : k + 20_000])] = self.network.inputs(new[k : k + 20_000])
             self.rows |= {w: first + k for k, w in enumerate(new)}
@@ -206,7 +206,7 @@ class Scorer:
         for k, text in enumerate(texts):
             held.append(words(text))
             size += len(held[-1])
-            if size > 200_000 or k == len(texts) - 1:
+            if size > 100_000 or k == len(texts) - 1:
                 for doc, logit in self.windows(held):
                     np.maximum.at(best, first + doc, logit)
                 held, size, first = [], 0, k + 1
@@ -354,7 +354,8 @@ def drop_toxic(docs: DataFrame, network: Network, threshold: float = THRESHOLD)
         for batch in stream:
             if not built:
                 built.append(Scorer(sent.value))
-            yield batch.filter(pa.array(built[0].scores(batch.column(at).to_pylist()) < threshold))
+            for part in slices(batch):
+                yield part.filter(pa.array(built[0].scores(part.column(at).to_pylist()) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 
