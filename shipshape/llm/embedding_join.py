@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm.components import connected_components
 from shipshape.llm.tables import read
+from shipshape.operators.graph import connected_components
 from shipshape.operators.joins import join_skewed_key_stats
 from shipshape.session import cut_lineage
 

@@ -33,6 +33,7 @@ BESIDE_WORDS = frozenset(
     "reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 _NAME = re.compile(r"[a-z]+")
+_OPEN_TAG = re.compile(r"</?[a-zA-Z]")
 
 #: Labelled blocks: words, share in links; the same of the block before and after; place (1 in an article, -1 beside it, 0 unknown); article text or not.
 LABELLED = [
@@ -169,6 +170,8 @@ def main_text(html: str | None) -> str:
     """
     page = _Blocks()
     page.feed(html or "")
+    if _OPEN_TAG.match(page.rawdata):
+        page.rawdata = ""  # a tag that the page breaks off in
     page.close()
     page.flush()
     edge = ("", 0, 0, 0)

@@ -26,8 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm.components import connected_components
 from shipshape.llm.tables import map_rows, read
+from shipshape.operators.graph import connected_components
 from shipshape.session import cut_lineage
 
 BITS = 64
