@@ -22,7 +22,7 @@ from shipshape.sources import csv_lines, sinks
 from shipshape.sources.tables import MANIFEST, MANIFEST_CSV, PORTS, VOYAGES, read_table, stream_glob, table_path
 from shipshape.streaming import common as streaming_common
 from shipshape.streaming import csv_ingest, dedupe, flags, incremental, quality
-from shipshape.session import new_run_folder
+from shipshape.session import case_sensitive_session, new_run_folder
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +33,13 @@ def _preparation(spark: SparkSession, folder: str) -> prep.Preparation:
     return prep.Preparation(_manifest(spark, folder))
 
 
+def _reported(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
+    """Write a report of a few rows as a headed CSV file and return the same rows, computed once."""
+    rows = spark.createDataFrame(report.collect(), report.schema)
+    sinks.write_csv_report(rows, f"{new_run_folder(spark, job)}/report")
+    return rows
+
+
 # ----------------------------------------------------------------------------- profiling
 
 
@@ -44,30 +51,26 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
 def manifest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-column quality report of the raw manifest, written as a headed CSV report."""
     report = profile.quality_report(_manifest(spark, folder), order_by=["LoadedAt", "PassengerId"])
-    sinks.write_csv_report(report, f"{new_run_folder(spark, 'manifest_quality_report')}/report")
-    return report
+    return _reported(spark, report, "manifest_quality_report")
 
 
 def readable_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report over the readable cleaned table, written as a headed CSV report."""
     run = _preparation(spark, folder)
     report = profile.quality_report(run.readable, order_by=["PassengerId"])
-    sinks.write_csv_report(report, f"{new_run_folder(spark, 'readable_quality_report')}/report")
-    return report
+    return _reported(spark, report, "readable_quality_report")
 
 
 def manifest_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per manifest column, ranked, written as a CSV report."""
     report = profile.missing_report(_manifest(spark, folder))
-    sinks.write_csv_report(report, f"{new_run_folder(spark, 'manifest_missing_report')}/report")
-    return report
+    return _reported(spark, report, "manifest_missing_report")
 
 
 def processed_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per column of the model table (checks not applied), written as a CSV report."""
     report = profile.missing_report(_preparation(spark, folder).model)
-    sinks.write_csv_report(report, f"{new_run_folder(spark, 'processed_missing_report')}/report")
-    return report
+    return _reported(spark, report, "processed_missing_report")
 
 
 def missing_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,8 +202,7 @@ def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The fences and rows outside them, written as a CSV report."""
     report = _preparation(spark, folder).outlier_summary()
-    sinks.write_csv_report(report, f"{new_run_folder(spark, 'outlier_summary')}/report")
-    return report
+    return _reported(spark, report, "outlier_summary")
 
 
 def outlier_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,15 +236,18 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
 def scaler_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation per numeric feature, written as a CSV report."""
     report = encode.scaler_table(_preparation(spark, folder).readable, prep.NUMERIC)
-    sinks.write_csv_report(report, f"{new_run_folder(spark, 'scaler_parameters')}/report")
-    return report
+    return _reported(spark, report, "scaler_parameters")
 
 
 def prepare_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The full preparation: checks first, then every output written; returns the model table."""
+    spark = case_sensitive_session(spark)
     run = _preparation(spark, folder)
-    run.write_outputs(new_run_folder(spark, "prepare_manifest"))
-    return run.model
+    try:
+        written = run.write_outputs(new_run_folder(spark, "prepare_manifest"))
+    finally:
+        run.release()
+    return spark.read.parquet(written["model"])
 
 
 def final_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,13 +415,12 @@ def csv_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_csv_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest with CSV corrections merged in, latest version winning, written as a table.
 
-    The table is written to a path derived only from the inputs and overwritten
-    on each run, so running the merge again leaves the same table.
+    Each run writes a table of its own; running the merge again gives the same rows.
     """
     rows, _ = csv_lines.parse_manifest_lines(_csv_lines(spark, folder))
     merged = corrections.merge_latest(_manifest(spark, folder), rows)
     run = new_run_folder(spark, "upsert_csv_corrections")
-    sinks.write_table(merged, f"{run}/merged", mode="overwrite")
+    sinks.write_table(merged, f"{run}/merged")
     return spark.read.parquet(f"{run}/merged")
 
 
@@ -435,9 +439,11 @@ def travel_party_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_on_train_apply_to_test(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics fitted on training rows, applied to training and test rows; statistics and tables written."""
+    spark = case_sensitive_session(spark)
     tt = train_test.TrainTestPreparation(_manifest(spark, folder))
-    tt.write(new_run_folder(spark, "fit_on_train_apply_to_test"))
-    return tt.model_rows()
+    written = tt.write(new_run_folder(spark, "fit_on_train_apply_to_test"))
+    tt.release()
+    return spark.read.parquet(written["train"]).unionByName(spark.read.parquet(written["test"]))
 
 
 def _model_features(rows: DataFrame) -> list[str]:
@@ -465,7 +471,9 @@ def survival_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_manifest_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
     """The preparation with every statistic fitted per voyage."""
-    return by_voyage.prepare_by_voyage(_manifest(spark, folder), _voyages(spark, folder))
+    spark = case_sensitive_session(spark)
+    rows = by_voyage.prepare_by_voyage(_manifest(spark, folder))
+    return spark.read.parquet(sinks.write_table(rows, f"{new_run_folder(spark, 'prepare_manifest_by_voyage')}/table"))
 
 
 # ----------------------------------------------------------------------------- streaming
@@ -480,9 +488,9 @@ def _manifest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest rows read as a stream, each distinct row appended once to a table."""
     run = new_run_folder(spark, "stream_dedupe_manifest")
-    writer = dedupe.dedupe_to_table(_manifest_stream(spark, folder), f"{run}/table")
-    streaming_common.run_available(writer, f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table")
+    rows = dedupe.DistinctRows(f"{run}/table")
+    streaming_common.run_available(rows.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
+    return rows.all(spark)
 
 
 def stream_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,11 +520,13 @@ def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
     )
     ingest = csv_ingest.CsvIngestStream(f"{run}/tables")
     streaming_common.run_available(ingest.writer(lines), f"{run}/checkpoint")
+    sinks.write_table(ingest.quarantined(spark, ended=True), f"{run}/quarantined")
     return ingest.parsed_rows(spark)
 
 
 def incremental_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving rows prepared with statistics written by a full preparation of the manifest."""
+    spark = case_sensitive_session(spark)
     run = new_run_folder(spark, "incremental_prepare_restart")
     full = _preparation(spark, folder)
     stats_path = full.stats.write(f"{run}/stats")
@@ -524,8 +534,7 @@ def incremental_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
     stats = prep.FittedStats.read(spark, stats_path)
     inc = incremental.IncrementalPreparation(f"{run}/state", stats)
     streaming_common.run_available(inc.writer(_manifest_stream(spark, folder)), f"{run}/checkpoint")
-    inc.write_result(spark)
-    return inc.result(spark)
+    return spark.read.parquet(inc.write_result(spark))
 
 
 # ----------------------------------------------------------------------------- further checks of the cleaned data

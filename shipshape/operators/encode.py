@@ -1,8 +1,7 @@
 """One-hot encoding and standardisation, each split into a fit and an apply half.
 
-Fitting levels is one distributed aggregate of (column, level) counts whose
-small result is checked against a cap before it reaches the driver, where it
-defines the output schema. Fitting the scaler is one aggregate of means and
+Fitting levels is one distributed aggregate of (column, level) counts; its
+result, one row per output column, reaches the driver to define the schema. Fitting the scaler is one aggregate of means and
 population deviations. Applying either is a single ``select`` (one generated
 code block for all dummies), never a ``withColumn`` loop.
 """
@@ -15,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the levels of one encoded column; more would not be a category.
-MAX_LEVELS = 1_000
-
 
 def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """column, level, position (code point order from 1), column_name and rows per level."""
@@ -45,18 +41,13 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_levels(
-    df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
-) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels per column, refused when a column exceeds ``max_levels``."""
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null levels per column, however many there are."""
     levels = category_levels(df, columns)
-    rows = levels.where(F.col("position") <= max_levels + 1).select("column", "level", "position").collect()
+    rows = levels.select("column", "level", "position").collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column"], r["position"])):
         out[r["column"]].append(r["level"])
-    for c, lv in out.items():
-        if len(lv) > max_levels:
-            raise ValueError(f"column {c!r} has more than {max_levels} levels; not a category")
     names = [f"{c}_{lv}" for c in columns for lv in out[c]]
     if len(set(names)) != len(names):
         raise ValueError("two encoded levels would produce the same column name")

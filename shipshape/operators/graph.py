@@ -4,16 +4,15 @@ Rows are linked when they share any key value (a ticket, a cabin). Rather
 than linking rows pairwise, which would emit all pairs inside a large group,
 the graph is built over *keys*: every row with two or more keys contributes
 edges between its keys, de-duplicated, so a ticket shared by a third of all
-rows is one vertex. Components of the key graph are found by min-label
-propagation with pointer jumping (each round lets a vertex adopt its
-label's label, halving path lengths), iterating until no label changes;
-lineage is cut by a reliable checkpoint every few rounds. Rows then take the
-component of their keys, and parties are aggregated map-side.
+rows is one vertex. Components of the key graph are found by alternating
+stars, and lineage is cut by a reliable checkpoint every few rounds. Rows then
+take the component of their keys, and parties are aggregated map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,6 @@ from shipshape.operators.joins import join_skewed_key_stats
 from shipshape.session import cut_lineage
 
 CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 200
 
 
 def _key_exprs(keys: Sequence[tuple[str, Column]]) -> Column:
@@ -33,53 +31,47 @@ def _key_exprs(keys: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
-def key_components(edges: DataFrame) -> DataFrame:
-    """(vertex, label) with label the smallest vertex of its component, for an undirected edge list (a, b).
+def _hang(links: DataFrame, most: int) -> DataFrame:
+    """Links (v, w) with m, the smallest of v and its neighbours; ``most`` bounds the number of links."""
+    least = links.groupBy("v").agg(F.min("w").alias("m"), F.count(F.lit(1)).alias("n"))
+    least = least.select("v", F.least("v", "m").alias("m"), "n")
+    return join_skewed_key_stats(links, least, "v", "n", "inner", row_bound=most).select("v", "w", "m")
 
-    The result is checkpointed into the shared folder, so nothing stays cached.
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(vertex, root) for every vertex of an undirected link table with columns a and b.
+
+    The root is the smallest vertex of the component. Each round hangs every
+    vertex's larger neighbours on its smallest one, then every vertex and its
+    smaller neighbours on the smallest, until the links form one star for each
+    component. Links with a null end or from a vertex to itself are ignored.
     """
-    both = (
-        edges.select(F.col("a").alias("v"), F.col("b").alias("w"))
-        .unionByName(edges.select(F.col("b").alias("v"), F.col("a").alias("w")))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    links = cut_lineage(
+        links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("w")).distinct()
     )
-    labels = both.groupBy("v").agg(F.min("w").alias("w")).select("v", F.least("v", "w").alias("label"))
-    previous: DataFrame | None = None
-    try:
-        for rounds in range(1, MAX_ROUNDS + 1):
-            # propagate: a vertex takes the smallest label among itself and its neighbours
-            neighbour = (
-                both.join(labels.select(F.col("v").alias("w"), F.col("label").alias("nl")), "w")
-                .groupBy("v")
-                .agg(F.min("nl").alias("nl"))
-            )
-            stepped = labels.join(neighbour, "v", "left").select(
-                "v",
-                F.col("label").alias("old"),
-                F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            )
-            # jump: adopt the label of the vertex named by the label
-            target = stepped.select(F.col("v").alias("t"), F.col("label").alias("tl"))
-            jumped = stepped.join(target, stepped["label"] == target["t"], "left").select(
-                "v",
-                F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label"),
-                "old",
-            )
-            jumped = (cut_lineage(jumped) if rounds % CHECKPOINT_EVERY == 0 else jumped.persist(StorageLevel.MEMORY_AND_DISK))
-            # one action both materialises the round and tells whether any label moved
-            changed = jumped.agg(F.count_if(F.col("label") != F.col("old"))).collect()[0][0]
-            if previous is not None:
-                previous.unpersist()
-            previous = jumped
-            labels = jumped.select("v", "label")
-            if changed == 0:
-                break
-        result = cut_lineage(labels)
-    finally:
-        if previous is not None:
-            previous.unpersist()
-        both.unpersist()
+    size, mark, held = links.count(), None, None
+    for turn in count(1):
+        both = links.unionByName(links.select(F.col("w").alias("v"), F.col("v").alias("w")))
+        large = _hang(both, 2 * size).where("w > v").select(F.col("w").alias("v"), F.col("m").alias("w"))
+        small = _hang(large.where("v <> w"), 2 * size)
+        new = (
+            small.select("v", F.col("m").alias("w"))
+            .unionByName(small.select(F.col("w").alias("v"), F.col("m").alias("w")))
+            .where("v <> w")
+            .distinct()
+        )
+        links = cut_lineage(new) if turn % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        # the same links twice in a row are stars that nothing changes any more
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "w").cast("decimal(38,0)"))).first()
+        if held is not None:
+            held.unpersist()
+        held = links
+        if now == mark:
+            break
+        size, mark = now[0], now
+    roots = links.select(F.col("w").alias("vertex"), F.col("w").alias("root")).distinct()
+    result = cut_lineage(links.select(F.col("v").alias("vertex"), F.col("w").alias("root")).unionByName(roots))
+    held.unpersist()
     return result
 
 
@@ -98,7 +90,7 @@ def row_components(rows: DataFrame, node: str, keys: Sequence[tuple[str, Column]
         .select("e.a", "e.b")
         .distinct()
     )
-    comp = key_components(edges)
+    comp = connected_components(edges).select(F.col("vertex").alias("v"), F.col("root").alias("label"))
     # a row's component is its first key's component (every key of the row is in the same one)
     first_key = with_keys.select(node, first.alias("key"))
     key_sizes = first_key.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("__n"))

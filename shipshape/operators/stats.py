@@ -162,7 +162,6 @@ def exact_quantiles_refined(
     probs: Sequence[float],
     accuracy: int = 10_000,
     max_bracket_values: int = MAX_BRACKET_VALUES,
-    max_passes: int = 8,
 ) -> list[float | None]:
     """Exact interpolated quantiles whose memory does not grow with the number of distinct values.
 
@@ -186,10 +185,7 @@ def exact_quantiles_refined(
     brackets: dict[int, tuple[float | None, float | None, int]] = {r: (None, None, 0) for r in targets}
     found: dict[int, float] = {}
     eps = 2.0 / accuracy
-    for _ in range(max_passes):
-        open_ranks = [r for r in targets if r not in found]
-        if not open_ranks:
-            break
+    while open_ranks := [r for r in targets if r not in found]:
         # one pass: sketch each open bracket's rows, then count below / inside the new brackets
         sketches = []
         for r in open_ranks:
@@ -218,15 +214,12 @@ def exact_quantiles_refined(
         for r, (lo, hi) in new.items():
             below, distinct_inside = counts[f"b{r}"], counts[f"d{r}"]
             if not (below <= r):
-                # the sketch overshot (its rank error exceeded the margin): widen to the old bracket
-                lo, below = brackets[r][0], brackets[r][2]
+                # the sketch overshot (its rank error exceeded the margin): try again with a wider one
+                eps *= 2
+                continue
             brackets[r] = (lo, hi, below)
             if distinct_inside <= max_bracket_values:
                 found[r] = _walk_bracket(values, lo, hi, below, r)
-    for r in targets:
-        if r not in found:
-            lo, hi, below = brackets[r]
-            found[r] = _walk_bracket(values, lo, hi, below, r)
     out = []
     for p in probs:
         h = (n - 1) * p

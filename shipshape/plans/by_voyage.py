@@ -22,21 +22,16 @@ from pyspark.sql import functions as F
 from shipshape.functions.columns import outside_cols, with_nan_as_null
 from shipshape.functions.text import deck, presence_flag, title
 from shipshape.operators.encode import fit_levels, one_hot_columns
-from shipshape.operators.joins import checked_broadcast, join_skewed_key_stats, join_small_stats
+from shipshape.operators.joins import join_skewed_key_stats, join_small_stats
 from shipshape.plans import manifest as prep
 from shipshape.sources.tables import PASSENGER_COLUMNS
 
 GROUP = "VoyageId"
 
 
-def featured_by_voyage(manifest: DataFrame, voyages: DataFrame) -> DataFrame:
-    """De-duplicated rows of known voyages with features; ticket groups counted within the voyage."""
-    known = checked_broadcast(voyages.select(GROUP).distinct())
-    rows = (
-        with_nan_as_null(manifest.select(GROUP, *PASSENGER_COLUMNS), ["Age", "Fare"])
-        .join(known, GROUP, "left_semi")
-        .distinct()
-    )
+def featured_by_voyage(manifest: DataFrame) -> DataFrame:
+    """De-duplicated rows with features; ticket groups counted within the voyage."""
+    rows = with_nan_as_null(manifest.select(GROUP, *PASSENGER_COLUMNS), ["Age", "Fare"]).distinct()
     family = F.col("SibSp") + F.col("Parch") + F.lit(1)
     featured = rows.select(
         GROUP,
@@ -68,9 +63,12 @@ def featured_by_voyage(manifest: DataFrame, voyages: DataFrame) -> DataFrame:
     )
 
 
-def prepare_by_voyage(manifest: DataFrame, voyages: DataFrame) -> DataFrame:
-    """VoyageId plus the model-table columns, every statistic fitted within the row's voyage."""
-    base = featured_by_voyage(manifest, voyages).persist(StorageLevel.MEMORY_AND_DISK)
+def prepare_by_voyage(manifest: DataFrame) -> DataFrame:
+    """VoyageId plus the model-table columns, every statistic fitted within the row's voyage.
+
+    Passengers of a voyage that no voyage list names form a group of their own by its id.
+    """
+    base = featured_by_voyage(manifest).persist(StorageLevel.MEMORY_AND_DISK)
     keys = [GROUP, *prep.AGE_GROUP_KEYS]
 
     medians = (

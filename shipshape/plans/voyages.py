@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from shipshape.operators.joins import checked_broadcast
 
-# Microseconds in one hour.
-MICROS_PER_HOUR = 3_600_000_000.0
+SECONDS_PER_PART = {"DAY": 86_400.0, "HOUR": 3_600.0, "MINUTE": 60.0, "SECOND": 1.0}
 
 
 def with_voyage(rows: DataFrame, voyages: DataFrame, ports: DataFrame) -> DataFrame:
@@ -49,7 +48,9 @@ def late_rows(rows: DataFrame, voyages: DataFrame) -> DataFrame:
     """Rows loaded strictly after their (known) voyage departed, with the delay in hours."""
     v = checked_broadcast(voyages.select("VoyageId", "DepartedAt"))
     late = rows.join(v, "VoyageId", "inner").where(F.col("LoadedAt") > F.col("DepartedAt"))
-    hours = F.timestamp_diff("MICROSECOND", F.col("DepartedAt"), F.col("LoadedAt")) / F.lit(MICROS_PER_HOUR)
+    # the parts of the interval between two local times, which no time zone's clock change can alter
+    delay = F.col("LoadedAt").cast("timestamp_ntz") - F.col("DepartedAt").cast("timestamp_ntz")
+    hours = sum(F.extract(F.lit(part), delay).cast("double") * seconds for part, seconds in SECONDS_PER_PART.items()) / 3600.0
     return late.select("PassengerId", "VoyageId", "DepartedAt", "LoadedAt", hours.alias("hours_late"))
 
 

@@ -53,6 +53,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application that tells column names apart by case.
+
+    One-hot columns keep their level's case (``Deck_A`` next to ``Deck_a``).
+    Tables that belong to this session can be selected from, written and read
+    like any other. The caller's settings are taken over and stay unchanged.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own
+
+
 @contextmanager
 def case_sensitive(spark: SparkSession) -> Iterator[None]:
     """Resolve column names case-sensitively while writing or reading an encoded table.

@@ -20,14 +20,20 @@ from shipshape.sources.sinks import CSV_READ_OPTIONS
 from shipshape.sources.tables import PASSENGER_SCHEMA
 
 
+def _header_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns named by a header, all as text; with it given, every file's header is compared."""
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).schema
+
+
 def read_csv_rows(
     spark: SparkSession, path: str, schema: str = PASSENGER_SCHEMA, multi_line: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected) from headed CSV files at ``path``; columns are matched by header name.
 
-    Spark names the columns from the header of the first file, so the files read
-    in one call must share one column order; deliveries in mixed orders are
-    parsed line by line with ``csv_lines.parse_manifest_lines``.
+    Spark names the columns from the header of one file, so the files read in one
+    call must share one column order; another order in any file is an error.
+    Deliveries in mixed orders are parsed line by line with
+    ``csv_lines.parse_manifest_lines``.
     """
     target = StructType.fromDDL(schema)
     text = (
@@ -35,6 +41,8 @@ def read_csv_rows(
         .option("inferSchema", "false")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
+        .schema(_header_schema(spark, path))
+        .option("enforceSchema", "false")
         .csv(path)
         .select(*[F.col(f"`{f.name}`") for f in target.fields])
     )

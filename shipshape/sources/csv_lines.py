@@ -36,7 +36,7 @@ DECIMAL_COLUMNS = ["Age", "Fare"]
 # One field: quoted (doubled quotes inside) or plain (no comma, no quote).
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
-SPLIT_PATTERN = rf"(?:^|,)({_FIELD})"
+SPLIT_PATTERN = rf",({_FIELD})"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
@@ -60,7 +60,7 @@ def line_kind(text: Column, line_no: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Field values: outer quotes removed, doubled quotes undoubled, missing tokens as NULL."""
-    raw = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(SPLIT_PATTERN), 1)
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
 
     def unquote(f: Column) -> Column:

@@ -41,6 +41,10 @@ PASSENGER_SCHEMA = (
 )
 
 
+# Splits from which an input is large enough to be left as it is, however many cores there are.
+FEW_SPLITS = 8
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -60,7 +64,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     except Exception:
         # sessions without a local SparkContext (Spark Connect) plan the scan on the server
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits < min(cores, FEW_SPLITS) else df
 
 
 def stream_glob(path: str) -> str:

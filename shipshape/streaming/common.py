@@ -18,9 +18,6 @@ from shipshape.sources.tables import PASSENGER_SCHEMA
 MANIFEST_SCHEMA = PASSENGER_SCHEMA + ", VoyageId bigint, LoadedAt timestamp_ntz"
 CSV_LINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string"
 
-# How far behind the newest load time a manifest row may still arrive.
-DEFAULT_DELAY = "1 day"
-
 
 def file_stream(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files below ``source`` (a folder or a glob), oldest files first."""

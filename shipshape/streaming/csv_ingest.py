@@ -10,8 +10,8 @@ may arrive after some of its data lines. Each batch therefore:
 3. stores the lines still without a header as the new waiting set.
 
 All state lives in per-batch folders, so a replayed batch rewrites the same
-files; the final rows and quarantine equal those of the batch ingestion
-once every delivery's header has arrived.
+files. Once no more lines will come, those still waiting for a header are
+quarantined too, and rows and quarantine equal those of the batch ingestion.
 """
 
 from __future__ import annotations
@@ -72,5 +72,11 @@ class CsvIngestStream:
     def parsed_rows(self, spark: SparkSession) -> DataFrame:
         return self.rows.all(spark)
 
-    def quarantined(self, spark: SparkSession) -> DataFrame:
-        return self.quarantine.all(spark)
+    def quarantined(self, spark: SparkSession, ended: bool = False) -> DataFrame:
+        """Lines that could not be parsed; once the stream has ended, also those whose header never came."""
+        found = self.quarantine.all(spark)
+        if not ended:
+            return found
+        waiting = csv_lines.classified(self.waiting.latest(spark))
+        _, bad = csv_lines.split_parsed(csv_lines.parse_with_headers(waiting, csv_lines.headers(waiting)))
+        return found.unionByName(bad)

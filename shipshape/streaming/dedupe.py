@@ -1,35 +1,46 @@
-"""Exact copies dropped from a stream of manifest rows, each distinct row emitted once.
+"""Exact copies dropped from a stream of manifest rows, each distinct row kept once.
 
-A watermark on LoadedAt bounds the de-duplication state: copies of a row
-share its LoadedAt, and rows arrive in load order (up to the allowed
-delay), so state for rows older than the watermark can never be needed
-again and is evicted. The Parquet sink commits each batch through its own
-log, so output survives stops and restarts without loss or repeats.
+Copies of a row share its LoadedAt, so a new row is compared only with earlier
+rows of the same load days. There is no time limit: a copy that arrives a month
+late is still dropped, and a late new row is still kept. Each micro-batch writes
+its new rows into a folder of its own, so stops and restarts lose and repeat
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.sources.tables import MANIFEST_COLUMNS
-from shipshape.streaming.common import DEFAULT_DELAY
-
-
-EVENT_TIME = "__event_time"
-
-
-def distinct_stream(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The stream without rows equal to an earlier row in all manifest columns.
-
-    Watermarks need a zoned timestamp, so the event time is LoadedAt read as
-    one; being a function of LoadedAt, it adds nothing to the row's identity.
-    """
-    timed = rows.withColumn(EVENT_TIME, F.col("LoadedAt").cast("timestamp"))
-    deduped = timed.withWatermark(EVENT_TIME, delay).dropDuplicates([*MANIFEST_COLUMNS, EVENT_TIME])
-    return deduped.drop(EVENT_TIME)
-
-
-def dedupe_to_table(rows: DataFrame, table: str, delay: str = DEFAULT_DELAY):
-    """A writer appending the distinct rows to the Parquet table at ``table``."""
-    return distinct_stream(rows, delay).writeStream.format("parquet").option("path", table).outputMode("append")
+from shipshape.streaming.common import MANIFEST_SCHEMA, BatchTable
+
+
+class DistinctRows:
+    """The distinct manifest rows seen so far, kept at ``root``."""
+
+    def __init__(self, root: str):
+        self.table = BatchTable(root, MANIFEST_SCHEMA + ", LoadDay date")
+
+    def add(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the rows of a batch that no earlier batch had, and return them."""
+        spark = df.sparkSession
+        day = F.coalesce(F.to_date("LoadedAt"), F.lit("0001-01-01").cast("date"))
+        rows = df.select(*MANIFEST_COLUMNS, day.alias("LoadDay")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r[0] for r in rows.select("LoadDay").distinct().collect()]
+            earlier = self.table.before(spark, batch_id).where(F.col("LoadDay").isin(days))
+            # ordered by day, so that later reads skip the parts of other days
+            self.table.write(rows.subtract(earlier).sortWithinPartitions("LoadDay"), batch_id)
+        finally:
+            rows.unpersist()
+        return self.table.at(spark, batch_id).select(*MANIFEST_COLUMNS)
+
+    def writer(self, rows: DataFrame):
+        """A writer that keeps the distinct rows of a stream."""
+        self.table.initialise(rows.sparkSession)
+        return rows.writeStream.foreachBatch(lambda df, batch_id: self.add(df, batch_id) and None)
+
+    def all(self, spark: SparkSession) -> DataFrame:
+        return self.table.all(spark).select(*MANIFEST_COLUMNS)

@@ -1,6 +1,6 @@
 """Arriving manifest rows flagged against given Age and Fare fences.
 
-Copies are dropped with the watermarked de-duplication; each micro-batch
+Copies are dropped, however late they come; each micro-batch
 then writes its flagged rows (with the reason) to the audit table and the
 rest to the kept table. Ages are not imputed; NULL and NaN are never outside.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shipshape.functions.columns import nan_to_null
 from shipshape.sources.tables import MANIFEST_COLUMNS
-from shipshape.streaming.common import DEFAULT_DELAY, MANIFEST_SCHEMA, BatchTable
-from shipshape.streaming.dedupe import distinct_stream
+from shipshape.streaming.common import MANIFEST_SCHEMA, BatchTable
+from shipshape.streaming.dedupe import DistinctRows
 
 
 def reason(age_lower: float, age_upper: float, fare_lower: float, fare_upper: float) -> Column:
@@ -28,15 +28,17 @@ class OutlierFlagStream:
     def __init__(self, root: str, age_lower: float, age_upper: float, fare_lower: float, fare_upper: float):
         self.audit = BatchTable(f"{root}/audit", MANIFEST_SCHEMA + ", OutlierReason string")
         self.kept = BatchTable(f"{root}/kept", MANIFEST_SCHEMA)
+        self.distinct = DistinctRows(f"{root}/distinct")
         self.reason = reason(age_lower, age_upper, fare_lower, fare_upper)
 
-    def writer(self, rows: DataFrame, delay: str = DEFAULT_DELAY):
+    def writer(self, rows: DataFrame):
         self.audit.initialise(rows.sparkSession)
         self.kept.initialise(rows.sparkSession)
-        return distinct_stream(rows, delay).writeStream.foreachBatch(self._batch)
+        self.distinct.table.initialise(rows.sparkSession)
+        return rows.writeStream.foreachBatch(self._batch)
 
     def _batch(self, df: DataFrame, batch_id: int) -> None:
-        tagged = df.select(*MANIFEST_COLUMNS, self.reason.alias("OutlierReason")).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = self.distinct.add(df, batch_id).select(*MANIFEST_COLUMNS, self.reason.alias("OutlierReason")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.audit.write(tagged.where(F.col("OutlierReason").isNotNull()), batch_id)
             self.kept.write(tagged.where(F.col("OutlierReason").isNull()).drop("OutlierReason"), batch_id)

@@ -1,14 +1,10 @@
 """Preparing manifest rows as they arrive, with statistics fitted beforehand.
 
-Everything about a row except its ticket group is known when the row
-arrives: title, family, cabin, imputed Age and Embarked (from the given
-medians, fallback and mode) and whether it lies within the given fences.
-Each micro-batch appends those prepared rows, and the per-ticket counts of
-its distinct rows, to per-batch tables. The ticket group size of a row can
-grow as later rows arrive, so the result table is assembled from both
-tables: the summed ticket counts are joined to the prepared rows, then the
-given scales and levels are applied. Copies are dropped across batches by
-the watermarked de-duplication; restarts resume from the checkpoint.
+Each micro-batch keeps its distinct passenger rows. What a row becomes can
+change as others arrive: its ticket group grows, and a copy may come in a later
+batch under another load time. The result is therefore assembled from all
+distinct rows seen so far, with the same steps as the full preparation and the
+given medians, fences, levels and scales. Restarts resume from the checkpoint.
 """
 
 from __future__ import annotations
@@ -16,72 +12,33 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shipshape.functions.text import deck, presence_flag, title
-from shipshape.operators.joins import join_skewed_key_stats
 from shipshape.plans import manifest as prep
 from shipshape.session import case_sensitive
 from shipshape.sources import sinks
-from shipshape.streaming.common import DEFAULT_DELAY, BatchTable
-from shipshape.streaming.dedupe import distinct_stream
-
-# Columns kept per prepared row until the ticket groups are known.
-_PREPARED = [
-    "PassengerId", "Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Embarked",
-    "Title", "Deck", "CabinKnown", "FamilySize", "IsAlone",
-]
-_PREPARED_SCHEMA = (
-    "PassengerId bigint, Survived bigint, Pclass bigint, Sex string, Age double, SibSp bigint, Parch bigint, "
-    "Ticket string, Fare double, Embarked string, Title string, Deck string, CabinKnown bigint, "
-    "FamilySize bigint, IsAlone bigint"
-)
+from shipshape.sources.tables import PASSENGER_SCHEMA
+from shipshape.streaming.common import BatchTable
 
 
 class IncrementalPreparation:
     def __init__(self, root: str, stats: prep.FittedStats):
         self.root = root.rstrip("/")
         self.stats = stats
-        self.prepared = BatchTable(f"{self.root}/prepared", _PREPARED_SCHEMA)
-        self.tickets = BatchTable(f"{self.root}/tickets", "Ticket string, n bigint")
-
-    def writer(self, rows: DataFrame, delay: str = DEFAULT_DELAY):
-        spark = rows.sparkSession
-        self.prepared.initialise(spark)
-        self.tickets.initialise(spark)
-        return distinct_stream(rows, delay).writeStream.foreachBatch(self._batch)
+        self.rows = BatchTable(f"{self.root}/rows", PASSENGER_SCHEMA)
 
-    def _batch(self, df: DataFrame, batch_id: int) -> None:
-        s = self.stats
-        rows = prep.passenger_rows(df).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            family = F.col("SibSp") + F.col("Parch") + F.lit(1)
-            base = rows.select(
-                *prep.PASSENGER_COLUMNS,
-                title("Name").alias("Title"),
-                family.alias("FamilySize"),
-                F.coalesce(family == 1, F.lit(False)).cast("long").alias("IsAlone"),
-                F.lit(None).cast("long").alias("TicketGroupSize"),
-                F.lit(None).cast("double").alias("FarePerPerson"),
-                presence_flag("Cabin").alias("CabinKnown"),
-                deck("Cabin").alias("Deck"),
-            )
-            featured = prep.imputed(base, s.age_medians, s.fallback_age, s.embarked_mode)
-            kept = prep.readable_rows(featured, s.removal_fences())
-            self.prepared.write(kept.select(*_PREPARED), batch_id)
-            counts = rows.where(F.col("Ticket").isNotNull()).groupBy("Ticket").agg(F.count(F.lit(1)).alias("n"))
-            self.tickets.write(counts, batch_id)
-        finally:
-            rows.unpersist()
+    def writer(self, rows: DataFrame):
+        self.rows.initialise(rows.sparkSession)
+        return rows.writeStream.foreachBatch(
+            lambda df, batch_id: self.rows.write(prep.passenger_rows(df).distinct(), batch_id)
+        )
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """The model-table rows of everything processed so far, with the given scales and levels."""
-        counts = self.tickets.all(spark).groupBy("Ticket").agg(F.sum("n").cast("long").alias("TicketGroupSize"))
-        rows = join_skewed_key_stats(self.prepared.all(spark), counts, "Ticket", "TicketGroupSize", "left")
-        readable = rows.withColumn("FarePerPerson", F.col("Fare") / F.col("TicketGroupSize"))
-        return readable.select(*prep.model_columns(self.stats.levels, self.stats.scaler))
+        """The model-table rows of everything processed so far, with the given statistics."""
+        s = self.stats
+        base = prep.featured_base(self.rows.all(spark))
+        featured = prep.imputed(base, s.age_medians, s.fallback_age, s.embarked_mode)
+        return prep.model_table(prep.readable_rows(featured, s.removal_fences()), s)
 
     def write_result(self, spark: SparkSession) -> str:
         """Write the result table from the appended state as a new version; the same state gives the same table.

@@ -86,7 +86,7 @@ def test_party_components_match_union_find(spark, sf001):
 def test_components_of_a_long_chain(spark):
     # a path a0 - a1 - ... - a40 needs many propagation rounds without pointer jumping
     edges = spark.createDataFrame([(f"k{i:03d}", f"k{i + 1:03d}") for i in range(40)], "a string, b string")
-    labels = {r.v: r.label for r in graph.key_components(edges).collect()}
+    labels = {r.vertex: r.root for r in graph.connected_components(edges).collect()}
     assert set(labels.values()) == {"k000"} and len(labels) == 41
 
 

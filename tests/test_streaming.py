@@ -71,9 +71,9 @@ def _staged_manifest(tmp_path: Path, folder: str, n: int = 4) -> tuple[Path, lis
 
 def test_dedupe_across_batches_and_restart(spark, sf0001, tmp_path):
     source, staged = _staged_manifest(tmp_path, sf0001)
-    table = str(tmp_path / "out")
-    _run_in_two_halves(spark, lambda s: dedupe.dedupe_to_table(s, table), source, staged, str(tmp_path / "ckpt"))
-    got = [tuple(r) for r in spark.read.parquet(table).collect()]
+    kept = dedupe.DistinctRows(str(tmp_path / "out"))
+    _run_in_two_halves(spark, kept.writer, source, staged, str(tmp_path / "ckpt"))
+    got = [tuple(r) for r in kept.all(spark).collect()]
     expected = [tuple(r) for r in spark.read.parquet(f"{sf0001}/manifest.parquet").distinct().collect()]
     assert diff_rows(got, expected) == []
 
