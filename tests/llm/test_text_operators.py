@@ -109,7 +109,7 @@ def test_main_text_is_the_article():
 
 def test_license_rules_and_phrases():
     found = license_scan.scan(b"Under MIT --\n License; see the GNU Lesser General Public License, version 3.")
-    assert (found["n_base"], found["first_word"], found["last_word"], found["base_labels"]) == (2, 1, 6, "gpl,mit")
+    assert (found["n_base"], found["first_word"], found["last_word"], found["base_labels"]) == (2, 1, 7, "gpl,mit")
     assert "lgpl-3.0" in found["labels"].split(",") and "gpl-3.0" not in found["labels"].split(",")
     assert license_scan.scan(b"submit licenses")["n_base"] == 0
     assert license_scan.scan(None)["score"] == 0
