@@ -5,14 +5,13 @@ than linking rows pairwise, which would emit all pairs inside a large group,
 the graph is built over *keys*: every row with two or more keys contributes
 edges between its keys, de-duplicated, so a ticket shared by a third of all
 rows is one vertex. Components of the key graph are found by alternating
-stars, and lineage is cut by a reliable checkpoint every few rounds. Rows then
+stars, and lineage is cut by a reliable checkpoint in every round. Rows then
 take the component of their keys, and parties are aggregated map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -21,9 +20,6 @@ from pyspark.sql import functions as F
 from shipshape.operators.joins import join_skewed_key_stats
 from shipshape.session import cut_lineage
 
-CHECKPOINT_EVERY = 4
-
-
 def _key_exprs(keys: Sequence[tuple[str, Column]]) -> Column:
     """Array of the row's present keys, each tagged with its kind so tickets and cabins never collide."""
     return F.array_compact(
@@ -31,6 +27,11 @@ def _key_exprs(keys: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
+def _pairs(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """A row (v, w) for each of the given pairs of columns."""
+    return links.select(F.inline(F.array(*[F.struct(F.col(a).alias("v"), F.col(b).alias("w")) for a, b in ends])))
+
+
 def _hang(links: DataFrame, most: int) -> DataFrame:
     """Links (v, w) with m, the smallest of v and its neighbours; ``most`` bounds the number of links."""
     least = links.groupBy("v").agg(F.min("w").alias("m"), F.count(F.lit(1)).alias("n"))
@@ -49,30 +50,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(
         links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("w")).distinct()
     )
-    size, mark, held = links.count(), None, None
-    for turn in count(1):
-        both = links.unionByName(links.select(F.col("w").alias("v"), F.col("v").alias("w")))
-        large = _hang(both, 2 * size).where("w > v").select(F.col("w").alias("v"), F.col("m").alias("w"))
-        small = _hang(large.where("v <> w"), 2 * size)
-        new = (
-            small.select("v", F.col("m").alias("w"))
-            .unionByName(small.select(F.col("w").alias("v"), F.col("m").alias("w")))
-            .where("v <> w")
-            .distinct()
-        )
-        links = cut_lineage(new) if turn % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+    size, mark = links.count(), None
+    while True:
+        large = _hang(_pairs(links, ("v", "w"), ("w", "v")), 2 * size).where("w > v and w <> m")
+        small = _hang(large.select(F.col("w").alias("v"), F.col("m").alias("w")), 2 * size)
+        # cut in every round: a plan that refers to itself twice a round would double each time
+        links = cut_lineage(_pairs(small, ("v", "m"), ("w", "m")).where("v <> w").distinct())
         # the same links twice in a row are stars that nothing changes any more
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "w").cast("decimal(38,0)"))).first()
-        if held is not None:
-            held.unpersist()
-        held = links
         if now == mark:
-            break
+            roots = links.select(F.col("w").alias("vertex"), F.col("w").alias("root")).distinct()
+            return links.select(F.col("v").alias("vertex"), F.col("w").alias("root")).unionByName(roots)
         size, mark = now[0], now
-    roots = links.select(F.col("w").alias("vertex"), F.col("w").alias("root")).distinct()
-    result = cut_lineage(links.select(F.col("v").alias("vertex"), F.col("w").alias("root")).unionByName(roots))
-    held.unpersist()
-    return result
 
 
 def row_components(rows: DataFrame, node: str, keys: Sequence[tuple[str, Column]], hot_rows: int | None = None) -> DataFrame:
