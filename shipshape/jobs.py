@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shipshape.functions.columns import with_nan_as_null
 from shipshape.operators.joins import checked_broadcast
 from shipshape.operators import diagnostics, duplicates, encode, graph, model, outliers, profile, stats
-from shipshape.plans import by_voyage, corrections, rules, train_test
+from shipshape.plans import backtest, by_voyage, corrections, drift, parties, rules, train_test
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
@@ -571,3 +571,44 @@ def survival_by_title(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(y == 1).alias("survivors"),
         F.try_divide(F.count_if(y == 1).cast("double"), F.count(y)).alias("rate"),
     )
+
+
+def monthly_feature_drift(spark: SparkSession, folder: str, baseline_end: str = "2026-04-01") -> DataFrame:
+    """Drift of each later month's passengers from those loaded before ``baseline_end``, to decide on refitting."""
+    return drift.monthly_drift(with_nan_as_null(_manifest(spark, folder), ["Age", "Fare"]).distinct(), baseline_end)
+
+
+def age_imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean error of filled ages per Sex x Pclass x Title group, beside that of the plain overall median."""
+    return backtest.age_errors(with_nan_as_null(_manifest(spark, folder), ["Age", "Fare"]).distinct())
+
+
+def prior_survival_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate of similar passengers on voyages that had ended before each row's own departed."""
+    return voyage_plans.prior_survival(_manifest(spark, folder).distinct(), _voyages(spark, folder))
+
+
+def party_fare_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare per person over whole travel parties instead of single tickets."""
+    rows = with_nan_as_null(_manifest(spark, folder), ["Age", "Fare"]).distinct()
+    return parties.party_fares(rows, travel_party_components(spark, folder))
+
+
+def passenger_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every passenger record with the period it was valid, written as a table."""
+    rows, _ = csv_lines.parse_manifest_lines(_csv_lines(spark, folder))
+    history = corrections.version_history(_manifest(spark, folder), rows)
+    return spark.read.parquet(sinks.write_table(history, f"{new_run_folder(spark, 'passenger_history')}/history"))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the CSV corrections change in the readable table; the merged manifest, the new table and the changes are written."""
+    out = new_run_folder(spark, "correction_impact")
+    tables = []
+    for name, rows in (("before", _manifest(spark, folder)), ("after", upsert_csv_corrections(spark, folder))):
+        run = prep.Preparation(rows)
+        try:
+            tables.append(spark.read.parquet(sinks.write_table(run.readable, f"{out}/readable_{name}")))
+        finally:
+            run.release()
+    return spark.read.parquet(sinks.write_table(corrections.row_changes(*tables), f"{out}/changes"))

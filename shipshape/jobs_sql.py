@@ -612,7 +612,88 @@ SELECT 'after', feature, bin, (lower_edge - mu) / sd, (upper_edge - mu) / sd, pa
 )
 
 # Statement per job name.
+MONTHLY_FEATURE_DRIFT_SQL = """
+WITH dated AS (
+  SELECT DISTINCT LoadedAt, PassengerId, Pclass::VARCHAR AS Pclass, Sex, Embarked, Name, COALESCE(NULLIF(substr(Cabin, 1, 1), ''), 'Unknown') AS Deck,
+         CASE WHEN isnan(Age) THEN NULL ELSE Age END AS Age, CASE WHEN isnan(Fare) THEN NULL ELSE Fare END AS Fare
+  FROM manifest
+),
+dist AS (SELECT *, CASE WHEN LoadedAt >= '2026-04-01' THEN date_trunc('month', LoadedAt)::DATE END AS month FROM dated),""" + _TITLED + """,
+measures AS (
+  SELECT month, 'Age' AS feature, Age AS x FROM dist UNION ALL SELECT month, 'Fare', Fare FROM dist
+),
+ranked AS (
+  SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS r, count(*) OVER (PARTITION BY feature) AS n
+  FROM measures WHERE month IS NULL AND x IS NOT NULL
+),
+cuts AS (SELECT feature, k, min(x) AS cut FROM ranked, range(1, 10) t(k) WHERE 10 * r >= k * n GROUP BY feature, k),
+cells AS (
+  SELECT m.month, m.feature,
+         CASE WHEN x IS NULL THEN 'missing' ELSE '=' || (SELECT count(*) FROM cuts c WHERE c.feature = m.feature AND m.x > c.cut) END AS bucket
+  FROM measures m
+  UNION ALL
+  SELECT month, feature, COALESCE('=' || value, 'missing')
+  FROM (SELECT month, unnest(['Pclass', 'Sex', 'Embarked', 'Title', 'Deck']) AS feature,
+               unnest([Pclass, Sex, Embarked, Title, Deck]) AS value FROM titled2)
+),
+counts AS (SELECT month, feature, bucket, count(*) AS n FROM cells GROUP BY ALL),
+months AS (SELECT month, feature, sum(n) AS rows FROM counts WHERE month IS NOT NULL GROUP BY ALL),
+buckets AS (
+  SELECT m.month, m.feature, m.rows, b.bucket FROM months m JOIN counts b ON b.feature = m.feature AND (b.month IS NULL OR b.month = m.month)
+  GROUP BY ALL
+),
+shares AS (
+  SELECT b.month, b.feature, b.rows, greatest(COALESCE(c.n, 0) / b.rows, 0.0001) AS a,
+         greatest(COALESCE(e.n, 0) / (SELECT count(*) FROM dist WHERE month IS NULL), 0.0001) AS e
+  FROM buckets b
+  LEFT JOIN counts c ON c.month = b.month AND c.feature = b.feature AND c.bucket = b.bucket
+  LEFT JOIN counts e ON e.month IS NULL AND e.feature = b.feature AND e.bucket = b.bucket
+)
+SELECT month, feature, rows::BIGINT AS rows,
+       CASE WHEN EXISTS (SELECT 1 FROM dist WHERE month IS NULL) THEN sum((a - e) * ln(a / e)) END AS psi
+FROM shares GROUP BY month, feature, rows
+"""
+
+AGE_IMPUTATION_BACKTEST_SQL = (
+    "WITH " + _DISTINCT + "," + _TITLED + """,
+turns AS (
+  SELECT Sex, Pclass, Title, Age, k, (PassengerId % 5 + 5) % 5 = k AS hidden,
+         CASE WHEN (PassengerId % 5 + 5) % 5 <> k THEN Age END AS rest
+  FROM titled2, range(5) t(k)
+),
+medians AS (SELECT k, Sex, Pclass, Title, median(rest) AS gm FROM turns GROUP BY ALL),
+filled AS (
+  SELECT t.*, m.gm FROM turns t
+  LEFT JOIN medians m ON t.k = m.k AND t.Sex = m.Sex AND t.Pclass = m.Pclass AND t.Title = m.Title
+),
+overall AS (SELECT k, median(COALESCE(rest, gm)) AS fallback, median(rest) AS plain FROM filled GROUP BY k)
+SELECT Sex, Pclass, Title, count(*) AS ages_tested, avg(abs(COALESCE(gm, fallback) - Age)) AS group_error, avg(abs(plain - Age)) AS overall_error
+FROM filled JOIN overall USING (k)
+WHERE hidden AND Age IS NOT NULL AND COALESCE(gm, fallback) IS NOT NULL
+GROUP BY Sex, Pclass, Title
+"""
+)
+
+PRIOR_SURVIVAL_RATES_SQL = """
+WITH dist AS (SELECT DISTINCT * FROM manifest),
+counts AS (
+  SELECT VoyageId, ArrivedAt, Sex, Pclass, count(Survived) AS n, count(*) FILTER (WHERE Survived = 1) AS s
+  FROM dist JOIN voyages USING (VoyageId) GROUP BY ALL
+),
+prior AS (
+  SELECT v.VoyageId, c.Sex, c.Pclass, sum(n)::BIGINT AS n, sum(s)::BIGINT AS s
+  FROM voyages v JOIN counts c ON c.VoyageId <> v.VoyageId AND c.ArrivedAt < v.DepartedAt GROUP BY ALL
+)
+SELECT PassengerId, COALESCE(n, 0) AS prior_passengers, COALESCE(s, 0) AS prior_survivors,
+       CASE WHEN n > 0 THEN s / n END AS prior_rate
+FROM dist d LEFT JOIN prior p
+  ON p.VoyageId = d.VoyageId AND p.Sex IS NOT DISTINCT FROM d.Sex AND p.Pclass IS NOT DISTINCT FROM d.Pclass
+"""
+
 STATEMENTS = {
+    "monthly_feature_drift": MONTHLY_FEATURE_DRIFT_SQL,
+    "age_imputation_backtest": AGE_IMPUTATION_BACKTEST_SQL,
+    "prior_survival_rates": PRIOR_SURVIVAL_RATES_SQL,
     "readable_quality_report": READABLE_QUALITY_REPORT_SQL,
     "final_checks": FINAL_CHECKS_SQL,
     "scaling_histograms": SCALING_HISTOGRAMS_SQL,

@@ -14,21 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.operators.encode import Scale
+from shipshape.operators.stats import QUARTILES, exact_quantiles
 
 WHISKER = 1.5
 
 
 def _quartiles(df: DataFrame, features: Sequence[str]) -> dict[str, tuple]:
-    aggs = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.percentile(x, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])).alias(f"q{i}")]
-    row = df.agg(*aggs).collect()[0]
-    out = {}
-    for i, f in enumerate(features):
-        q = row[f"q{i}"]
-        out[f] = (row[f"n{i}"], *(q if q is not None else (None, None, None)))
-    return out
+    return {f: (n, *q) for f, (n, q) in exact_quantiles(df, features, QUARTILES).items()}
 
 
 def boxplot_stats(df: DataFrame, features: Sequence[str], stage: str) -> DataFrame:

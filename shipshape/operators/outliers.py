@@ -1,7 +1,7 @@
 """Tukey IQR fences, outlier flags, audit rows and policy comparison.
 
-Fitting is one aggregate over the table (exact or approximate quartiles of
-every feature in the same pass); applying the fences is a narrow projection
+Fitting is one pass over the table (exact or approximate quartiles of every
+feature together); applying the fences is a narrow projection
 with the bounds as literals, so flagging, splitting and auditing never
 shuffle. Comparisons are strict and a NULL value is never an outlier.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import outside, round_half_even
-from shipshape.operators.stats import accuracy_for, exact_quantiles_refined
+from shipshape.operators.stats import accuracy_for, exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -42,16 +42,13 @@ def quartile_table(
     df: DataFrame, features: Sequence[str], approx_eps: float | None = None
 ) -> DataFrame:
     """One row per feature with its q1 and q3 (exact, or within ``approx_eps`` rank error)."""
-    aggs = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        probs = F.array(F.lit(0.25), F.lit(0.75))
-        if approx_eps is None:
-            q = F.percentile(x, probs)
-        else:
-            q = F.percentile_approx(x, probs, accuracy_for(approx_eps))
-        aggs.append(q.alias(f"q{i}"))
-    wide = df.agg(*aggs)
+    if approx_eps is None:
+        found = exact_quantiles(df, features, (0.25, 0.75))
+        return df.sparkSession.createDataFrame([(f, *q) for f, (_, q) in found.items()], "feature string, q1 double, q3 double")
+    probs = F.array(F.lit(0.25), F.lit(0.75))
+    wide = df.agg(
+        *[F.percentile_approx(F.col(f).cast("double"), probs, accuracy_for(approx_eps)).alias(f"q{i}") for i, f in enumerate(features)]
+    )
     entries = [
         F.struct(
             F.lit(f).alias("feature"),
@@ -93,17 +90,8 @@ def fit_fences(
     features: Sequence[str],
     multipliers: Sequence[float] = (1.5, 3.0),
     approx_eps: float | None = None,
-    refined: bool = False,
 ) -> dict[tuple[str, float], Fence]:
-    """Fit the quartiles once and return the fences as plain numbers.
-
-    By default one aggregate with Spark's exact ``percentile``; ``refined=True``
-    uses bracket refinement, exact as well, for columns with so many distinct
-    values that one task could not hold their counts.
-    """
-    if refined:
-        q = {f: tuple(exact_quantiles_refined(df, f, [0.25, 0.75])) for f in features}
-        return {(f, float(m)): Fence(f, float(m), *q[f]) for m in multipliers for f in features}
+    """Fit the quartiles once and return the fences as plain numbers."""
     row = quartile_table(df, features, approx_eps).collect()
     q = {r["feature"]: (r["q1"], r["q3"]) for r in row}
     return {(f, float(m)): Fence(f, float(m), *q[f]) for m in multipliers for f in features}

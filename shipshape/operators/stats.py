@@ -1,22 +1,23 @@
 """Exact and approximate statistics: quantiles, modes, counts over a domain.
 
-Exact quantiles use Spark's ``percentile`` aggregate: linear interpolation
-between the two order statistics around (n - 1) p, with partial aggregation
-of a value-to-count map in each task. Its memory follows the number of
-*distinct* values, which suits ages, fares and counts. ``percentile_approx``
-(Greenwald-Khanna sketches, mergeable, bounded memory) is the variant for
-columns with billions of distinct values, with a stated rank error.
+Exact quantiles of whole columns come from value counts spread over tasks by
+ranges of values. Per group they use Spark's ``percentile`` aggregate, whose
+memory follows the number of *distinct* values in a group, which suits ages,
+fares and counts. ``percentile_approx`` (Greenwald-Khanna sketches, mergeable,
+bounded memory) is the faster variant, with a stated rank error.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import round_half_even
+from shipshape.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -26,31 +27,71 @@ def accuracy_for(eps: float) -> int:
     return max(100, int(math.ceil(10.0 / eps)))
 
 
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], discrete: bool = False
+) -> dict[str, tuple[int, list[float | None]]]:
+    """Per column: how many values it has, and its exact quantiles (None without values).
+
+    Equal values are counted first and the counts spread over tasks by ranges of
+    values. The tasks' totals tell which range holds a wanted rank, and running
+    counts inside that range find it, so no task ever holds all distinct
+    values. Quantiles are interpolated between the two values around
+    (n - 1) p; with ``discrete``, each is the smallest value that at least a share p
+    of the values does not exceed. NULL and NaN are ignored.
+    """
+    entries = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)]
+    counts = df.select(F.inline(F.array(*entries))).where("x is not null and not isnan(x)").groupBy("i", "x").agg(F.count(F.lit(1)).alias("n"))
+    # written once, as ranges drawn anew would not fit the totals
+    ranges = cut_lineage(counts.repartitionByRange("i", "x").withColumn("part", F.spark_partition_id()))
+    totals: dict[int, list[tuple[int, int]]] = {i: [] for i in range(len(columns))}
+    for i, part, n in sorted(ranges.groupBy("i", "part").agg(F.sum("n")).collect()):
+        totals[i].append((part, n))
+    sizes = {i: sum(n for _, n in parts) for i, parts in totals.items()}
+
+    def around(n: int, p: float) -> tuple[int, int]:
+        if discrete:
+            rank = max(math.ceil(Fraction(str(p)) * n) - 1, 0)
+            return rank, rank
+        return math.floor((n - 1) * p), math.ceil((n - 1) * p)
+
+    wanted = []
+    for i, parts in totals.items():
+        for rank in sorted({r for p in probs for r in around(sizes[i], p)} if parts else ()):
+            before = 0
+            for part, n in parts:
+                if rank < before + n:
+                    wanted.append((i, part, rank, rank - before))
+                    break
+                before += n
+    places = F.broadcast(df.sparkSession.createDataFrame(wanted, "i int, part int, rank long, place long"))
+    upto = F.sum("n").over(Window.partitionBy("i", "part").orderBy("x"))
+    found = (
+        ranges.join(places.select("i", "part").distinct(), ["i", "part"], "left_semi")
+        .withColumn("upto", upto)
+        .join(places, ["i", "part"])
+        .where("place < upto and place >= upto - n")
+    )
+    at = {(r["i"], r["rank"]): r["x"] for r in found.select("i", "rank", "x").collect()}
+
+    def value(i: int, p: float) -> float | None:
+        if not sizes[i]:
+            return None
+        low, high = around(sizes[i], p)
+        if at[i, low] == at[i, high]:
+            return at[i, low]
+        middle = (sizes[i] - 1) * p
+        return (high - middle) * at[i, low] + (middle - low) * at[i, high]
+
+    return {c: (sizes[i], [value(i, p) for p in probs]) for i, c in enumerate(columns)}
+
+
 def numeric_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: non-null count, exact q1 / median / q3, min and max (as doubles)."""
-    aggs: list[Column] = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"q{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f"n{i}").alias("non_null_count"),
-            F.col(f"q{i}")[0].alias("q1"),
-            F.col(f"q{i}")[1].alias("median"),
-            F.col(f"q{i}")[2].alias("q3"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, f in enumerate(features)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    found = exact_quantiles(df, features, (*QUARTILES, 0.0, 1.0))
+    return df.sparkSession.createDataFrame(
+        [(f, n, *values) for f, (n, values) in found.items()],
+        "feature string, non_null_count bigint, q1 double, median double, q3 double, min double, max double",
+    )
 
 
 def grouped_quartiles(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -150,96 +191,3 @@ def label_rates(df: DataFrame, label: str, stage: str) -> DataFrame:
         "positives",
         F.try_divide(F.col("positives").cast("double"), F.col("labelled")).alias("rate"),
     ).withColumn("rate_4", round_half_even("rate", 4))
-
-
-# Distinct values a bracket may hold before its (value, count) pairs are read.
-MAX_BRACKET_VALUES = 100_000
-
-
-def exact_quantiles_refined(
-    df: DataFrame,
-    column: str,
-    probs: Sequence[float],
-    accuracy: int = 10_000,
-    max_bracket_values: int = MAX_BRACKET_VALUES,
-) -> list[float | None]:
-    """Exact interpolated quantiles whose memory does not grow with the number of distinct values.
-
-    ``percentile`` merges one value-to-count map of the whole column in a single
-    task. Here every target rank r (the two order statistics around (n - 1) p) is
-    bracketed instead: a ``percentile_approx`` sketch of the rows still in play
-    gives values just below and above r, one aggregate counts the rows below and
-    inside each bracket, and a bracket holding too many distinct values is
-    sketched again from its own rows, shrinking by about the sketch accuracy per
-    pass. Only when a bracket holds at most ``max_bracket_values`` distinct values
-    are its (value, count) pairs brought to the driver and walked. The answer
-    equals ``percentile``'s; NaN and NULL are ignored.
-    """
-    x = F.col(column).cast("double")
-    values = df.select(F.when(~F.isnan(x), x).alias("x")).where(F.col("x").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in probs]
-    targets = sorted({r for p in probs for r in (int(math.floor((n - 1) * p)), min(int(math.floor((n - 1) * p)) + 1, n - 1))})
-    # bracket per target rank: (lo, hi, rows below lo); None bounds mean unbounded
-    brackets: dict[int, tuple[float | None, float | None, int]] = {r: (None, None, 0) for r in targets}
-    found: dict[int, float] = {}
-    eps = 2.0 / accuracy
-    while open_ranks := [r for r in targets if r not in found]:
-        # one pass: sketch each open bracket's rows, then count below / inside the new brackets
-        sketches = []
-        for r in open_ranks:
-            lo, hi, below = brackets[r]
-            inside = values
-            if lo is not None:
-                inside = inside.where(F.col("x") >= F.lit(lo))
-            if hi is not None:
-                inside = inside.where(F.col("x") <= F.lit(hi))
-            sketches.append((r, inside, below))
-        new = {}
-        for r, inside, below in sketches:
-            m = inside.count()
-            local = (r - below) / max(m - 1, 1)
-            p_lo, p_hi = max(0.0, local - eps), min(1.0, local + eps)
-            lo_v, hi_v = inside.agg(F.percentile_approx("x", F.array(F.lit(p_lo), F.lit(p_hi)), accuracy)).collect()[0][0]
-            new[r] = (lo_v if p_lo > 0 else None, hi_v if p_hi < 1 else None)
-        aggs = []
-        for r, (lo, hi) in new.items():
-            below_c = F.count_if(F.col("x") < F.lit(lo)) if lo is not None else F.lit(0)
-            inside_c = (F.col("x") >= F.lit(lo)) if lo is not None else F.lit(True)
-            if hi is not None:
-                inside_c = inside_c & (F.col("x") <= F.lit(hi))
-            aggs += [below_c.alias(f"b{r}"), F.count_distinct(F.when(inside_c, F.col("x"))).alias(f"d{r}")]
-        counts = values.agg(*aggs).collect()[0]
-        for r, (lo, hi) in new.items():
-            below, distinct_inside = counts[f"b{r}"], counts[f"d{r}"]
-            if not (below <= r):
-                # the sketch overshot (its rank error exceeded the margin): try again with a wider one
-                eps *= 2
-                continue
-            brackets[r] = (lo, hi, below)
-            if distinct_inside <= max_bracket_values:
-                found[r] = _walk_bracket(values, lo, hi, below, r)
-    out = []
-    for p in probs:
-        h = (n - 1) * p
-        f = int(math.floor(h))
-        lower, upper = found[f], found[min(f + 1, n - 1)]
-        out.append(lower + (h - f) * (upper - lower) if f + 1 < n else lower)
-    return out
-
-
-def _walk_bracket(values: DataFrame, lo, hi, below: int, rank: int) -> float:
-    """The value at 0-based ``rank``, from the (value, count) pairs inside [lo, hi] and the rows below lo."""
-    inside = values
-    if lo is not None:
-        inside = inside.where(F.col("x") >= F.lit(lo))
-    if hi is not None:
-        inside = inside.where(F.col("x") <= F.lit(hi))
-    pairs = sorted(tuple(r) for r in inside.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect())
-    seen = below
-    for value, count in pairs:
-        seen += count
-        if seen > rank:
-            return float(value)
-    raise ValueError("rank outside the bracket; the sketch bounds were not respected")

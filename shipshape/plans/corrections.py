@@ -9,8 +9,9 @@ id is carried by the base (manifest) versions through the same aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shipshape.sources.tables import PASSENGER_COLUMNS
 
@@ -33,14 +34,8 @@ def _versions_from_table(table: DataFrame, stamp: str, source: str | None) -> Da
     )
 
 
-def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "LoadedAt") -> DataFrame:
-    """One row per PassengerId holding the values of its latest version.
-
-    ``base`` is the manifest (stamped by ``base_stamp``, source 'manifest') or a
-    previous merge result (stamped by UpdatedAt, keeping its Source), so merging
-    the same CSV rows again changes nothing. ``csv_rows`` are parsed CSV rows,
-    stamped by received_at; among them the larger file_name, then line_no wins.
-    """
+def _all_versions(base: DataFrame, csv_rows: DataFrame, base_stamp: str) -> tuple[DataFrame, Column]:
+    """Every version of every passenger, and the order in which later ones win."""
     base_source = None if "Source" in base.columns and base_stamp == "UpdatedAt" else "manifest"
     base_v = _versions_from_table(base, base_stamp, base_source)
     csv_v = csv_rows.select(
@@ -54,7 +49,18 @@ def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "Loaded
     )
     versions = base_v.unionByName(csv_v).where(F.col("PassengerId").isNotNull())
     rank = F.when(F.col("__source") == "csv", F.lit(_RANK["csv"])).otherwise(F.lit(_RANK["manifest"]))
-    order = F.struct(F.col("__stamp"), rank, F.col("__file"), F.col("__line"))
+    return versions, F.struct(F.col("__stamp"), rank, F.col("__file"), F.col("__line"))
+
+
+def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "LoadedAt") -> DataFrame:
+    """One row per PassengerId holding the values of its latest version.
+
+    ``base`` is the manifest (stamped by ``base_stamp``, source 'manifest') or a
+    previous merge result (stamped by UpdatedAt, keeping its Source), so merging
+    the same CSV rows again changes nothing. ``csv_rows`` are parsed CSV rows,
+    stamped by received_at; among them the larger file_name, then line_no wins.
+    """
+    versions, order = _all_versions(base, csv_rows, base_stamp)
     payload = F.struct(*[F.col(c) for c in PASSENGER_COLUMNS], F.col("__stamp").alias("UpdatedAt"), F.col("__source").alias("Source"))
     merged = versions.groupBy("PassengerId").agg(
         F.max_by(payload, order).alias("w"),
@@ -66,3 +72,42 @@ def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "Loaded
         F.col("w.UpdatedAt").alias("UpdatedAt"),
         F.col("w.Source").alias("Source"),
     )
+
+
+def version_history(manifest: DataFrame, csv_rows: DataFrame) -> DataFrame:
+    """Every version of every passenger with the period it was valid, over the manifest and parsed CSV rows.
+
+    Of versions with the same stamp the one that wins a merge counts, and a
+    version equal to the one before it is not a new one. Versions count from 1;
+    valid_to is NULL for the last, which is the row that ``merge_latest`` keeps.
+    """
+    versions, order = _all_versions(manifest, csv_rows, "LoadedAt")
+    stamped = versions.groupBy("PassengerId", F.col("__stamp").alias("valid_from")).agg(F.max_by(F.struct(*PASSENGER_COLUMNS), order).alias("v"))
+    in_time = Window.partitionBy("PassengerId").orderBy("valid_from")
+    changes = stamped.withColumn("before", F.lag("v").over(in_time)).where(~F.col("v").eqNullSafe(F.col("before")))
+    return changes.select(
+        "v.*", F.row_number().over(in_time).cast("long").alias("version"), "valid_from", F.lead("valid_from").over(in_time).alias("valid_to")
+    )
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: str = "PassengerId") -> DataFrame:
+    """(key, change, changed_columns) for every key whose row was added, removed or changed.
+
+    NULL equals NULL, and numbers that differ by at most a relative 1e-9 are
+    equal. changed_columns keeps the order of ``before`` and is empty for rows
+    that were added or removed.
+    """
+    names = [c for c in before.columns if c != key]
+    old, new = (df.select(F.col(key), F.struct(*names).alias(side)) for df, side in ((before, "old"), (after, "new")))
+
+    def differs(name: str) -> Column:
+        a, b = F.col(f"old.{name}"), F.col(f"new.{name}")
+        if isinstance(before.schema[name].dataType, NumericType):
+            close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+            return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+        return ~a.eqNullSafe(b)
+
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    listed = F.when(change == "changed", F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in names]))).otherwise(F.array().cast("array<string>"))
+    changes = old.join(new, key, "full").select(key, change.alias("change"), listed.alias("changed_columns"))
+    return changes.where("change <> 'changed' or size(changed_columns) > 0")

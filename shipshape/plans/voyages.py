@@ -9,10 +9,10 @@ row once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshape.operators.joins import checked_broadcast
+from shipshape.operators.joins import checked_broadcast, join_small_stats
 
 SECONDS_PER_PART = {"DAY": 86_400.0, "HOUR": 3_600.0, "MINUTE": 60.0, "SECOND": 1.0}
 
@@ -91,3 +91,42 @@ def voyage_profile(rows: DataFrame, voyages: DataFrame) -> DataFrame:
         "median_fare",
         F.try_divide(passengers.cast("double"), F.col("Berths")).alias("load_factor"),
     )
+
+
+def prior_survival(rows: DataFrame, voyages: DataFrame) -> DataFrame:
+    """Survival among passengers of the same Sex and Pclass on voyages that had ended before the row's own departed.
+
+    Passengers are counted per voyage, Sex and Pclass. Arrivals and departures
+    of each Sex and Pclass are put in one order of time, where a running sum over
+    the arrivals gives every departure what was known by then. So a label never
+    reaches its own voyage or one that departed before it was known.
+    """
+    group = ["VoyageId", "Sex", "Pclass"]
+    times = checked_broadcast(voyages.select("VoyageId", "DepartedAt", "ArrivedAt"))
+    counts = rows.groupBy(*group).agg(F.count("Survived").alias("n"), F.count_if(F.col("Survived") == 1).alias("s")).join(times, "VoyageId")
+    nothing = F.lit(0).cast("long")
+    events = F.array(
+        F.struct(F.col("DepartedAt").alias("at"), F.lit(0).alias("arrival"), nothing.alias("more_n"), nothing.alias("more_s")),
+        F.struct(F.col("ArrivedAt").alias("at"), F.lit(1).alias("arrival"), F.col("n").alias("more_n"), F.col("s").alias("more_s")),
+    )
+    # of events at one time departures come first, as an arrival must be earlier
+    so_far = Window.partitionBy("Sex", "Pclass").orderBy("at", "arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.coalesce(F.col("ArrivedAt") < F.col("DepartedAt"), F.lit(False)).cast("long")
+    known = (
+        counts.select("*", F.inline(events))
+        .where("at is not null")
+        .select("*", F.sum("more_n").over(so_far).alias("all_n"), F.sum("more_s").over(so_far).alias("all_s"))
+        .where("arrival = 0")
+        .select(
+            F.struct(*group).alias("group"),
+            (F.col("all_n") - own * F.col("n")).alias("prior_passengers"),
+            (F.col("all_s") - own * F.col("s")).alias("prior_survivors"),
+        )
+    )
+    passengers, survivors = (F.coalesce(c, nothing) for c in ("prior_passengers", "prior_survivors"))
+    return join_small_stats(rows.select("PassengerId", F.struct(*group).alias("group")), known, ["group"]).select(
+        "PassengerId",
+        passengers.alias("prior_passengers"),
+        survivors.alias("prior_survivors"),
+        F.try_divide(survivors.cast("double"), passengers).alias("prior_rate"),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows
 from shipshape import jobs
+from shipshape.functions.columns import with_nan_as_null
 from shipshape.operators import encode, graph, model
 from shipshape.operators.profile import positional
 from shipshape.plans import corrections, train_test
@@ -163,18 +164,21 @@ def test_by_voyage_every_statistic_is_per_voyage(spark, sf0001):
     assert means.where((F.col("n") > 1) & (F.abs("m") > 1e-9)).count() == 0
 
 
-def test_refined_quantiles_equal_percentile(spark, sf001):
-    from shipshape.operators import outliers, stats
-
-    m = spark.read.parquet(f"{sf001}/manifest.parquet")
-    fare = F.when(~F.isnan("Fare"), F.col("Fare"))
-    exact = m.agg(F.percentile(fare, F.array(*[F.lit(p) for p in (0.1, 0.25, 0.5, 0.75, 0.99)]))).collect()[0][0]
-    # a tiny bracket limit forces several refinement passes
-    got = stats.exact_quantiles_refined(m, "Fare", [0.1, 0.25, 0.5, 0.75, 0.99], accuracy=50, max_bracket_values=20)
-    assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(exact, got))
-    plain = outliers.fit_fences(m, ["Age"], (3.0,))[("Age", 3.0)]
-    refined = outliers.fit_fences(m, ["Age"], (3.0,), refined=True)[("Age", 3.0)]
-    assert math.isclose(plain.lower, refined.lower) and math.isclose(plain.upper, refined.upper)
+def test_exact_quantiles_equal_percentile(spark, sf001):
+    from shipshape.operators import stats
+
+    m = with_nan_as_null(spark.read.parquet(f"{sf001}/manifest.parquet"), ["Age", "Fare"])
+    m = m.withColumn("one", F.lit(3.5)).withColumn("none", F.lit(None).cast("double"))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = stats.exact_quantiles(m, ["Age", "Fare", "SibSp", "one", "none"], probs)
+    for c in ("Age", "Fare", "SibSp"):
+        n, exact = m.agg(F.count(c), F.percentile(c, F.array(*[F.lit(p) for p in probs]))).first()
+        assert got[c][0] == n
+        assert all(math.isclose(a, b) for a, b in zip(got[c][1], exact))
+    assert got["one"][1] == [3.5] * 7
+    assert got["none"] == (0, [None] * 7)
+    ten = spark.range(1, 11).withColumn("x", F.col("id").cast("double"))
+    assert stats.exact_quantiles(ten, ["x"], [k / 10 for k in range(1, 10)], discrete=True)["x"] == (10, [float(k) for k in range(1, 10)])
 
 
 def test_csv_line_accounting(spark, sf001):
