@@ -1,7 +1,7 @@
 """Finding license statements in texts with ordered signature rules.
 
 Rules are regular expressions over the lower-cased bytes of a text. Each is
-tried only where its keyword occurs. Detections overlap: "gnu lesser general
+tried only where its keywords occur. Detections overlap: "gnu lesser general
 public license" also holds "general public license". They are resolved by
 priority: a detection goes if a rule of higher priority, or a longer one of the
 same priority, covers it. Plain phrases are counted beside the rules, by words.
@@ -20,9 +20,10 @@ from shipshape.llm.tables import map_rows, read
 #: Phrases that name a license family wherever their words stand together.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
-#: Public licenses: label, keyword that must occur, pattern of the name. A space in a pattern stands for any white space.
+#: Public licenses: label, keywords of which every spelling of the name holds one, pattern of the name. A space in a
+#: pattern stands for any white space.
 LICENSES = [
-    ("0bsd", "0bsd", r"0bsd|bsd zero[- ]clause"),
+    ("0bsd", "bsd", r"0bsd|bsd zero[- ]clause"),
     ("afl-3.0", "academic", r"academic free(?: software)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public"),
     ("apache-1.1", "apache", r"apache software license,? (?:version |v)?1\.1"),
@@ -64,7 +65,7 @@ LICENSES = [
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public license,? (?:version |v)2(?:\.1)?"),
     ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public(?: license,? (?:version |v)3(?:\.0)?)?"),
     ("lppl-1.3c", "latex", r"latex project public"),
-    ("mit", "mit", r"(?:mit|expat)(?:[/ ](?:x11|expat))?"),
+    ("mit", "mit|expat", r"(?:mit|expat)(?:[/ ](?:x11|expat))?"),
     ("mit-0", "mit", r"mit[- ](?:0|no attribution)"),
     ("mpl-1.1", "mozilla", r"mozilla public license,? (?:version |v\.? ?)?1\.[01]"),
     ("mpl-2.0", "mozilla", r"mozilla public(?: license,? (?:version |v\.? ?)?2(?:\.0)?)?"),
@@ -72,7 +73,7 @@ LICENSES = [
     ("ms-rl", "microsoft", r"microsoft reciprocal"),
     ("mulan-psl-2.0", "mulan", r"mulan (?:psl|permissive software)"),
     ("ncsa", "illinois", r"university of illinois(?:/ncsa)? open source"),
-    ("odbl-1.0", "open database", r"open database|odbl"),
+    ("odbl-1.0", "open|odbl", r"open database|odbl"),
     ("odc-by-1.0", "open data commons", r"open data commons attribution"),
     ("ofl-1.1", "open font", r"(?:sil )?open font"),
     ("openssl", "openssl", r"openssl"),
@@ -91,17 +92,18 @@ LICENSES = [
     ("upl-1.0", "universal permissive", r"universal permissive"),
     ("vim", "vim", r"vim"),
     ("w3c", "w3c", r"w3c(?: software)?"),
-    ("wtfpl", "wtfpl", r"wtfpl|do what the f\S+ you want to public"),
+    ("wtfpl", "wtfpl|want", r"wtfpl|do what the f\S+ you want to public"),
     ("x11", "x11", r"x11"),
     ("zlib", "zlib", r"zlib(?:/libpng)?"),
     ("zpl-2.1", "zope", r"zope public"),
 ]
 
-#: Ways to state a license, from the surest: priority, certainty, keyword, pattern around the name or label.
+#: Ways to state a license, from the surest: priority, certainty, keyword, pattern around the name or label. A name
+#: with a version may stand alone in the last form, but only in a text that speaks of licenses.
 FORMS = [
     (4, 1.0, "spdx", r"spdx-license-identifier:[ \t]*\(?{label}(?:-only|-or-later|\+)?"),
     (3, 0.95, "under", r"(?:licen[sc]ed|released|distributed|available|provided|published)(?: \w+)? under (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[sc]e)?"),
-    (2, 0.9, "licen", r"(?:see|read|accept|subject to|governed by|terms of|permitted by) (?:the )?(?:{name})(?: licen[sc]e)"),
+    (2, 0.9, "", r"(?:see|read|accept|subject to|governed by|terms of|permitted by) (?:the )?(?:{name})(?: licen[sc]e)"),
     (1, 0.8, "licen", r"(?:{name})(?: licen[sc]e)"),
 ]
 PHRASE_CERTAINTY = 0.7
@@ -113,12 +115,13 @@ _IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature: what it detects, how much it counts, what must occur, and its pattern."""
+    """One signature: what it detects, how much it counts, what must occur (a keyword and one of several), and its pattern."""
 
     label: str
     priority: int
     certainty: float
-    keywords: tuple[bytes, ...]
+    keyword: bytes
+    names: frozenset[bytes]
     pattern: re.Pattern[bytes]
 
 
@@ -133,25 +136,23 @@ def signature_rules() -> list[Rule]:
         for label, own, name in LICENSES:
             ended = form.removesuffix("?") + "?" * (priority == 3 or "license" in name)  # unless the name holds that word
             text = (form if priority == 4 else ended).replace("{name}", name).replace("{label}", re.escape(label)).replace(" ", r"\s+")
-            keywords = (keyword.encode(),) if priority == 4 else (keyword.encode(), own.split(" ")[0].encode())
-            rules.append(Rule(label, priority, certainty, keywords, _bounded(text.encode())))
+            names = [keyword] if priority == 4 else [k.split(" ")[0] for k in own.split("|")]
+            rules.append(Rule(label, priority, certainty, keyword.encode(), frozenset(k.encode() for k in names), _bounded(text.encode())))
     return rules
 
 
 RULES = signature_rules()
-_KEYWORDS = sorted({k for r in RULES for k in r.keywords})
+_KEYWORDS = sorted({k for r in RULES for k in (r.keyword, *r.names)})
 _PHRASES = [(_bounded((b"[^" + _WORD + b"]+").join(p.encode().split())), p.encode().split()[-1], label) for p, label in PHRASES]
 
 
 def detections(text: bytes) -> list[tuple[int, int, str, float]]:
     """(start, end, label, certainty) of the license statements in a lower-cased text, overlaps resolved."""
-    if b"licen" not in text and b"spdx" not in text and b" under" not in text:
-        return []
     there = {k for k in _KEYWORDS if k in text}
     found = [
         (-rule.priority, match.start() - match.end(), match.start(), match.end(), rule.label, rule.certainty)
         for rule in RULES
-        if there.issuperset(rule.keywords)
+        if rule.keyword in there and not there.isdisjoint(rule.names)
         for match in rule.pattern.finditer(text)
     ]
     kept: list[tuple[int, int, str, float]] = []

@@ -116,6 +116,21 @@ def test_license_rules_and_phrases():
     assert license_scan.scan(b"SPDX-License-Identifier: Apache-2.0")["labels"] == "apache-2.0"
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("BSD Zero Clause License", "0bsd"),
+        ("Licensed under the ODbL", "odbl-1.0"),
+        ("Do What The F... You Want To Public License", "wtfpl"),
+        ("Expat License", "mit"),
+        ("released\nunder the Apache 2.0", "apache-2.0"),
+        ("See the Apache 2.0", "apache-2.0"),
+    ],
+)
+def test_every_spelling_of_a_license_is_tried(text, label):
+    assert license_scan.scan(text.encode())["labels"] == label
+
+
 def test_word_probability_is_the_sum_over_segmentations():
     models = language_id.Models(["▁", "▁a", "a", "ab", "b"], ["x"])
     models.p[:, 0] = [0.1, 0.2, 0.3, 0.15, 0.2, 0.05, 0.0]
