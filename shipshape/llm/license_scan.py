@@ -32,17 +32,12 @@ LICENSES = [
     ("artistic-2.0", "artistic", r"artistic(?: license)?[- ](?:version |v)?2(?:\.0)?"),
     ("beerware", "beer", r"beer-?ware"),
     ("blessing", "sqlite", r"sqlite blessing"),
+    ("bsd", "bsd", r"bsd"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|(?:2|two)[- ]clause) bsd|bsd[- ](?:2|two)[- ]clause"),
     ("bsd-3-clause", "bsd", r"(?:modified|new|revised|(?:3|three)[- ]clause) bsd|bsd[- ](?:3|three)[- ]clause"),
     ("bsd-4-clause", "bsd", r"(?:original|old|(?:4|four)[- ]clause) bsd|bsd[- ](?:4|four)[- ]clause"),
     ("bsl-1.0", "boost", r"boost software"),
     ("busl-1.1", "business source", r"business source"),
-    ("cc-by-4.0", "attribution", r"creative commons attribution(?: 4\.0)?(?: international)?(?![- ]?(?:non|share|no))"),
-    ("cc-by-nc-4.0", "attribution", r"creative commons attribution[- ]non-?commercial(?! ?-? ?(?:share|no))"),
-    ("cc-by-nc-nd-4.0", "attribution", r"creative commons attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s?"),
-    ("cc-by-nc-sa-4.0", "attribution", r"creative commons attribution[- ]non-?commercial[- ]share-?alike"),
-    ("cc-by-nd-4.0", "attribution", r"creative commons attribution[- ]no-?deriv(?:ative)?s?"),
-    ("cc-by-sa-4.0", "attribution", r"creative commons attribution[- ]share-?alike"),
     ("cc0-1.0", "cc0", r"cc0(?:[- ]1\.0)?(?: universal)?"),
     ("cddl-1.0", "common development", r"common development and distribution"),
     ("cecill-2.1", "cecill", r"cecill(?:[- ]?v?2(?:\.1)?)?"),
@@ -53,7 +48,7 @@ LICENSES = [
     ("epl-1.0", "eclipse", r"eclipse public(?: license)?(?:,? -? ?(?:version |v ?)?1(?:\.0)?)"),
     ("epl-2.0", "eclipse", r"eclipse public(?: license)?(?:,? -? ?(?:version |v ?)?2(?:\.0)?)?"),
     ("eupl-1.2", "european union", r"european union public"),
-    ("fair", "fair license", r"fair"),
+    ("fair", "fair", r"fair"),
     ("gfdl-1.3", "free documentation", r"(?:gnu )?free documentation"),
     ("gpl-1.0", "general public", r"(?:gnu )?general public license,? (?:version |v)1(?:\.0)?"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public license,? (?:as published by the free software foundation; )?(?:either )?(?:version |v)2(?:\.0)?"),
@@ -98,6 +93,69 @@ LICENSES = [
     ("zpl-2.1", "zope", r"zope public"),
 ]
 
+#: Short names that only a license has: label, keywords, pattern. {3.0} stands for that version in any spelling, and
+#: {3.0?} also for no version.
+SHORT_NAMES = [
+    ("afl-3.0", "afl", "afl{3.0}"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl{3.0?}"),
+    ("bsd-2-clause", "bsd", "bsd[- ]?2(?:[- ]clause)?|(?:2|two)[- ]clause bsd"),
+    ("bsd-3-clause", "bsd", "bsd[- ]?3(?:[- ]clause)?|(?:3|three)[- ]clause bsd"),
+    ("bsl-1.0", "bsl", "bsl{1.0}"),
+    ("busl-1.1", "bsl|busl", "bu?sl{1.1}"),
+    ("cc0-1.0", "cc0", "cc0{1.0?}"),
+    ("cddl-1.0", "cddl", "cddl{1.0?}"),
+    ("cpal-1.0", "cpal", "cpal{1.0?}"),
+    ("cpl-1.0", "cpl", "cpl{1.0}"),
+    ("ecl-2.0", "ecl", "ecl{2.0}"),
+    ("elastic-2.0", "elv2", "elv2"),
+    ("epl-1.0", "epl", "epl{1.0}"),
+    ("epl-2.0", "epl", "epl{2.0}"),
+    ("eupl-1.2", "eupl", "eupl{1.2?}"),
+    ("gfdl-1.3", "gfdl|gnu fdl", "(?:gfdl|gnu fdl){1.3?}"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl-1.0", "gpl", "(?:gnu )?gpl{1.0}"),
+    ("gpl-2.0", "gpl", "(?:gnu )?gpl{2.0}"),
+    ("gpl-3.0", "gpl", "(?:gnu )?gpl{3.0}"),
+    ("lgpl-2.0", "lgpl", "(?:gnu )?lgpl{2.0}"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl{2.1}"),
+    ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl{3.0?}"),
+    ("lppl-1.3c", "lppl", "lppl(?:[- ]?v?1[.]3c?)?"),
+    ("mpl-1.1", "mpl", "mpl{1.1}"),
+    ("mpl-2.0", "mpl", "mpl{2.0?}"),
+    ("ms-pl", "ms-pl", "ms-pl"),
+    ("ms-rl", "ms-rl", "ms-rl"),
+    ("ncsa", "ncsa", "(?:uiuc/)?ncsa"),
+    ("odbl-1.0", "odbl", "odbl{1.0?}"),
+    ("odc-by-1.0", "odc-by|odc by", "odc[- ]by{1.0?}"),
+    ("ofl-1.1", "ofl", "(?:sil )?ofl{1.1?}"),
+    ("osl-3.0", "osl", "osl{3.0}"),
+    ("pddl-1.0", "pddl", "pddl{1.0?}"),
+    ("psf-2.0", "psf", "psf{2.0}|psfl"),
+    ("qpl-1.0", "qpl", "qpl{1.0}"),
+    ("rpl-1.5", "rpl", "rpl{1.5}"),
+    ("sspl-1.0", "sspl", "sspl{1.0?}"),
+    ("upl-1.0", "upl", "upl{1.0}"),
+    ("zpl-2.1", "zpl", "zpl{2.1}"),
+]
+
+#: Creative Commons licenses: the parts in the label, and in the long name after "attribution".
+COMMONS = [
+    ("by", ""),
+    ("by-nc", "[- ]non-?commercial"),
+    ("by-nc-nd", "[- ]non-?commercial[- ]no-?deriv(?:ative)?s?"),
+    ("by-nc-sa", "[- ]non-?commercial[- ]share-?alike"),
+    ("by-nd", "[- ]no-?deriv(?:ative)?s?"),
+    ("by-sa", "[- ]share-?alike"),
+]
+#: Their versions; a name without one means the last.
+COMMONS_VERSIONS = ["1.0", "2.0", "2.1", "2.5", "3.0", "4.0?"]
+for _parts, _long in COMMONS:
+    for _number in COMMONS_VERSIONS:
+        _label, _end = f"cc-{_parts}-{_number.rstrip('?')}", f"{{{_number}}}(?: international| unported| generic)?"
+        _short = "(?:cc|creative commons)[- ]" + _parts.replace("-", "[- ]")
+        LICENSES.append((_label, "commons attribution", f"creative commons attribution{_long}{_end}"))
+        SHORT_NAMES.append((_label, "cc by|cc-by|commons by|commons-by", _short + _end))
+
 #: Ways to state a license, from the surest: priority, certainty, keyword, pattern around the name or label. A name
 #: with a version may stand alone in the last form, but only in a text that speaks of licenses.
 FORMS = [
@@ -106,6 +164,12 @@ FORMS = [
     (2, 0.9, "", r"(?:see|read|accept|subject to|governed by|terms of|permitted by) (?:the )?(?:{name})(?: licen[sc]e)"),
     (1, 0.8, "licen", r"(?:{name})(?: licen[sc]e)"),
 ]
+#: Ways to state one by its short name, which needs no word "license" after it where the words before tell enough.
+SHORT_FORMS = [
+    FORMS[1],
+    (2, 0.9, "", r"(?:see|read|accept|subject to|governed by|terms of|permitted by|licen[sc]e:) (?:the )?(?:{name})(?: licen[sc]e)?"),
+    FORMS[3],
+]
 PHRASE_CERTAINTY = 0.7
 
 _WORD = b"0-9a-z\\x80-\\xff"
@@ -129,16 +193,29 @@ def _bounded(pattern: bytes) -> re.Pattern[bytes]:
     return re.compile(b"(?<![" + _WORD + b"])(?:" + pattern + b")(?![" + _WORD + b"])")
 
 
+def _version(match: re.Match[str]) -> str:
+    """Pattern of a version, as in "v3", "-3.0" or ", version 3"; where none is needed, no other one may follow."""
+    (major, minor), before = match[1].split("."), r",? ?-?(?:version |v[.]? ?)?"
+    number = before + major + ("(?:[.]0)?" if minor == "0" else f"[.]{minor}") + r"(?![.]?\d)(?:[+]|[- ](?:only|or[- ]later))?"
+    return f"(?:{number}|(?!{before}\\d[.]\\d))" if match[2] else f"(?:{number})"
+
+
+def _rule(label: str, priority: int, certainty: float, keyword: str, names: str, pattern: str) -> Rule:
+    pattern = re.sub(r"\{(\d[.]\d)(\??)\}", _version, pattern).replace(" ?", r"\s*").replace(" ", r"\s+")
+    return Rule(label, priority, certainty, keyword.encode(), frozenset(names.encode().split(b"|")), _bounded(pattern.encode()))
+
+
 def signature_rules() -> list[Rule]:
     """Every license in every form, from the highest priority down."""
     rules = []
     for priority, certainty, keyword, form in FORMS:
         for label, own, name in LICENSES:
             ended = form.removesuffix("?") + "?" * (priority == 3 or "license" in name)  # unless the name holds that word
-            text = (form if priority == 4 else ended).replace("{name}", name).replace("{label}", re.escape(label)).replace(" ", r"\s+")
-            names = [keyword] if priority == 4 else [k.split(" ")[0] for k in own.split("|")]
-            rules.append(Rule(label, priority, certainty, keyword.encode(), frozenset(k.encode() for k in names), _bounded(text.encode())))
-    return rules
+            text = (form if priority == 4 else ended).replace("{name}", name).replace("{label}", re.escape(label))
+            rules.append(_rule(label, priority, certainty, keyword, keyword if priority == 4 else own, text))
+    for priority, certainty, keyword, form in SHORT_FORMS:
+        rules += [_rule(label, priority, certainty, keyword, own, form.replace("{name}", name)) for label, own, name in SHORT_NAMES]
+    return sorted(rules, key=lambda rule: -rule.priority)
 
 
 RULES = signature_rules()
@@ -148,7 +225,8 @@ _PHRASES = [(_bounded((b"[^" + _WORD + b"]+").join(p.encode().split())), p.encod
 
 def detections(text: bytes) -> list[tuple[int, int, str, float]]:
     """(start, end, label, certainty) of the license statements in a lower-cased text, overlaps resolved."""
-    there = {k for k in _KEYWORDS if k in text}
+    flat = b" ".join(text.split())
+    there = {k for k in _KEYWORDS if k in flat}
     found = [
         (-rule.priority, match.start() - match.end(), match.start(), match.end(), rule.label, rule.certainty)
         for rule in RULES

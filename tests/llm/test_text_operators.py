@@ -131,6 +131,33 @@ def test_every_spelling_of_a_license_is_tried(text, label):
     assert license_scan.scan(text.encode())["labels"] == label
 
 
+SHORT_STATEMENTS = {
+    "AFL 3.0": "afl-3.0", "AGPLv3": "agpl-3.0", "BSD": "bsd", "BSD-2-Clause": "bsd-2-clause", "BSD-3": "bsd-3-clause",
+    "BSL-1.0": "bsl-1.0", "BSL 1.1": "busl-1.1", "CC0": "cc0-1.0", "CDDL": "cddl-1.0", "CPAL 1.0": "cpal-1.0",
+    "CPL 1.0": "cpl-1.0", "ECL 2.0": "ecl-2.0", "ELv2": "elastic-2.0", "EPL 1.0": "epl-1.0", "EPL-2.0": "epl-2.0",
+    "EUPL v1.2": "eupl-1.2", "GFDL": "gfdl-1.3", "GPL": "gpl", "GPLv1": "gpl-1.0", "GPL, version 2": "gpl-2.0",
+    "GPLv3": "gpl-3.0", "GNU GPL-3.0-or-later": "gpl-3.0", "LGPLv2": "lgpl-2.0", "LGPL-2.1": "lgpl-2.1",
+    "LGPL": "lgpl-3.0", "LPPL 1.3c": "lppl-1.3c", "MPL 1.1": "mpl-1.1", "MPL 2.0": "mpl-2.0", "MS-PL": "ms-pl",
+    "MS-RL": "ms-rl", "NCSA": "ncsa", "ODbL 1.0": "odbl-1.0", "ODC-By": "odc-by-1.0", "SIL OFL 1.1": "ofl-1.1",
+    "OSL 3.0": "osl-3.0", "PDDL": "pddl-1.0", "PSF-2.0": "psf-2.0", "QPL 1.0": "qpl-1.0", "RPL 1.5": "rpl-1.5",
+    "SSPL": "sspl-1.0", "UPL 1.0": "upl-1.0", "ZPL 2.1": "zpl-2.1", "CC BY 4.0": "cc-by-4.0",
+    "CC BY-NC 4.0": "cc-by-nc-4.0", "CC-BY-NC-ND": "cc-by-nc-nd-4.0", "CC BY-NC-SA 2.5": "cc-by-nc-sa-2.5",
+    "CC BY-ND 4.0": "cc-by-nd-4.0", "CC\nBY-SA 3.0": "cc-by-sa-3.0",
+}
+
+
+@pytest.mark.parametrize(("name", "label"), SHORT_STATEMENTS.items())
+def test_licenses_are_known_by_short_names(name, label):
+    for statement in (f"Licensed under {name}.", f"See the {name} license", f"the {name} License"):
+        assert license_scan.scan(statement.encode())["labels"] == label
+    assert label == "bsd" or license_scan.scan(f"It is subject to the {name}.".encode())["labels"] == label
+
+
+def test_long_names_keep_their_version():
+    found = license_scan.scan(b"Creative Commons Attribution-ShareAlike 3.0 Unported License; Eclipse Public License 1.0")
+    assert found["labels"] == "cc-by-sa-3.0,epl-1.0"
+
+
 def test_word_probability_is_the_sum_over_segmentations():
     models = language_id.Models(["▁", "▁a", "a", "ab", "b"], ["x"])
     models.p[:, 0] = [0.1, 0.2, 0.3, 0.15, 0.2, 0.05, 0.0]
