@@ -5,6 +5,9 @@ pieces of the item unchanged. All pieces of all items are looked for in one
 pass over each text, and around each exact hit the whole item is verified with
 Myers' bit-parallel edit distance. Items and texts are compared by their
 letters and digits only, lower-cased, with single spaces between words.
+
+Short items are common by chance inside longer words and near other short
+texts, so they count only unchanged and from one word border to another.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ from shipshape.llm.tables import map_rows, read
 CHARS_PER_EDIT = 14
 #: Items that are searched for in one pass; a larger benchmark takes several.
 ITEMS_PER_PASS = 20_000
-#: Characters below which an item says too little to be recognised.
+#: Characters below which an item must occur unchanged, as whole words.
 MIN_CHARS = 30
 _WORD = re.compile(r"[^\W_]+")
+#: Letters of scripts without spaces between words: Thai to Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalised(text: str | None) -> str:
@@ -34,6 +39,17 @@ def normalised(text: str | None) -> str:
     return " ".join(_WORD.findall((text or "").lower()))
 
 
+def is_telling(item: str) -> bool:
+    """Whether a normalised item is long enough not to occur by chance; a letter of an unspaced script counts as three."""
+    return len(item) + 2 * len(_UNSPACED.findall(item)) >= MIN_CHARS
+
+
+def _is_border(text: str, at: int) -> bool:
+    """Whether a word can end or begin before this character; in unspaced scripts one can anywhere."""
+    around = text[max(0, at - 1) : at + 1]
+    return len(around) < 2 or " " in around or bool(_UNSPACED.search(around))
+
+
 def best_match(pattern: str, text: str) -> tuple[int, int]:
     """Smallest edit distance of the pattern to any part of the text, and where the first such part ends.
 
@@ -62,7 +78,7 @@ class Searcher:
     """Finds a set of items (id, normalised text) in normalised texts."""
 
     def __init__(self, items: list[tuple[object, str]], chars_per_edit: int = CHARS_PER_EDIT) -> None:
-        self.items = [(key, text, max(1, len(text) // chars_per_edit)) for key, text in items]
+        self.items = [(key, text, max(1, len(text) // chars_per_edit) if len(text) >= MIN_CHARS else 0) for key, text in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -83,6 +99,11 @@ class Searcher:
                 starts[number].add(end + 1 - length - offset)
         for number, found in starts.items():
             key, item, budget = self.items[number]
+            if not budget:
+                ends = [at + len(item) for at in found if _is_border(text, at) and _is_border(text, at + len(item))]
+                if ends:
+                    yield key, 0, min(ends)
+                continue
             exact = text.find(item, max(0, min(found)))
             if exact >= 0:
                 yield key, 0, exact + len(item)
@@ -98,11 +119,15 @@ class Searcher:
                 yield key, *best
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, only_telling: bool = False
+) -> DataFrame:
     """(doc_id, item_id, edits, end_char): every benchmark item found in every document.
 
-    Items shorter than ``MIN_CHARS`` after normalisation, nulls among them, are
-    not looked for; null texts contain nothing. ``end_char`` counts characters
+    Items shorter than ``MIN_CHARS`` after normalisation are found only
+    unchanged and as whole words, and with ``only_telling`` those that may occur
+    by chance are left out. Items without letters and digits, nulls among them,
+    are not looked for; null texts contain nothing. ``end_char`` counts characters
     of the normalised text. Repeated items are each reported; repeated
     documents too. The items are the query set: they go to all executors in
     passes of a fixed size.
@@ -112,7 +137,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int =
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int, end_char long"
     found = spark.createDataFrame([], schema)
     items = ((r[0], normalised(r[1])) for r in benchmark.select("item_id", "text").toLocalIterator())
-    items = (x for x in items if len(x[1]) >= MIN_CHARS)
+    items = (x for x in items if x[1] and (is_telling(x[1]) or not only_telling))
     while some := list(islice(items, ITEMS_PER_PASS)):
         sent, built = spark.sparkContext.broadcast(some), []
 
@@ -129,10 +154,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item; rows without a doc_id are judged by their own text.
 
-    All rows that share a doc_id go if one of them contains an item.
+    All rows that share a doc_id go if one of them contains an item. Items so
+    short that clean documents hold them by chance do not count.
     """
     keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), F.sha2("text", 256))))
-    hits = benchmark_hits(keyed.select(F.col("__key").alias("doc_id"), "text"), benchmark)
+    hits = benchmark_hits(keyed.select(F.col("__key").alias("doc_id"), "text"), benchmark, only_telling=True)
     return keyed.join(hits.select(F.col("doc_id").alias("__key")).distinct(), "__key", "left_anti").select(*docs.columns)
 
 

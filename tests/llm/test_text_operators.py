@@ -69,6 +69,15 @@ def test_benchmark_item_with_edits_is_found(spark):
     assert sorted(r.doc_id for r in benchmark_matches.drop_contaminated(docs, benchmark).collect()) == [2, 3]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["So: who wrote Hamlet? A poet.", "Who wrote Hamlets", "他问：请问光合作用需要什么条件呢？", None, "who wrote, hamlet"]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "光合作用需要什么条件？"), (3, "?!")], "item_id int, text string")
+    hits = {(r.doc_id, r.item_id, r.edits, r.end_char) for r in benchmark_matches.benchmark_hits(docs, benchmark).collect()}
+    assert hits == {(0, 1, 0, 19), (2, 2, 0, 15), (4, 1, 0, 16)}
+    assert sorted(r.doc_id for r in benchmark_matches.drop_contaminated(docs, benchmark).collect()) == [0, 1, 3, 4]
+
+
 def test_common_lines_stay_in_the_last_document_only(spark):
     notice = "All rights reserved by the publisher of this page."
     texts = [f"own {k}\n {notice.upper()}\t\n{notice}" for k in range(5)] + [None, "", "\n\n"]
