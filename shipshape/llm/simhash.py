@@ -222,13 +222,16 @@ def hex_digits(fingerprints: Column) -> Column:
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest doc_id stays.
 
-    Rows that repeat a doc_id count as copies of one document, so one of them
-    stays. Rows without a doc_id cannot be named and stay as they are.
+    Rows that share a doc_id but not their text may be in different groups, so a
+    row is known by both, and each group keeps one row. Rows without a doc_id
+    cannot be named and stay as they are.
     """
-    groups = simhash_groups(docs.where("doc_id is not null"), shingle_words, distance)
-    kept = groups.where("key = component").select(F.col("key").alias("doc_id")).distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.where("doc_id is null"))
+    digest = F.coalesce(F.sha2(F.col("text").cast("binary"), 256), F.lit(""))
+    named = docs.where("doc_id is not null").withColumn("__digest", digest)
+    groups = simhash_groups(named.withColumn("__row", F.struct("doc_id", "__digest")), shingle_words, distance, key="__row")
+    kept = groups.select("component.*").distinct()
+    one = named.join(kept, ["doc_id", "__digest"], "left_semi").dropDuplicates(["doc_id", "__digest"])
+    return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

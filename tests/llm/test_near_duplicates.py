@@ -49,6 +49,12 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_each_group_keeps_a_row_where_texts_share_an_id(spark):
+    x, y = (" ".join(f"{word}{k}" for k in range(50)) for word in ("left", "right"))
+    docs = spark.createDataFrame([(1, x), (1, y), (2, y), (1, y)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.keep_one_of_each_group(docs).collect()) == [(1, x), (1, y)]
+
+
 def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_join, "BLOCK", 16)
     monkeypatch.setattr(embedding_join, "PARTS", 3)
