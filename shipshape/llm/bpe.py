@@ -5,9 +5,8 @@ repeating merges over a whole word, the encoder reads bytes from the left and
 keeps, for each prefix, the last token of the prefix's encoding: two
 neighbouring tokens are right exactly if no earlier merge would have joined
 across their border. Later bytes can still change the last few tokens, but
-only within a lookahead that the merge list fixes. Tokens are emitted as soon
-as every prefix that can still grow agrees on them, so a word of any length
-needs constant memory.
+only within a lookahead that the merge list fixes. Tokens further back are
+emitted, so a word of any length needs constant memory.
 
 Decoding maps tokens to bytes and bytes to text with an incremental UTF-8
 decoder, which keeps only the bytes of an unfinished character.
@@ -21,7 +20,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import regex
@@ -76,9 +75,22 @@ class Encoder:
         self._words = _Known(self._word)
         self._first, self._spaced = _Known(self._piece), _Known(lambda piece: self._piece(" " + piece))
 
+    @cached_property
     def lookahead(self) -> int:
-        """Bytes after which no later byte can change a token, whatever the text: each merge moves a change by one pair at most."""
-        return len(self.place) * 2 * self.longest
+        """Bytes before the end of a text within which later bytes can change its tokens.
+
+        A change reaches further back only by a merge across the border where
+        it begins. The border then moves to the start of the merge's left token,
+        and the next such merge comes later in the list and has a right token
+        that begins with that left one. The longest chain of this kind counts.
+        """
+        reach: dict[bytes, int] = {}  # by how a right token begins: bytes that chains from the merges seen can go back
+        for left, right in sorted(self.place, key=self.place.__getitem__, reverse=True):
+            before, after = self.bytes_of[left], self.bytes_of[right]
+            back = len(before) + reach.get(before, 0)
+            for size in range(len(after) + 1):
+                reach[after[:size]] = max(back, reach.get(after[:size], 0))
+        return reach.get(b"", 0)
 
     def apart(self, left: int, right: int) -> bool:
         """Whether two neighbouring tokens stay two when their bytes are encoded together.
@@ -143,18 +155,19 @@ class Encoder:
     def word(self, parts: Iterable[bytes]) -> Iterator[int]:
         """The tokens of one word whose bytes arrive in parts, each as soon as nothing can change it."""
         token, apart, longest = self.token, self.apart, self.longest
+        step = self.lookahead + longest
         held = b""  # bytes whose tokens are not yet emitted
         last: list[tuple[int, int]] = [(-1, 0)]  # by position: the last token of the prefix, and where it starts
         for part in parts:
-            for at in range(0, len(part), 4 * longest):
-                held += part[at : at + 4 * longest]
+            for at in range(0, len(part), step):
+                held += part[at : at + step]
                 for end in range(len(last), len(held) + 1):
                     for start in range(max(0, end - longest), end):
                         new = token.get(held[start:end])
                         if new is not None and (last[start][0] < 0 or apart(last[start][0], new)):
                             last.append((new, start))
                             break
-                if len(held) > 2 * longest:
+                if len(held) > 2 * step:
                     done = self._settled(last)
                     if done:
                         yield from self._back(last, done)
@@ -164,13 +177,12 @@ class Encoder:
         yield from self._back(last, len(last) - 1)
 
     def _settled(self, last: list[tuple[int, int]]) -> int:
-        """The last border that every prefix that can still grow has in common."""
-        live = set(range(max(0, len(last) - self.longest), len(last)))
-        while len(live) > 1:
-            top = max(live)
-            live.remove(top)
-            live.add(last[top][1])
-        return live.pop()
+        """The last border out of reach for later bytes, in the shortest prefix that a further token can follow."""
+        at = len(last) - self.longest
+        final = at - self.lookahead
+        while at > final:
+            at = last[at][1]
+        return at
 
     @staticmethod
     def _back(last: list[tuple[int, int]], end: int) -> list[int]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -39,6 +41,55 @@ def test_word_in_parts_gives_the_same_tokens(encoder):
     assert list(encoder.word(word[k : k + 7] for k in range(0, len(word), 7))) == whole
 
 
+def _merged(text: str, merges: list[list[str]]) -> list[str]:
+    """Tokens by applying one merge after the other to the whole text."""
+    parts = list(text)
+    for a, b in merges:
+        k = 0
+        while k < len(parts) - 1:
+            if parts[k : k + 2] == [a, b]:
+                parts[k : k + 2] = [a + b]
+            k += 1
+    return parts
+
+
+def test_later_bytes_change_tokens_only_within_the_lookahead():
+    rng, reached = random.Random(4), 0
+    for _ in range(60):
+        names, merges = list("abc"), []
+        for _ in range(60):
+            a, b = rng.choice(names), rng.choice(names)
+            # as in a trained list, every token is the encoding of its own text
+            if a + b not in names and len(a + b) <= 6 and _merged(a + b, [*merges, [a, b]]) == [a + b]:
+                names.append(a + b)
+                merges.append([a, b])
+        model = {"vocab": {name: k for k, name in enumerate(names)}, "merges": merges}
+        small = bpe.Encoder(json.dumps({"model": model, "added_tokens": []}))
+        for _ in range(20):
+            text = "".join(rng.choices("abc", k=300))
+            cut = rng.randint(100, 299)
+            ends, later = (set(accumulate(map(len, _merged(t, merges)))) for t in (text[:cut], text))
+            moved = cut - min((end for end in ends ^ later if end < cut), default=cut)
+            reached = max(reached, moved)
+            assert moved <= small.lookahead
+            found = small.word(text[k : k + 9].encode() for k in range(0, len(text), 9))
+            assert [names[t] for t in found] == _merged(text, merges)
+    assert reached > 3
+
+
+def test_a_long_word_is_held_no_longer_than_the_lookahead(encoder):
+    taken = 0
+
+    def parts():
+        nonlocal taken
+        for _ in range(1_000_000):
+            taken += 8
+            yield b"abababab"
+
+    next(encoder.word(parts()))
+    assert taken <= 2 * (encoder.lookahead + encoder.longest) + 8 < 100_000
+
+
 def test_broken_bytes_decode_to_replacement_characters(encoder):
     first = encoder.encode("漢")[0]
     assert encoder.decode([first]) == encoder.bytes_of[first].decode("utf-8", "replace")
