@@ -12,23 +12,30 @@ from __future__ import annotations
 
 import os
 import re
+from collections import deque
+from functools import cached_property, lru_cache
+from itertools import groupby
 
+import ahocorasick
 import numpy as np
+import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.tables import map_rows, read
+from shipshape.operators.joins import checked_broadcast
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Labelled documents of each language, and most frequent words of theirs, that the models are fitted on at most.
-DOCS_PER_LANGUAGE, WORDS_PER_LANGUAGE = 600, 15_000
-#: Letters that are scored as one word; a longer run counts as several words.
+#: Labelled documents of each language that the models are fitted on, give or take what a hash draws.
+DOCS_PER_LANGUAGE = 600
+#: Words of up to so many letters are scored side by side and remembered; longer ones are scored letter by letter.
+#: Only for fitting, a longer run of letters counts as several words.
 LONGEST = 40
 #: Different words whose scores a worker remembers before it starts afresh.
 REMEMBERED = 250_000
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST)
+_WORD, _LETTERS = re.compile(r"[^\W\d_]+"), regex.compile(r"\p{L}+")
 _START = "▁"
 
 
@@ -49,20 +56,32 @@ class Models:
         self.p = np.zeros((len(pieces) + 2, len(languages)))
         self.p[:-1] = 1 / (len(pieces) + 1)
 
+    @cached_property
+    def _finder(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a text in one pass; each is known by its number and length."""
+        finder = ahocorasick.Automaton()
+        for piece, k in self.place.items():
+            finder.add_word(piece, (k, len(piece)))
+        finder.make_automaton()
+        return finder
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_finder"}
+
     def _pieces(self, words: list[str]) -> np.ndarray:
         """By word, end and length: which piece it is."""
         other, none = len(self.place), len(self.place) + 1
-        most = min(self.longest, max(map(len, words)) + 1)
-        found, get = np.full((len(words), max(map(len, words)) + 1, most), none, np.int32), self.place.get
-        for k, word in enumerate(words):
-            word = _START + word
-            for end in range(1, len(word) + 1):
-                row = found[k, end - 1]
-                row[0] = get(word[end - 1], other)
-                for length in range(2, min(end, most) + 1):
-                    piece = get(word[end - length : end])
-                    if piece is not None:
-                        row[length - 1] = piece
+        sizes = np.array([len(w) + 1 for w in words])
+        most = min(self.longest, int(sizes.max()))
+        found = np.full((len(words), int(sizes.max()), most), none, np.int32)
+        found[:, :, 0] = other
+        if self.place:
+            # words end to end, parted by a character that no piece has
+            text = "".join(f"{_START}{w}\0" for w in words)
+            hits = np.array([(end, *piece) for end, piece in self._finder.iter(text)], np.int64).reshape(-1, 3)
+            first = np.cumsum(sizes + 1) - sizes - 1
+            word = np.searchsorted(first, hits[:, 0], side="right") - 1
+            found[word, hits[:, 0] - first[word], hits[:, 2] - 1] = hits[:, 1]
         return found
 
     def _forward(self, ids: np.ndarray) -> np.ndarray:
@@ -83,6 +102,22 @@ class Models:
             found[own] = np.log(sums[np.arange(len(own)), [len(words[i]) + 1 for i in own]])
         return found
 
+    def log_p_long(self, word: str) -> np.ndarray:
+        """As ``log_p`` for one word of any length, holding only the sums that the longest piece reaches back to."""
+        word, scale = _START + word, np.zeros(len(self.languages))
+        sums: deque[np.ndarray] = deque([np.ones(len(self.languages))], maxlen=self.longest)
+        found = {end: [piece for _, piece in hits] for end, hits in groupby(self._finder.iter(word), lambda hit: hit[0])} if self.place else {}
+        for end in range(len(word)):
+            pieces = found.get(end, [])
+            if all(length > 1 for _, length in pieces):
+                pieces = [*pieces, (len(self.place), 1)]
+            sums.append(sum(self.p[k] * sums[-length] for k, length in pieces))
+            if end % 16 == 15:  # before the numbers get too small
+                top = sums[-1]
+                scale += np.log(top)
+                sums = deque((s / top for s in sums), maxlen=self.longest)
+        return np.log(sums[-1]) + scale
+
     def fit(self, words: list[str], counts: np.ndarray, rounds: int = 3) -> None:
         """Set the probabilities to the shares of pieces expected in words counted by language, again and again."""
         order = sorted(range(len(words)), key=lambda k: len(words[k]))
@@ -118,10 +153,16 @@ class Judge:
         scores: list[float] = []
         for text in texts:
             words = _WORD.findall((text or "").lower())
+            if not "".join(words).isalpha():  # fractions and numerals are no letters
+                words = _LETTERS.findall((text or "").lower())
             if not words or not self.models.languages:
                 found.append(UNKNOWN)
                 scores.append(0.0)
                 continue
+            total = np.zeros(len(self.models.languages))
+            if max(map(len, words)) > LONGEST:
+                total += sum(self.models.log_p_long(w) for w in words if len(w) > LONGEST)
+                words = [w for w in words if len(w) <= LONGEST]
             if len(self.rows) > REMEMBERED:
                 self.rows, self.table = {}, self.table[:0]
             if new := [w for w in set(words) if w not in self.rows]:
@@ -130,7 +171,7 @@ class Judge:
                     self.table = np.vstack((self.table[:first], np.zeros((first + 2 * len(new), self.table.shape[1]))))
                 self.table[first : first + len(new)] = self.models.log_p(new)
                 self.rows |= {w: first + k for k, w in enumerate(new)}
-            total = self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            total += self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
             share = np.exp(total - total.max())
             best = int(share.argmax())
             found.append(self.models.languages[best])
@@ -146,17 +187,14 @@ def held_out(doc_id: Column) -> Column:
 def fit_models(docs: DataFrame, pieces: list[str]) -> Models:
     """Fit on documents (doc_id, text, lang) that have a language and are not held out.
 
-    Of each language, ``DOCS_PER_LANGUAGE`` documents in the order of a hash
-    and their ``WORDS_PER_LANGUAGE`` most frequent words are taken at most.
+    Of each language, about ``DOCS_PER_LANGUAGE`` documents are taken, chosen by a
+    hash of their ids, with all their words.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= DOCS_PER_LANGUAGE)
-    texts = usable.select("doc_id", "text").join(chosen.select("doc_id", "lang").distinct(), "doc_id")
+    sizes = checked_broadcast(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")))
+    texts = usable.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("docs")) < DOCS_PER_LANGUAGE)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,%d}" % LONGEST), F.lit(0)))
-    counts = texts.select("lang", word.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    common = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    rows = counts.withColumn("place", F.row_number().over(common)).where(F.col("place") <= WORDS_PER_LANGUAGE).select("lang", "word", "n").collect()
+    rows = texts.select("lang", word.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).collect()
     languages, words = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
     table = np.zeros((len(words), len(languages)))
     at, of = {w: k for k, w in enumerate(words)}, {x: k for k, x in enumerate(languages)}
@@ -168,14 +206,18 @@ def fit_models(docs: DataFrame, pieces: list[str]) -> Models:
     return models
 
 
+@lru_cache(maxsize=1)
+def _judge(models: Models) -> Judge:
+    """One judge for each Python worker, which keeps the words it has met from task to task."""
+    return Judge(models)
+
+
 def predict_languages(docs: DataFrame, models: Models) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; ``und`` with score 0 for a text without letters."""
-    sent, built = docs.sparkSession.sparkContext.broadcast(models), []
+    sent = docs.sparkSession.sparkContext.broadcast(models)
 
     def rows(columns: list[list]) -> dict[str, list]:
-        if not built:  # once for each task
-            built.append(Judge(sent.value))
-        languages, scores = built[0].predict(columns[1])
+        languages, scores = _judge(sent.value).predict(columns[1])
         return {"doc_id": columns[0], "lang_pred": languages, "score": scores}
 
     return map_rows(docs.select("doc_id", "text"), rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")

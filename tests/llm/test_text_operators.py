@@ -225,6 +225,41 @@ def test_word_probability_is_the_sum_over_segmentations():
     assert models.log_p(["ab"])[0, 0] == pytest.approx(__import__("math").log(0.1 * 0.3 * 0.2 + 0.2 * 0.2 + 0.1 * 0.15))
 
 
+def _over_all_cuts(word: str, p: dict[str, float]) -> float:
+    """Probability of a word by listing every way to cut it."""
+    return float(not word) or sum(p.get(word[:k], 0.0) * _over_all_cuts(word[k:], p) for k in range(1, len(word) + 1))
+
+
+def test_words_are_scored_over_all_segmentations():
+    import math
+
+    rng = random.Random(9)
+    models = language_id.Models(["▁", "▁a", "a", "ab", "b", "bab", "ba"], ["x", "y"])
+    models.p[:-1] = [[rng.random() / 8, rng.random() / 8] for _ in range(8)]
+    words = ["".join(rng.choices("abc", [5, 5, 1], k=rng.randint(1, 9))) for _ in range(50)]
+    found = models.log_p(words)
+    for k in range(2):
+        p = {piece: models.p[i, k] for piece, i in models.place.items()} | {"c": models.p[-2, k]}
+        for word, got in zip(words, found, strict=True):
+            assert got[k] == pytest.approx(math.log(_over_all_cuts("▁" + word, p)))
+            assert models.log_p_long(word)[k] == pytest.approx(got[k])
+    # 200 letters without a space are one word
+    long = "".join(rng.choices("ab", k=200))
+    assert models.log_p_long(long) == pytest.approx(models.log_p([long])[0])
+    assert language_id.Judge(models).predict([long])[0] == [["x", "y"][int(models.log_p([long])[0].argmax())]]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(k, "der Hund und die Katze" if k % 2 else "the dog and the cat", "de" if k % 2 else "en") for k in range(40)]
+    rows += [(40, None, None), (41, "½ ² Ⅷ 12", "en"), (42, "", None), (42, "der Hund", None), (None, "the cat", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.fit_models(docs, language_id.public_pieces())
+    found = {(r[0], r[1]) for r in language_id.predict_languages(docs, models).where("doc_id >= 40 or doc_id is null").collect()}
+    assert found == {(40, "und"), (41, "und"), (42, "und"), (42, "de"), (None, "en")}
+    nobody = language_id.fit_models(docs.where("false"), ["a"])
+    assert {r[1] for r in language_id.predict_languages(docs, nobody).collect()} == {"und"}
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
