@@ -114,7 +114,10 @@ def fit_runs(docs: DataFrame, frequent: int = FREQUENT, buckets: int = BUCKETS)
 
     terms = docs.select(F.col("text").cast("binary")).mapInArrow(summaries, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
     terms = cut_lineage(terms.withColumn("pair", F.col("term").contains(F.lit(b" "))))
-    tops = [[bytes(r[0]) for r in terms.where(kind).orderBy(F.desc("n"), "term").limit(frequent).select("term").collect()] for kind in ("not pair", "pair")]
+    counted = {r["pair"]: r["n"] for r in terms.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    # a share of one in ``frequent`` bounds how many there can be
+    often = [terms.where((F.col("pair") == pair) & (F.col("n") * frequent >= counted.get(pair, 0))) for pair in (False, True)]
+    tops = [[bytes(r[0]) for r in found.select("term").collect()] for found in often]
     return Runs(*tops, buckets)
 
 
