@@ -1,64 +1,111 @@
-"""Reading headed CSV files of passenger rows with Spark's CSV source.
+"""Headed CSV files of passenger rows: written by group, and read back whatever their column order.
 
 Every field is read as text (no schema inference pass over the data), quoted
 fields keep commas and doubled quotes, missing-value tokens become NULL and
-typed columns are converted only when the text is a number. Rows with a
-present value that does not convert are returned separately, with the
-columns that failed, instead of being turned into NULLs. Files are read in
-parallel splits; ``multi_line`` (quoted line breaks) is opt-in because it
-stops a file from being split.
+typed columns are converted only when the text is a number. Rows that can't be
+read are returned separately, with what is wrong with them, instead of being
+turned into NULLs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from shipshape.sources.csv_lines import DECIMAL_PATTERN, INTEGER_PATTERN, NULL_TOKENS
-from shipshape.sources.sinks import CSV_READ_OPTIONS
+from shipshape.operators.joins import checked_broadcast
+from shipshape.sources.csv_lines import DECIMAL_PATTERN, INTEGER_PATTERN, LINE_PATTERN, NULL_TOKENS, clean_line, split_fields
+from shipshape.sources.sinks import CSV_OPTIONS, CSV_READ_OPTIONS
 from shipshape.sources.tables import PASSENGER_SCHEMA
 
+#: Rows of a written file, so that files with line breaks in quotes, which can't be split, stay readable by one task.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_csv_by_group(df: DataFrame, path: str, by: str, columns: Sequence[str]) -> str:
+    """Add each group's rows to ``path`` as headed CSV files of their own, with the columns in the given order.
+
+    The files lie in folders named ``by=value``. Small groups share tasks, and a
+    very large one is written by several.
+    """
+    rows = df.select(by, *columns).hint("rebalance", by)
+    options = {**CSV_OPTIONS, "quoteAll": "true", "lineSep": "\n", "maxRecordsPerFile": str(ROWS_PER_FILE)}
+    rows.write.mode("append").options(**options).partitionBy(by).csv(path)
+    return path
 
-def _header_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns named by a header, all as text; with it given, every file's header is compared."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path).schema
+
+def _layouts(spark: SparkSession, path: str, wanted: Sequence[str]) -> DataFrame:
+    """Per file: ``width`` (columns in its header), ``places`` of the wanted columns from 1, and those the header ``lacks``."""
+    lines = spark.read.option("lineSep", "\n").text(path).where("_metadata.file_block_start = 0")
+    placed = lines.select(F.col("_metadata.file_path").alias("__file"), "value", F.monotonically_increasing_id().alias("at"))
+    headers = placed.groupBy("__file").agg(clean_line(F.min_by("value", "at")).alias("header"))
+    fields = F.when(F.col("header").rlike(LINE_PATTERN), split_fields(F.col("header")))
+    named = headers.select("__file", F.coalesce(fields, F.array().cast("array<string>")).alias("fields"))
+    once = F.array(*map(F.lit, wanted))
+    lacks = F.filter(once, lambda c: F.size(F.filter("fields", lambda f: f == c)) != 1)
+    return named.select(
+        "__file",
+        F.size("fields").alias("width"),
+        F.transform(once, lambda c: F.array_position("fields", c).cast("int")).alias("places"),
+        lacks.alias("lacks"),
+    )
+
+
+def _typed(raw: Column, kind) -> Column:
+    if isinstance(kind, LongType):
+        return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
+    if isinstance(kind, DoubleType):
+        return F.when(raw.rlike(DECIMAL_PATTERN) | raw.isin("Infinity", "-Infinity"), raw.try_cast("double"))
+    return raw.cast(kind)
 
 
 def read_csv_rows(
     spark: SparkSession, path: str, schema: str = PASSENGER_SCHEMA, multi_line: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected) from headed CSV files at ``path``; columns are matched by header name.
+    """(rows, rejected) from headed CSV files at ``path``; each file's columns are found by its own header.
 
-    Spark names the columns from the header of one file, so the files read in one
-    call must share one column order; another order in any file is an error.
-    Deliveries in mixed orders are parsed line by line with
-    ``csv_lines.parse_manifest_lines``.
+    One pass over the lines finds the headers, and one scan reads all files. Rows
+    keep the columns named by folders (``name=value``). Rejected rows have the
+    ``failed_columns`` and a ``reason``: a header that lacks a column or names it
+    twice, another number of fields than the header, or text that is no number.
+    Set ``multi_line`` for files with line breaks inside quotes, each of which one
+    task must then read.
     """
     target = StructType.fromDDL(schema)
+    layouts = checked_broadcast(_layouts(spark, path, target.names))
+    width = layouts.agg(F.max("width")).first()[0] or 1
+    fields = [f"__{k}" for k in range(width)]
     text = (
         spark.read.options(**CSV_READ_OPTIONS)
-        .option("inferSchema", "false")
+        .option("lineSep", "\n")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
-        .schema(_header_schema(spark, path))
-        .option("enforceSchema", "false")
+        .option("columnNameOfCorruptRecord", "__bad")
+        .schema(", ".join(f"{f} string" for f in [*fields, "__bad"]))
         .csv(path)
-        .select(*[F.col(f"`{f.name}`") for f in target.fields])
     )
-    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
-    typed, failed = [], []
-    for f in target.fields:
-        raw = F.when(~F.array_contains(tokens, F.coalesce(F.col(f.name), F.lit(""))), F.col(f.name))
-        if isinstance(f.dataType, LongType):
-            value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
-        elif isinstance(f.dataType, DoubleType):
-            value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
-        else:
-            value = raw.cast(f.dataType)
-        typed.append(value.alias(f.name))
-        failed.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f.name)))
-    failed_columns = F.array_compact(F.array(*failed)).alias("failed_columns")
-    rows = text.select(*typed, failed_columns).where(F.size("failed_columns") == 0).drop("failed_columns")
-    rejected = text.select("*", failed_columns).where(F.size("failed_columns") > 0)
-    return rows, rejected
+    folders = [c for c in text.columns if c not in fields and c != "__bad"]
+    beside = text.withColumn("__file", F.col("_metadata.file_path")).join(layouts, "__file")
+    tokens = F.array(*map(F.lit, NULL_TOKENS))
+    # the line's own end may be a carriage return and a line feed
+    last = [F.regexp_replace(f, "\r$", "") if not multi_line else F.col(f) for f in fields]
+    values = F.array(*[F.when(F.col("width") == k + 1, end).otherwise(F.col(f)) for k, (f, end) in enumerate(zip(fields, last, strict=True))])
+    values = F.transform(values, lambda f: F.when(~F.array_contains(tokens, f), f))
+    placed = beside.select("*", values.alias("values"))
+    raw = [F.when(F.size("lacks") == 0, F.get("values", F.get("places", F.lit(k)) - 1)) for k in range(len(target))]
+    named = placed.select(*folders, "lacks", "width", "__bad", *fields, *[r.alias(f.name) for r, f in zip(raw, target, strict=True)])
+
+    failed = F.array_compact(F.array(*[F.when(F.col(f.name).isNotNull() & _typed(F.col(f.name), f.dataType).isNull(), F.lit(f.name)) for f in target]))
+    # a file narrower than the widest shows missing fields as empty ones
+    more = F.exists(F.array(*[F.col(f).isNotNull() & (F.col("width") <= k) for k, f in enumerate(fields)]), lambda over: over)
+    shape = more | (F.col("__bad").isNotNull() & (F.col("width") == width))
+    reason = (
+        F.when(F.size("lacks") > 0, F.concat(F.lit("header without one each of: "), F.array_join("lacks", ", ")))
+        .when(shape, "number of fields")
+        .when(F.size("failed_columns") > 0, "not a number")
+    )
+    judged = named.withColumn("failed_columns", failed).withColumn("reason", reason)
+    rows = judged.where("reason is null").select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in target], *folders)
+    return rows, judged.where("reason is not null").select(*target.names, *folders, "failed_columns", "reason")
