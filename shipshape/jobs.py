@@ -19,9 +19,9 @@ from shipshape.plans import backtest, by_voyage, corrections, drift, parties, ru
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
-from shipshape.sources.tables import MANIFEST, MANIFEST_CSV, PORTS, VOYAGES, read_table, stream_glob, table_path
+from shipshape.sources.tables import CSV_DELIVERIES, MANIFEST, MANIFEST_CSV, PORTS, VOYAGES, read_table, stream_glob, table_path
 from shipshape.streaming import common as streaming_common
-from shipshape.streaming import csv_ingest, dedupe, flags, incremental, quality
+from shipshape.streaming import csv_ingest, dedupe, deliveries, flags, incremental, quality
 from shipshape.session import case_sensitive_session, new_run_folder
 
 
@@ -469,11 +469,24 @@ def survival_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return model.score(test, weights, prep.ID, prep.LABEL)
 
 
+def _voyages_prepared(spark: SparkSession, folder: str, job: str) -> dict[str, str]:
+    run = by_voyage.VoyagePreparation(_manifest(spark, folder))
+    try:
+        return run.write(new_run_folder(spark, job))
+    finally:
+        run.release()
+
+
 def prepare_manifest_by_voyage(spark: SparkSession, folder: str) -> DataFrame:
-    """The preparation with every statistic fitted per voyage."""
+    """The preparation with every statistic fitted per voyage: the model rows of all voyages that pass their checks."""
     spark = case_sensitive_session(spark)
-    rows = by_voyage.prepare_by_voyage(_manifest(spark, folder))
-    return spark.read.parquet(sinks.write_table(rows, f"{new_run_folder(spark, 'prepare_manifest_by_voyage')}/table"))
+    return spark.read.parquet(_voyages_prepared(spark, folder, "prepare_manifest_by_voyage")["model"])
+
+
+def voyage_preparation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the preparation did to each voyage, and the violations of its checks."""
+    spark = case_sensitive_session(spark)
+    return spark.read.parquet(_voyages_prepared(spark, folder, "voyage_preparation_audit")["audit"])
 
 
 # ----------------------------------------------------------------------------- streaming
@@ -524,6 +537,19 @@ def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.parsed_rows(spark)
 
 
+def stream_load_complete_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV lines loaded as they arrive, but only whole deliveries; returns what became of each delivery."""
+    run = new_run_folder(spark, "stream_load_complete_deliveries")
+    lines = streaming_common.file_stream(
+        spark, stream_glob(table_path(folder, MANIFEST_CSV)), streaming_common.CSV_LINE_SCHEMA
+    )
+    stream = deliveries.DeliveryStream(f"{run}/tables", read_table(spark, folder, CSV_DELIVERIES))
+    streaming_common.run_available(stream.writer(lines), f"{run}/checkpoint")
+    for name, table in zip(("rows", "quarantined", "held_back", "deliveries"), stream.ended(spark), strict=True):
+        sinks.write_table(table, f"{run}/{name}")
+    return spark.read.parquet(f"{run}/deliveries")
+
+
 def incremental_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving rows prepared with statistics written by a full preparation of the manifest."""
     spark = case_sensitive_session(spark)

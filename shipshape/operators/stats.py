@@ -1,10 +1,10 @@
 """Exact and approximate statistics: quantiles, modes, counts over a domain.
 
-Exact quantiles of whole columns come from value counts spread over tasks by
-ranges of values. Per group they use Spark's ``percentile`` aggregate, whose
-memory follows the number of *distinct* values in a group, which suits ages,
-fares and counts. ``percentile_approx`` (Greenwald-Khanna sketches, mergeable,
-bounded memory) is the faster variant, with a stated rank error.
+Exact quantiles come from value counts spread over tasks by ranges of values,
+for whole columns and for groups alike. For few rows, Spark's ``percentile``
+aggregate gives the same numbers sooner; its memory follows the number of
+*distinct* values in a group. ``percentile_approx`` (Greenwald-Khanna sketches,
+mergeable, bounded memory) is the faster variant, with a stated rank error.
 """
 
 from __future__ import annotations
@@ -16,11 +16,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshape.functions.columns import round_half_even
+from shipshape.functions.columns import nan_to_null, round_half_even
+from shipshape.operators.joins import checked_broadcast
+from shipshape.operators.running import running_totals
 from shipshape.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# With no more rows than this, the distinct values of any group fit into one task.
+ONE_TASK_ROWS = 2_000_000
+
 
 def accuracy_for(eps: float) -> int:
     """``percentile_approx`` accuracy whose rank error 1/accuracy stays well inside ``eps``."""
@@ -85,6 +90,46 @@ def exact_quantiles(
     return {c: (sizes[i], [value(i, p) for p in probs]) for i, c in enumerate(columns)}
 
 
+def grouped_quantiles(
+    df: DataFrame, by: Sequence[str], values: Sequence[str], probs: Sequence[float], row_bound: int | None = None
+) -> DataFrame:
+    """Per group of ``by``: exact interpolated quantiles of each value column, an array of its name (NULLs without values).
+
+    Equal to the ``percentile`` aggregate, which is used when ``row_bound`` promises few
+    rows. Otherwise the values of all groups are counted, put in one order and
+    numbered by running totals, so that a group of any size spreads over many
+    tasks. NULL keys form groups; NULL and NaN values are ignored.
+    """
+    if row_bound is not None and row_bound <= ONE_TASK_ROWS:
+        wanted = F.array(*[F.lit(float(p)) for p in probs])
+        none = F.array(*[F.lit(None).cast("double") for _ in probs])
+        found = [F.percentile(nan_to_null(F.col(v).cast("double")), wanted) for v in values]
+        return df.groupBy(*by).agg(*[F.coalesce(q, none).alias(v) for q, v in zip(found, values, strict=True)])
+
+    entries = [F.struct(F.lit(i).alias("__i"), nan_to_null(F.col(v).cast("double")).alias("__x")) for i, v in enumerate(values)]
+    keys = [*by, "__i"]
+    # NULL values come first and count for nothing, but keep their group
+    counts = df.select(*by, F.inline(F.array(*entries))).groupBy(*keys, "__x").agg(F.count("__x").alias("__n"))
+    placed = cut_lineage(running_totals(counts, [F.asc_nulls_first(k) for k in [*keys, "__x"]], {"__upto": F.col("__n")}))
+    groups = placed.groupBy(*keys).agg(F.min(F.col("__upto") - F.col("__n")).alias("__before"), F.sum("__n").alias("__size"))
+    groups = checked_broadcast(groups.withColumnsRenamed({k: f"__of_{k}" for k in keys}))
+    same = [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys]
+    end = F.col("__upto") - F.col("__before")
+    aggs = []
+    for k, p in enumerate(probs):
+        middle = (F.col("__size") - 1) * F.lit(float(p))
+        for name, rank in (("low", F.floor(middle)), ("high", F.ceil(middle))):
+            aggs.append(F.max(F.when((end - F.col("__n") <= rank) & (rank < end), F.col("__x"))).alias(f"__{name}{k}"))
+    found = placed.join(groups, same).groupBy(*keys, "__size").agg(*aggs)
+
+    def value(k: int, p: float) -> Column:
+        middle, low, high = (F.col("__size") - 1) * F.lit(float(p)), F.col(f"__low{k}"), F.col(f"__high{k}")
+        return F.when(low == high, low).otherwise((F.ceil(middle) - middle) * low + (middle - F.floor(middle)) * high)
+
+    quantiles = found.select(*keys, F.array(*[value(k, p) for k, p in enumerate(probs)]).alias("__q"))
+    return quantiles.groupBy(*by).agg(*[F.first(F.when(F.col("__i") == i, F.col("__q")), ignorenulls=True).alias(v) for i, v in enumerate(values)])
+
+
 def numeric_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: non-null count, exact q1 / median / q3, min and max (as doubles)."""
     found = exact_quantiles(df, features, (*QUARTILES, 0.0, 1.0))

@@ -84,6 +84,18 @@ def passenger_rows(manifest: DataFrame) -> DataFrame:
     return with_nan_as_null(manifest.select(*PASSENGER_COLUMNS), ["Age", "Fare"])
 
 
+def row_features() -> list[Column]:
+    """The derived columns that a row has by itself: Title, FamilySize, IsAlone, CabinKnown and Deck."""
+    family = F.col("SibSp") + F.col("Parch") + F.lit(1)
+    return [
+        title("Name").alias("Title"),
+        family.alias("FamilySize"),
+        F.coalesce(family == 1, F.lit(False)).cast("long").alias("IsAlone"),
+        presence_flag("Cabin").alias("CabinKnown"),
+        deck("Cabin").alias("Deck"),
+    ]
+
+
 def derive_features(rows: DataFrame, hot_rows: int = HOT_KEY_ROWS, row_bound: int | None = None) -> DataFrame:
     """Add the derived columns to de-duplicated passenger rows.
 
@@ -91,15 +103,7 @@ def derive_features(rows: DataFrame, hot_rows: int = HOT_KEY_ROWS, row_bound: in
     aggregated map-side and joined back with the skew-aware join, because one
     ticket (staff on a company pass) can hold a large share of all rows.
     """
-    family = F.col("SibSp") + F.col("Parch") + F.lit(1)
-    with_row_features = rows.select(
-        *PASSENGER_COLUMNS,
-        title("Name").alias("Title"),
-        family.alias("FamilySize"),
-        F.coalesce(family == 1, F.lit(False)).cast("long").alias("IsAlone"),
-        presence_flag("Cabin").alias("CabinKnown"),
-        deck("Cabin").alias("Deck"),
-    )
+    with_row_features = rows.select(*PASSENGER_COLUMNS, *row_features())
     counts = (
         rows.where(F.col("Ticket").isNotNull())
         .groupBy("Ticket")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST = "manifest"
 MANIFEST_CSV = "manifest_csv"
+CSV_DELIVERIES = "csv_deliveries"
 VOYAGES = "voyages"
 PORTS = "ports"
 

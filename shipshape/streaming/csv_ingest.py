@@ -24,20 +24,20 @@ from shipshape.operators.joins import checked_broadcast
 from shipshape.sources import csv_lines
 from shipshape.streaming.common import CSV_LINE_SCHEMA, BatchTable
 
-_ROWS_SCHEMA = (
+ROWS_SCHEMA = (
     "PassengerId bigint, Survived bigint, Pclass bigint, Name string, Sex string, Age double, SibSp bigint, "
     "Parch bigint, Ticket string, Fare double, Cabin string, Embarked string, file_name string, "
     "received_at timestamp_ntz, line_no bigint"
 )
-_QUARANTINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string, reason string"
+QUARANTINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint, line string, reason string"
 
 
 class CsvIngestStream:
     def __init__(self, root: str):
         self.header_lines = BatchTable(f"{root}/headers", CSV_LINE_SCHEMA)
         self.waiting = BatchTable(f"{root}/waiting", CSV_LINE_SCHEMA)
-        self.rows = BatchTable(f"{root}/rows", _ROWS_SCHEMA)
-        self.quarantine = BatchTable(f"{root}/quarantine", _QUARANTINE_SCHEMA)
+        self.rows = BatchTable(f"{root}/rows", ROWS_SCHEMA)
+        self.quarantine = BatchTable(f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def writer(self, lines: DataFrame):
         spark = lines.sparkSession

@@ -15,6 +15,7 @@ from shipshape.operators import encode, graph, model
 from shipshape.operators.profile import positional
 from shipshape.plans import corrections, train_test
 from shipshape.plans import manifest as prep
+from shipshape.session import case_sensitive
 from shipshape.sources import csv_lines
 
 
@@ -152,16 +153,47 @@ def test_upsert_latest_version_wins(spark):
     assert (r["Name"], r["VoyageId"], r["Source"]) == ("new", 7, "csv")
 
 
-def test_by_voyage_every_statistic_is_per_voyage(spark, sf0001):
+def test_each_voyage_is_prepared_as_if_alone(spark, sf0001):
+    from shipshape.plans.by_voyage import VoyagePreparation
+
+    m = spark.read.parquet(f"{sf0001}/manifest.parquet")
+    sizes = [r["VoyageId"] for r in m.groupBy("VoyageId").count().orderBy(F.desc("count"), "VoyageId").collect()]
+    run = VoyagePreparation(m)
+    audit = {r["VoyageId"]: r for r in run.audit.collect()}
+    assert audit.keys() == set(sizes)
+    assert all(r["rows_removed"] + r["final_rows"] == r["distinct_rows"] for r in audit.values())
+    for voyage in (sizes[0], sizes[len(sizes) // 2]):
+        alone = prep.Preparation(m.where(F.col("VoyageId") == voyage))
+        summary, own = alone.run_summary().first(), audit[voyage]
+        for ours, theirs in (
+            ("input_rows", "input_rows"), ("distinct_rows", "rows_after_duplicate_removal"), ("age_values_imputed",) * 2,
+            ("embarked_values_imputed",) * 2, ("embarked_mode",) * 2, ("rows_removed", "extreme_outlier_rows_removed"),
+            ("final_rows",) * 2, ("missing_cells", "missing_values_after_total"),
+        ):
+            assert own[ours] == summary[theirs], ours
+        for name in ("age_lower", "age_upper", "fare_lower", "fare_upper", "survival_rate_before", "survival_rate_after"):
+            assert (own[name] is None) == (summary[name] is None) and (own[name] is None or abs(own[name] - summary[name]) <= 5.1e-5)
+        checks = {r["check"]: r["violations"] for r in alone.checks().collect()}
+        assert checks == {"complete": own["missing_cells"], "unique_id": own["repeated_ids"]}
+        with case_sensitive(spark):
+            model = run.model.where(F.col("VoyageId") == voyage).select(*alone.model.columns)
+        assert diff_rows(model.collect(), alone.model.collect()) == []
+    run.release()
+
+
+def test_a_voyage_that_fails_its_checks_stops_no_other(spark, sf0001, scratch):
+    from shipshape.plans.by_voyage import VoyagePreparation
+
     m = spark.read.parquet(f"{sf0001}/manifest.parquet")
-    v = spark.read.parquet(f"{sf0001}/voyages.parquet")
-    from shipshape.plans import by_voyage
-
-    out = by_voyage.prepare_by_voyage(m, v)
-    assert out.columns[0] == "VoyageId"
-    # standardised Age has mean 0 within every voyage with more than one row
-    means = positional(out).groupBy("_c0").agg(F.avg(f"_c{out.columns.index('Age')}").alias("m"), F.count("*").alias("n"))
-    assert means.where((F.col("n") > 1) & (F.abs("m") > 1e-9)).count() == 0
+    voyage = m.groupBy("VoyageId").count().orderBy(F.desc("count"), "VoyageId").first()["VoyageId"]
+    # made up: the largest voyage has lost a column
+    run = VoyagePreparation(m.withColumn("SibSp", F.when(F.col("VoyageId") != voyage, F.col("SibSp"))))
+    written = run.write(scratch)
+    audit = {r["VoyageId"]: r["missing_cells"] + r["repeated_ids"] for r in run.audit.collect()}
+    with case_sensitive(spark):
+        left = spark.read.parquet(written["model"]).select("VoyageId").distinct().collect()
+    assert audit[voyage] > 0 and {r[0] for r in left} == {v for v, violations in audit.items() if not violations} != set()
+    run.release()
 
 
 def test_exact_quantiles_equal_percentile(spark, sf001):
