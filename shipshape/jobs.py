@@ -469,6 +469,12 @@ def survival_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return model.score(test, weights, prep.ID, prep.LABEL)
 
 
+def survival_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, log loss and AUC of the survival model on five folds, each held out of its preparation and fit."""
+    found = train_test.cross_validate(_manifest(spark, folder), new_run_folder(spark, "survival_cross_validation"))
+    return found.select("fold", "test_rows", "skipped_rows", "accuracy", "log_loss", "auc")
+
+
 def _voyages_prepared(spark: SparkSession, folder: str, job: str) -> dict[str, str]:
     run = by_voyage.VoyagePreparation(_manifest(spark, folder))
     try:
