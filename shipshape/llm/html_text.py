@@ -25,6 +25,8 @@ BLOCK_TAGS = frozenset(
 #: Elements whose text is never shown as text of the page.
 SILENT_TAGS = frozenset("audio button canvas datalist head iframe math noscript object option script select style svg template textarea title video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: The only elements a head can hold, and elements that can't hold a block: any other ends them, closed or not.
+HEAD_TAGS, FLAT_TAGS = frozenset("base link meta noscript script style template title".split()), frozenset(["button", "option", "select"])
 ARTICLE_TAGS, BESIDE_TAGS = frozenset(["article", "main"]), frozenset("aside dialog footer form header menu nav search".split())
 #: Words in class, id and role that mark something beside the article.
 BESIDE_WORDS = frozenset(
@@ -32,6 +34,10 @@ BESIDE_WORDS = frozenset(
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related "
     "reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Those of them that mark an advert also within a line of text.
+ADVERT_WORDS = frozenset("ad ads advert advertisement promo promoted sponsor sponsored".split())
+#: First words of names that tell how a page is laid out, such as no-sidebar.
+LAYOUT_WORDS = frozenset("has hide is no show with without".split())
 _NAME = re.compile(r"[a-z]+")
 _OPEN_TAG = re.compile(r"</?[a-zA-Z]")
 
@@ -99,42 +105,73 @@ def is_article(block: tuple, tree: tuple | bool = TREE) -> bool:
     return tree
 
 
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words of an element's class, id and role; an article's own count only if they are whole names."""
+    found = set()
+    for name in (n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()):
+        words = _NAME.findall(name)
+        if len(words) == 1 or (words and tag not in ARTICLE_TAGS and words[0] not in LAYOUT_WORDS):
+            found.update(words)
+    return found
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, words in links, place) of each block that has text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int]] = []  # elements around, with their place
+        self.open: list[tuple[str, int, bool]] = []  # elements around, with their place and whether they hide their text
         self.parts: list[str] = []
         self.linked = self.links = self.silent = 0
 
     def flush(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            self.found.append((" ".join(words), len(words), min(self.linked, len(words)), self.open[-1][1] if self.open else 0))
+            self.found.append((" ".join(words), len(words), min(self.linked, len(words)), self._around()))
         self.parts, self.linked = [], 0
 
+    def _around(self) -> int:
+        return self.open[-1][1] if self.open else 0
+
+    def _enter(self, tag: str, place: int, hides: bool) -> None:
+        self.open.append((tag, place, hides))
+        self.silent += hides
+
+    def _leave(self, depth: int) -> None:
+        self.silent -= sum(hides for _, _, hides in self.open[depth:])
+        del self.open[depth:]
+
+    def _end_unclosed(self, tag: str) -> None:
+        """Leave elements that a page may not close, but that can't hold ``tag``."""
+        for k, (outer, _, _) in enumerate(self.open):
+            if (outer == "head" and tag not in HEAD_TAGS) or (outer in FLAT_TAGS and tag in BLOCK_TAGS):
+                return self._leave(k)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent:
+            self._end_unclosed(tag)
         if tag == "a":
             self.links = 1  # links do not nest
         if tag in SILENT_TAGS:
-            self.silent += 1
-            self.open.append((tag, 0))
+            self._enter(tag, 0, True)
         elif tag in BLOCK_TAGS:
             self.flush()
             if tag in ("p", "li", "dt", "dd") and self.open and self.open[-1][0] == tag:
-                self.open.pop()  # a new one ends the one before
+                self._leave(len(self.open) - 1)  # a new one ends the one before
             if tag not in VOID_TAGS:
-                around = self.open[-1][1] if self.open else 0
-                self.open.append((tag, self._place(tag, attrs, around)))
+                self._enter(tag, self._place(tag, attrs, self._around()), False)
         elif tag == "br":
             self.parts.append(" ")
+        elif tag not in VOID_TAGS and (self.silent or (attrs and _marks(tag, attrs) & ADVERT_WORDS)):
+            self._enter(tag, self._around(), not self.silent)
 
     @staticmethod
     def _place(tag: str, attrs: list[tuple[str, str | None]], around: int) -> int:
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
-        if tag not in ("html", "body") and (marks & BESIDE_WORDS or any(k == "hidden" for k, _ in attrs)):
+        beside = _marks(tag, attrs) & BESIDE_WORDS if attrs else set()
+        if around == 1:
+            beside -= {"header"}  # the article's own
+        if tag not in ("html", "body") and (beside or any(k == "hidden" for k, _ in attrs)):
             return -1
         if tag in ARTICLE_TAGS:
             return 1
@@ -147,13 +184,12 @@ class _Blocks(HTMLParser):
             self.links = 0
         elif tag == "br":
             self.parts.append(" ")
-        elif tag in BLOCK_TAGS or tag in SILENT_TAGS:
-            if tag in BLOCK_TAGS:
-                self.flush()
+        if tag in BLOCK_TAGS:
+            self.flush()
+        if tag in BLOCK_TAGS or tag in SILENT_TAGS or self.silent:
             for k in range(len(self.open) - 1, -1, -1):
                 if self.open[k][0] == tag:
-                    self.silent -= sum(t in SILENT_TAGS for t, _ in self.open[k:])
-                    del self.open[k:]
+                    self._leave(k)
                     break
 
     def handle_data(self, data: str) -> None:

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import random
+import re
 from itertools import accumulate
 from pathlib import Path
 
@@ -167,6 +168,45 @@ def test_main_text_is_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><title>x</title><body><article><p>One two three.</p></article>", "One two three."),
+        ('<article class="post no-sidebar"><p>One two three.</p></article>', "One two three."),
+        ('<article><header class="entry-header"><h1>A title</h1></header><p>One two.</p></article>', "A title\nOne two."),
+        ("<article><p>One <button>Go</p><p>two three.</p></article>", "One\ntwo three."),
+        ('<article><p>One <span class="ad">buy <span>this</span> now</span> two.</p></article>', "One two."),
+        ('<main><p>One.</p><article class="comment"><p>No!</p></article></main>', "One."),
+    ],
+)
+def test_text_of_pages_with_unclosed_or_oddly_named_elements(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_words_and_links_alone_find_most_article_text(spark, sf0001):
+    """Without class names and telling elements, blocks are judged by their words and links and those of their neighbours."""
+    from collections import Counter
+
+    found = Counter()
+    for row in spark.read.parquet(f"{sf0001}/pages.parquet").where("html is not null").collect():
+        whole = html_text.main_text(row["html"])
+        bare = re.sub(r'\s(class|id|role)="[^"]*"', "", row["html"])
+        bare = re.sub(r"<(/?)(article|main|nav|aside|header|footer|form)\b", r"<\1div", bare)
+        ours, theirs = Counter(html_text.main_text(bare).split()), Counter(whole.split())
+        found += Counter(kept=(ours & theirs).total(), lost=(theirs - ours).total(), more=(ours - theirs).total())
+    assert found["kept"] > 0 and found["lost"] + found["more"] < 0.1 * found["kept"]
+
+
+def test_page_texts_of_odd_rows(spark):
+    page = "<article><p>Same.</p></article>"
+    long = "<article>" + "<p>Many words here.</p>" * 20_000 + "</article>"
+    rows = [(1, "u", page), (1, "u", page), (2, None, None), (None, "u", ""), (3, "u", long)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted(map(tuple, html_text.extract_text(pages).collect()), key=str)
+    assert [r[3] for r in found] == [5, 5, 0, 20_000 * 17 - 1, 0]
+    assert html_text.extract_text(pages.where("false")).collect() == []
+
+
 def test_license_rules_and_phrases():
     found = license_scan.scan(b"Under MIT --\n License; see the GNU Lesser General Public License, version 3.")
     assert (found["n_base"], found["first_word"], found["last_word"], found["base_labels"]) == (2, 1, 7, "gpl,mit")
