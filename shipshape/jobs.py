@@ -141,7 +141,8 @@ def ticket_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_group_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median age per Sex x Pclass x Title group before imputation, with row and missing counts."""
-    return prep.age_group_medians(prep.featured_base(_manifest(spark, folder)))
+    rows = _manifest(spark, folder)
+    return prep.age_group_medians(prep.featured_base(rows), rows.count())
 
 
 def approx_age_group_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ mergeable, bounded memory) is the faster variant, with a stated rank error.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from shipshape.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Different values that are looked through in one place.
+FEW_VALUES = 200_000
+
 # With no more rows than this, the distinct values of any group fit into one task.
 ONE_TASK_ROWS = 2_000_000
 
@@ -37,8 +42,8 @@ def exact_quantiles(
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Per column: how many values it has, and its exact quantiles (None without values).
 
-    Equal values are counted first and the counts spread over tasks by ranges of
-    values. The tasks' totals tell which range holds a wanted rank, and running
+    Equal values are counted first. Up to ``FEW_VALUES`` different ones are looked
+    through at once; more are spread over tasks by ranges. The tasks' totals tell which range holds a wanted rank, and running
     counts inside that range find it, so no task ever holds all distinct
     values. Quantiles are interpolated between the two values around
     (n - 1) p; with ``discrete``, each is the smallest value that at least a share p
@@ -46,29 +51,69 @@ def exact_quantiles(
     """
     entries = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)]
     counts = df.select(F.inline(F.array(*entries))).where("x is not null and not isnan(x)").groupBy("i", "x").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.persist()
+    try:
+        few = counts.limit(FEW_VALUES + 1).toArrow()
+        if few.num_rows <= FEW_VALUES:
+            sizes, at = _ranked_locally(few, len(columns))
+        else:
+            sizes, at = _ranked_by_ranges(counts, len(columns), probs, discrete)
+    finally:
+        counts.unpersist()
+
+    def value(i: int, p: float) -> float | None:
+        if not sizes[i]:
+            return None
+        low, high = _ranks(sizes[i], p, discrete)
+        if at(i, low) == at(i, high):
+            return at(i, low)
+        middle = (sizes[i] - 1) * p
+        return (high - middle) * at(i, low) + (middle - low) * at(i, high)
+
+    return {c: (sizes[i], [value(i, p) for p in probs]) for i, c in enumerate(columns)}
+
+
+def _ranks(n: int, p: float, discrete: bool) -> tuple[int, int]:
+    """Places, from 0, of the values on both sides of a quantile of ``n`` sorted values."""
+    if discrete:
+        rank = max(math.ceil(Fraction(str(p)) * n) - 1, 0)
+        return rank, rank
+    return math.floor((n - 1) * p), math.ceil((n - 1) * p)
+
+
+def _ranked_locally(counts: pa.Table, columns: int) -> tuple[list[int], Callable[[int, int], float]]:
+    """Number of values by column, and a function of column and place, from a few counted values."""
+    column, x, n = (counts.column(c).to_numpy() for c in ("i", "x", "n"))
+    parts = []
+    for i in range(columns):
+        own = np.flatnonzero(column == i)
+        own = own[np.argsort(x[own])]
+        parts.append((x[own], np.cumsum(n[own])))
+    sizes = [int(upto[-1]) if len(upto) else 0 for _, upto in parts]
+    return sizes, lambda i, rank: float(parts[i][0][np.searchsorted(parts[i][1], rank, side="right")])
+
+
+def _ranked_by_ranges(
+    counts: DataFrame, columns: int, probs: Sequence[float], discrete: bool
+) -> tuple[list[int], Callable[[int, int], float]]:
+    """As ``_ranked_locally`` for any number of values, at the places that the quantiles ask for."""
     # written once, as ranges drawn anew would not fit the totals
     ranges = cut_lineage(counts.repartitionByRange("i", "x").withColumn("part", F.spark_partition_id()))
-    totals: dict[int, list[tuple[int, int]]] = {i: [] for i in range(len(columns))}
+    totals: list[list[tuple[int, int]]] = [[] for _ in range(columns)]
     for i, part, n in sorted(ranges.groupBy("i", "part").agg(F.sum("n")).collect()):
         totals[i].append((part, n))
-    sizes = {i: sum(n for _, n in parts) for i, parts in totals.items()}
-
-    def around(n: int, p: float) -> tuple[int, int]:
-        if discrete:
-            rank = max(math.ceil(Fraction(str(p)) * n) - 1, 0)
-            return rank, rank
-        return math.floor((n - 1) * p), math.ceil((n - 1) * p)
+    sizes = [sum(n for _, n in parts) for parts in totals]
 
     wanted = []
-    for i, parts in totals.items():
-        for rank in sorted({r for p in probs for r in around(sizes[i], p)} if parts else ()):
+    for i, parts in enumerate(totals):
+        for rank in sorted({r for p in probs for r in _ranks(sizes[i], p, discrete)} if parts else ()):
             before = 0
             for part, n in parts:
                 if rank < before + n:
                     wanted.append((i, part, rank, rank - before))
                     break
                 before += n
-    places = F.broadcast(df.sparkSession.createDataFrame(wanted, "i int, part int, rank long, place long"))
+    places = F.broadcast(counts.sparkSession.createDataFrame(wanted, "i int, part int, rank long, place long"))
     upto = F.sum("n").over(Window.partitionBy("i", "part").orderBy("x"))
     found = (
         ranges.join(places.select("i", "part").distinct(), ["i", "part"], "left_semi")
@@ -77,17 +122,7 @@ def exact_quantiles(
         .where("place < upto and place >= upto - n")
     )
     at = {(r["i"], r["rank"]): r["x"] for r in found.select("i", "rank", "x").collect()}
-
-    def value(i: int, p: float) -> float | None:
-        if not sizes[i]:
-            return None
-        low, high = around(sizes[i], p)
-        if at[i, low] == at[i, high]:
-            return at[i, low]
-        middle = (sizes[i] - 1) * p
-        return (high - middle) * at[i, low] + (middle - low) * at[i, high]
-
-    return {c: (sizes[i], [value(i, p) for p in probs]) for i, c in enumerate(columns)}
+    return sizes, lambda i, rank: at[i, rank]
 
 
 def grouped_quantiles(

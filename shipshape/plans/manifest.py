@@ -46,7 +46,7 @@ from shipshape.operators.encode import (
 from shipshape.operators.joins import HOT_KEY_ROWS, join_skewed_key_stats, localize_small
 from shipshape.operators.outliers import Fence, fences_frame, fit_fences, outlier_reason, outlier_summary
 from shipshape.operators.profile import missing_from_quality, positional, quality_report
-from shipshape.operators.stats import accuracy_for
+from shipshape.operators.stats import ONE_TASK_ROWS, accuracy_for, column_modes, exact_quantiles, grouped_quantiles
 from shipshape.sources import sinks
 from shipshape.session import case_sensitive
 from shipshape.sources.tables import PASSENGER_COLUMNS
@@ -136,17 +136,14 @@ def title_tokens(rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- imputation
 
 
-def age_group_medians(base: DataFrame) -> DataFrame:
-    """Sex, Pclass, Title, rows, missing_age, median_age (exact) for groups with Sex and Pclass."""
-    return (
-        base.where(F.col("Sex").isNotNull() & F.col("Pclass").isNotNull())
-        .groupBy(*AGE_GROUP_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("Age").isNull()).alias("missing_age"),
-            F.median("Age").alias("median_age"),
-        )
-    )
+def age_group_medians(base: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Sex, Pclass, Title, rows, missing_age, median_age (exact) for groups with Sex and Pclass; ``row_bound`` as in ``grouped_quantiles``."""
+    known = base.where(F.col("Sex").isNotNull() & F.col("Pclass").isNotNull())
+    sizes = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Age").isNull()).alias("missing_age")]
+    if row_bound is not None and row_bound <= ONE_TASK_ROWS:
+        return known.groupBy(*AGE_GROUP_KEYS).agg(*sizes, F.median("Age").alias("median_age"))
+    medians = grouped_quantiles(known, AGE_GROUP_KEYS, ["Age"], (0.5,)).select(*AGE_GROUP_KEYS, F.col("Age")[0].alias("median_age"))
+    return known.groupBy(*AGE_GROUP_KEYS).agg(*sizes).join(medians, AGE_GROUP_KEYS)
 
 
 def approx_age_group_medians(base: DataFrame, eps: float = 0.01) -> DataFrame:
@@ -162,8 +159,8 @@ def approx_age_group_medians(base: DataFrame, eps: float = 0.01) -> DataFrame:
     )
 
 
-def _group_median_table(base: DataFrame) -> DataFrame:
-    medians = age_group_medians(base).where(F.col("median_age").isNotNull()).select(
+def _group_median_table(base: DataFrame, row_bound: int | None) -> DataFrame:
+    medians = age_group_medians(base, row_bound).where(F.col("median_age").isNotNull()).select(
         *AGE_GROUP_KEYS, F.col("median_age").alias("group_median")
     )
     local = localize_small(medians)
@@ -241,22 +238,28 @@ class FittedStats:
         return cls(local if local is not None else medians, doc["fallback_age"], doc["embarked_mode"], fences, doc["levels"], scaler)
 
 
-def fit_imputation(base: DataFrame) -> tuple[DataFrame, float | None, str | None, dict]:
+def fit_imputation(base: DataFrame, row_bound: int | None = None) -> tuple[DataFrame, float | None, str | None, dict]:
     """Group medians, the fallback median of the group-filled ages and the Embarked mode.
 
-    The fallback and the mode come from one aggregate over the group-filled rows.
+    For few rows, the fallback and the mode come from one aggregate over the
+    group-filled rows; otherwise from counts of equal values, spread over all tasks.
     """
-    medians = _group_median_table(base)
-    g = with_group_median(base, medians)
+    medians = _group_median_table(base, row_bound)
+    filled = with_group_median(base, medians).withColumn("filled", F.coalesce("Age", "group_median"))
     age_null = F.col("Age").isNull()
-    row = g.agg(
+    aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(age_null).alias("age_missing"),
         F.count_if(age_null & F.col("group_median").isNotNull()).alias("age_group_filled"),
-        F.median(F.coalesce(F.col("Age"), F.col("group_median"))).alias("fallback"),
         F.count_if(F.col("Embarked").isNull()).alias("embarked_missing"),
-        F.mode(F.col("Embarked"), deterministic=True).alias("embarked_mode"),
-    ).collect()[0]
+    ]
+    if row_bound is not None and row_bound <= ONE_TASK_ROWS:
+        aggs += [F.median("filled").alias("fallback"), F.mode(F.col("Embarked"), deterministic=True).alias("embarked_mode")]
+        row = filled.agg(*aggs).first().asDict()
+    else:
+        row = filled.agg(*aggs).first().asDict()
+        row["fallback"] = exact_quantiles(filled, ["filled"], (0.5,))["filled"][1][0]
+        row["embarked_mode"] = column_modes(base, ["Embarked"]).first()["mode"]
     fallback = row["fallback"]
     audit = {
         "distinct_rows": row["rows"],
@@ -286,9 +289,9 @@ def removed_rows(featured: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     return featured.where(any_out).withColumn("OutlierReason", outlier_reason(fences))
 
 
-def fit_preparation(base: DataFrame, multipliers: Sequence[float] = MULTIPLIERS) -> FittedStats:
-    """Fit every statistic, in order, on the given (already featured) rows."""
-    medians, fallback, mode, audit = fit_imputation(base)
+def fit_preparation(base: DataFrame, multipliers: Sequence[float] = MULTIPLIERS, row_bound: int | None = None) -> FittedStats:
+    """Fit every statistic, in order, on the given (already featured) rows; ``row_bound`` as in ``grouped_quantiles``."""
+    medians, fallback, mode, audit = fit_imputation(base, row_bound)
     featured = imputed(base, medians, fallback, mode)
     fences = fit_fences(featured, OUTLIER_FEATURES, multipliers)
     removal = [fences[(f, REMOVAL_MULTIPLIER)] for f in OUTLIER_FEATURES]
@@ -339,7 +342,7 @@ class Preparation:
 
     @cached_property
     def imputation(self) -> tuple[DataFrame, float | None, str | None, dict]:
-        return fit_imputation(self.base)
+        return fit_imputation(self.base, self.input_rows)
 
     @cached_property
     def featured(self) -> DataFrame:

@@ -196,9 +196,17 @@ def test_a_voyage_that_fails_its_checks_stops_no_other(spark, sf0001, scratch):
     run.release()
 
 
-def test_exact_quantiles_equal_percentile(spark, sf001):
+def test_imputation_of_many_rows_equals_that_of_few(spark, run):
+    few, many = (prep.fit_imputation(run.base, bound) for bound in (run.input_rows, None))
+    assert few[1:] == many[1:]
+    assert diff_rows(few[0].collect(), many[0].collect()) == []
+
+
+@pytest.mark.parametrize("few", [0, 200_000])
+def test_exact_quantiles_equal_percentile(spark, sf001, monkeypatch, few):
     from shipshape.operators import stats
 
+    monkeypatch.setattr(stats, "FEW_VALUES", few)
     m = with_nan_as_null(spark.read.parquet(f"{sf001}/manifest.parquet"), ["Age", "Fare"])
     m = m.withColumn("one", F.lit(3.5)).withColumn("none", F.lit(None).cast("double"))
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
