@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shipshape.functions.columns import with_nan_as_null
 from shipshape.operators.joins import checked_broadcast
 from shipshape.operators import diagnostics, duplicates, encode, graph, model, outliers, profile, stats
-from shipshape.plans import backtest, by_voyage, corrections, drift, parties, rules, train_test
+from shipshape.plans import backtest, by_voyage, corrections, drift, parties, periods, rules, train_test
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
@@ -219,6 +219,15 @@ def outlier_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.policy_impact(run.featured, run.fences, prep.LABEL)
 
 
+def outlier_policy_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed and survival rate left for every IQR multiplier that makes a difference."""
+    run = _preparation(spark, folder)
+    curve = outliers.policy_curve(run.featured, {f.feature: (f.q1, f.q3) for f in run.removal_fences()}, prep.LABEL)
+    path = sinks.write_table(curve, f"{new_run_folder(spark, 'outlier_policy_curve')}/curve")
+    run.release()
+    return spark.read.parquet(path)
+
+
 def readable_table(spark: SparkSession, folder: str) -> DataFrame:
     """The readable cleaned table, written as a table."""
     path = sinks.write_table(_preparation(spark, folder).readable, f"{new_run_folder(spark, 'readable_table')}/table")
@@ -611,6 +620,12 @@ def monthly_feature_drift(spark: SparkSession, folder: str, baseline_end: str =
     return drift.monthly_drift(with_nan_as_null(_manifest(spark, folder), ["Age", "Fare"]).distinct(), baseline_end)
 
 
+def period_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct counts and outlier fences of every run of months, from one stored summary per month."""
+    stored = periods.add_months(_manifest(spark, folder), f"{new_run_folder(spark, 'period_profile')}/months")
+    return periods.period_profiles(stored, periods.all_periods(stored))
+
+
 def age_imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Mean error of filled ages per Sex x Pclass x Title group, beside that of the plain overall median."""
     return backtest.age_errors(with_nan_as_null(_manifest(spark, folder), ["Age", "Fare"]).distinct())

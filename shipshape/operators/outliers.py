@@ -15,8 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import outside, round_half_even
+from shipshape.operators.running import running_totals
 from shipshape.operators.stats import accuracy_for, exact_quantiles
 
+# Multipliers that differ by no more than this share count as one.
+SAME_MULTIPLIER = 1e-9
+
 
 @dataclass(frozen=True)
 class Fence:
@@ -193,3 +197,43 @@ def policy_impact(
         for i, m in enumerate(multipliers)
     ]
     return wide.select(F.inline(F.array(*entries)))
+
+
+def policy_curve(df: DataFrame, quartiles: Mapping[str, tuple[float | None, float | None]], label: str) -> DataFrame:
+    """What every possible IQR multiplier removes: iqr_multiplier, rows_removed, rows_kept and the mean label kept.
+
+    A row is removed by all multipliers below its own: the distance of a value to
+    the nearer quartile in IQRs, the largest over all features (``quartiles`` has
+    q1 and q3 by feature). Rows are counted by multiplier, and running totals over
+    the counts give the curve, so it takes one pass for any number of multipliers.
+    A value outside quartiles that are equal is removed by all of them.
+    """
+    own = [F.lit(0.0)]
+    for feature, (q1, q3) in quartiles.items():
+        if q1 is not None:
+            x = F.col(feature).cast("double")
+            away = F.greatest(F.lit(q1) - x, x - F.lit(q3), F.lit(0.0))
+            own.append(F.when(away > 0, away / F.lit(q3 - q1) if q3 > q1 else F.lit(float("inf"))).otherwise(0.0))
+    y = F.col(label).cast("double")
+    counts = [F.count(F.lit(1)).alias("rows"), F.count(y).alias("labelled"), F.coalesce(F.sum(y), F.lit(0.0)).alias("positives")]
+    # what rounding errors part lies in one cell of a logarithmic grid, or in two cells side by side
+    cell = F.when(F.col("m") > 0, F.floor(F.log("m") / SAME_MULTIPLIER))
+    rows = df.select(F.greatest(*own, F.lit(0.0)).alias("m"), label).groupBy("m").agg(*counts)
+    finite = rows.where(F.col("m") < float("inf")).groupBy(cell.alias("cell")).agg(
+        F.min("m").alias("low"), F.max("m").alias("high"), *[F.sum(c).alias(c) for c in ("rows", "labelled", "positives")]
+    )
+    before = finite.select((F.col("cell") + 1).alias("cell"), F.col("high").alias("before"))
+    starts = F.when(F.col("before").isNull() | (F.col("low") - F.col("before") > F.col("low") * SAME_MULTIPLIER), 1).otherwise(0)
+    nothing = df.sparkSession.createDataFrame([(0.0, 0, 0, 0.0, 1)], "low double, rows long, labelled long, positives double, starts int")
+    classes = finite.join(before, "cell", "left").select("low", "rows", "labelled", "positives", starts.alias("starts")).unionByName(nothing)
+    names = ("rows", "labelled", "positives")
+    placed = running_totals(classes, [F.col("low"), F.col("rows")], {"class": F.when(F.col("low") > 0, F.col("starts")), **{f"upto_{c}": F.col(c) for c in names}})
+    kept = placed.groupBy("class").agg(F.min("low").alias("m"), *[F.max(f"upto_{c}").alias(c) for c in names])
+    total = df.count()
+    short = F.round("m", 9)  # 1.5 rather than 1.5000000000000002
+    return kept.select(
+        F.when(F.abs(short - F.col("m")) <= F.col("m") * 1e-12, short).otherwise(F.col("m")).alias("iqr_multiplier"),
+        (F.lit(total) - F.col("rows")).alias("rows_removed"),
+        F.col("rows").alias("rows_kept"),
+        F.try_divide(F.col("positives"), F.col("labelled")).alias("rate_kept"),
+    )
