@@ -83,7 +83,7 @@ def test_policy_curve_agrees_with_the_policies(spark, sf001):
 
 def test_reports_and_approximations(spark, sf001):
     m = spark.read.parquet(f"{sf001}/manifest.parquet")
-    schema = [(r["position"], r["column"], r["type"]) for r in jobs.schema_report(spark, sf001).collect()]
+    schema = [(r["position"], r["column"], r["dtype"]) for r in jobs.schema_report(spark, sf001).collect()]
     assert schema == [(k, *column) for k, column in enumerate(m.dtypes, 1)]
     clean = with_nan_as_null(m, ["Age", "Fare"])
     exact = clean.agg(*[F.count_distinct(c).alias(c) for c in m.columns]).first()
