@@ -57,8 +57,3 @@ def outside_cols(c: str | Column, lower: Column, upper: Column) -> Column:
     """As ``outside`` with the bounds given as columns (for per-group fences)."""
     c = col_of(c)
     return F.coalesce((c < lower) | (c > upper), F.lit(False))
-
-
-def type_name(df: DataFrame, name: str) -> str:
-    """Spark's own short type name (bigint, double, string, timestamp_ntz, ...)."""
-    return df.schema[name].dataType.simpleString()

@@ -9,6 +9,9 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,16 @@ def _preparation(spark: SparkSession, folder: str) -> prep.Preparation:
     return prep.Preparation(_manifest(spark, folder))
 
 
+@contextmanager
+def _prepared(spark: SparkSession, folder: str) -> Iterator[prep.Preparation]:
+    """A preparation for a job that writes or collects its result, whose kept tables are then released."""
+    run = _preparation(spark, folder)
+    try:
+        yield run
+    finally:
+        run.release()
+
+
 def _reported(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
     """Write a report of a few rows as a headed CSV file and return the same rows, computed once."""
     rows = spark.createDataFrame(report.collect(), report.schema)
@@ -56,9 +69,9 @@ def manifest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def readable_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report over the readable cleaned table, written as a headed CSV report."""
-    run = _preparation(spark, folder)
-    report = profile.quality_report(run.readable, order_by=["PassengerId"])
-    return _reported(spark, report, "readable_quality_report")
+    with _prepared(spark, folder) as run:
+        report = profile.quality_report(run.readable, order_by=["PassengerId"])
+        return _reported(spark, report, "readable_quality_report")
 
 
 def manifest_missing_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +82,8 @@ def manifest_missing_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def processed_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells per column of the model table (checks not applied), written as a CSV report."""
-    report = profile.missing_report(_preparation(spark, folder).model)
-    return _reported(spark, report, "processed_missing_report")
+    with _prepared(spark, folder) as run:
+        return _reported(spark, profile.missing_report(run.model), "processed_missing_report")
 
 
 def missing_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,11 +181,8 @@ def embarked_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One row of what de-duplication and imputation did: rows removed, values filled, fill values."""
-    run = _preparation(spark, folder)
-    try:
+    with _prepared(spark, folder) as run:
         return run.imputation_audit()
-    finally:
-        run.release()
 
 
 def column_modes(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +201,8 @@ def featured_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Exact Tukey fences for Age and Fare at 1.5 and 3.0 IQR over the featured rows."""
-    return outliers.iqr_fences(_preparation(spark, folder).featured, prep.OUTLIER_FEATURES, prep.MULTIPLIERS)
+    with _prepared(spark, folder) as run:
+        return run.iqr_fences()
 
 
 def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,14 +213,16 @@ def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The fences and rows outside them, written as a CSV report."""
-    report = _preparation(spark, folder).outlier_summary()
-    return _reported(spark, report, "outlier_summary")
+    with _prepared(spark, folder) as run:
+        return _reported(spark, run.outlier_summary(), "outlier_summary")
 
 
 def outlier_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows removed by the 3.0 x IQR rule with the reason, written as a CSV file."""
-    removed = _preparation(spark, folder).removed
-    sinks.write_csv(removed, f"{new_run_folder(spark, 'outlier_audit')}/removed")
+    """Rows removed by the 3.0 x IQR rule with the reason, written as a table and as CSV files."""
+    out = new_run_folder(spark, "outlier_audit")
+    with _prepared(spark, folder) as run:
+        removed = spark.read.parquet(sinks.write_table(run.removed, f"{out}/table"))
+    sinks.write_csv(removed, f"{out}/removed")
     return removed
 
 
@@ -221,17 +234,15 @@ def outlier_policy_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_policy_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and survival rate left for every IQR multiplier that makes a difference."""
-    run = _preparation(spark, folder)
-    curve = outliers.policy_curve(run.featured, {f.feature: (f.q1, f.q3) for f in run.removal_fences()}, prep.LABEL)
-    path = sinks.write_table(curve, f"{new_run_folder(spark, 'outlier_policy_curve')}/curve")
-    run.release()
-    return spark.read.parquet(path)
+    with _prepared(spark, folder) as run:
+        curve = outliers.policy_curve(run.featured, {f.feature: (f.q1, f.q3) for f in run.removal_fences()}, prep.LABEL)
+        return spark.read.parquet(sinks.write_table(curve, f"{new_run_folder(spark, 'outlier_policy_curve')}/curve"))
 
 
 def readable_table(spark: SparkSession, folder: str) -> DataFrame:
     """The readable cleaned table, written as a table."""
-    path = sinks.write_table(_preparation(spark, folder).readable, f"{new_run_folder(spark, 'readable_table')}/table")
-    return spark.read.parquet(path)
+    with _prepared(spark, folder) as run:
+        return spark.read.parquet(sinks.write_table(run.readable, f"{new_run_folder(spark, 'readable_table')}/table"))
 
 
 # ----------------------------------------------------------------------------- encoding and scaling
@@ -245,18 +256,15 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and population deviation per numeric feature, written as a CSV report."""
-    report = encode.scaler_table(_preparation(spark, folder).readable, prep.NUMERIC)
-    return _reported(spark, report, "scaler_parameters")
+    with _prepared(spark, folder) as run:
+        return _reported(spark, encode.scaler_table(run.readable, prep.NUMERIC), "scaler_parameters")
 
 
 def prepare_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The full preparation: checks first, then every output written; returns the model table."""
     spark = case_sensitive_session(spark)
-    run = _preparation(spark, folder)
-    try:
+    with _prepared(spark, folder) as run:
         written = run.write_outputs(new_run_folder(spark, "prepare_manifest"))
-    finally:
-        run.release()
     return spark.read.parquet(written["model"])
 
 
@@ -267,11 +275,8 @@ def final_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row run summary, written as one JSON document."""
-    run = _preparation(spark, folder)
-    try:
+    with _prepared(spark, folder) as run:
         path = sinks.write_json_document(run.run_summary(), f"{new_run_folder(spark, 'run_summary')}/summary")
-    finally:
-        run.release()
     return spark.read.schema(prep.RUN_SUMMARY_SCHEMA).json(path)
 
 
@@ -462,11 +467,13 @@ def _model_features(rows: DataFrame) -> list[str]:
 
 def survival_logistic_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the L2 logistic regression of survival on the training rows; the model is saved."""
-    rows = train_test.TrainTestPreparation(_manifest(spark, folder)).model_rows()
+    split = train_test.TrainTestPreparation(_manifest(spark, folder))
+    rows = split.model_rows()
     train = rows.where(F.col("Split") == train_test.TRAIN)
     weights = model.fit_logistic(
         train, _model_features(rows), prep.LABEL, save_to=f"{new_run_folder(spark, 'survival_logistic_model')}/model"
     )
+    split.release()
     return model.weights_frame(spark, weights)
 
 

@@ -30,9 +30,10 @@ def monthly_drift(rows: DataFrame, baseline_end: str) -> DataFrame:
     """(month, feature, rows, psi) for every month from ``baseline_end`` (a date) on.
 
     ``rows`` are distinct manifest rows with NaN as NULL. A missing value is a
-    bucket of its own; psi is NULL if no row was loaded before ``baseline_end``.
+    bucket of its own; psi is NULL if no row was loaded before ``baseline_end``. Rows
+    without a load time belong to no month and are left out.
     """
-    rows = rows.select(
+    rows = rows.where(F.col("LoadedAt").isNotNull()).select(
         "LoadedAt", "Pclass", "Sex", "Embarked", title("Name").alias("Title"), deck("Cabin").alias("Deck"), *MEASURES
     )
     in_baseline = F.col("LoadedAt") < F.lit(baseline_end).cast("timestamp_ntz")

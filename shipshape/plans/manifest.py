@@ -44,7 +44,7 @@ from shipshape.operators.encode import (
     standardized,
 )
 from shipshape.operators.joins import HOT_KEY_ROWS, join_skewed_key_stats, localize_small
-from shipshape.operators.outliers import Fence, fences_frame, fit_fences, outlier_reason, outlier_summary
+from shipshape.operators.outliers import Fence, fences_frame, fit_fences, outlier_summary, split_outliers
 from shipshape.operators.profile import missing_from_quality, positional, quality_report
 from shipshape.operators.stats import ONE_TASK_ROWS, accuracy_for, column_modes, exact_quantiles, grouped_quantiles
 from shipshape.sources import sinks
@@ -274,19 +274,11 @@ def fit_imputation(base: DataFrame, row_bound: int | None = None) -> tuple[DataF
 
 
 def readable_rows(featured: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    keep = F.lit(True)
-    for f in fences:
-        if f.lower is not None:
-            keep = keep & ~outside(f.feature, f.lower, f.upper)
-    return featured.where(keep)
+    return split_outliers(featured, fences)[0]
 
 
 def removed_rows(featured: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    any_out = F.lit(False)
-    for f in fences:
-        if f.lower is not None:
-            any_out = any_out | outside(f.feature, f.lower, f.upper)
-    return featured.where(any_out).withColumn("OutlierReason", outlier_reason(fences))
+    return split_outliers(featured, fences)[1]
 
 
 def fit_preparation(base: DataFrame, multipliers: Sequence[float] = MULTIPLIERS, row_bound: int | None = None) -> FittedStats:

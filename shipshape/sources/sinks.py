@@ -44,7 +44,3 @@ def write_json_document(df: DataFrame, path: str, mode: str = "errorifexists") -
     """A one-row result as one JSON document, NULL fields kept."""
     df.coalesce(1).write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
-
-
-def read_csv_report(spark, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
