@@ -492,6 +492,15 @@ def survival_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("fold", "test_rows", "skipped_rows", "accuracy", "log_loss", "auc")
 
 
+def engineered_feature_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Log loss of the survival model on the test rows, with all features and without each engineered one."""
+    run = train_test.TrainTestPreparation(_manifest(spark, folder))
+    try:
+        return train_test.feature_values(run)
+    finally:
+        run.release()
+
+
 def _voyages_prepared(spark: SparkSession, folder: str, job: str) -> dict[str, str]:
     run = by_voyage.VoyagePreparation(_manifest(spark, folder))
     try:
