@@ -3,14 +3,14 @@
 A delivery's lines may be spread over several micro-batches, and its header
 may arrive after some of its data lines. Each batch therefore:
 
-1. stores the headers it received;
-2. takes its own data lines plus the lines still waiting from earlier
-   batches, and parses those whose delivery has a header by now (the same
-   expressions as the batch ingestion), writing rows and quarantined lines;
-3. stores the lines still without a header as the new waiting set.
+1. parses its data lines whose delivery has a header by now, in this batch or an
+   earlier one (the same expressions as the batch ingestion);
+2. stores the others as waiting;
+3. parses the waiting lines of deliveries whose first header it brought.
 
-All state lives in per-batch folders, so a replayed batch rewrites the same
-files. Once no more lines will come, those still waiting for a header are
+Headers and waiting lines are kept split by a hash of their delivery, so a batch
+reads only the parts of its own deliveries, and a replayed batch rewrites the
+same files. Once no more lines will come, those still waiting for a header are
 quarantined too, and rows and quarantine equal those of the batch ingestion.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shipshape.operators.joins import checked_broadcast
 from shipshape.sources import csv_lines
-from shipshape.streaming.common import CSV_LINE_SCHEMA, BatchTable
+from shipshape.streaming.common import CSV_LINE_SCHEMA, BatchTable, SplitState
 
 ROWS_SCHEMA = (
     "PassengerId bigint, Survived bigint, Pclass bigint, Name string, Sex string, Age double, SibSp bigint, "
@@ -33,50 +33,55 @@ QUARANTINE_SCHEMA = "file_name string, received_at timestamp_ntz, line_no bigint
 
 
 class CsvIngestStream:
-    def __init__(self, root: str):
-        self.header_lines = BatchTable(f"{root}/headers", CSV_LINE_SCHEMA)
-        self.waiting = BatchTable(f"{root}/waiting", CSV_LINE_SCHEMA)
+    def __init__(self, root: str, parts: int = 32):
+        self.header_lines = SplitState(f"{root}/headers", CSV_LINE_SCHEMA, csv_lines.DELIVERY, parts)
+        self.waiting = SplitState(f"{root}/waiting", CSV_LINE_SCHEMA, csv_lines.DELIVERY, parts)
         self.rows = BatchTable(f"{root}/rows", ROWS_SCHEMA)
         self.quarantine = BatchTable(f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.progress = BatchTable(f"{root}/progress", "lines bigint")
 
     def writer(self, lines: DataFrame):
-        spark = lines.sparkSession
-        for t in (self.header_lines, self.waiting, self.rows, self.quarantine):
-            t.initialise(spark)
+        for t in (self.rows, self.quarantine, self.progress):
+            t.initialise(lines.sparkSession)
         return lines.writeStream.foreachBatch(self._batch)
 
     def _batch(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        text = csv_lines.clean_line("line")
-        kind = csv_lines.line_kind(text, F.col("line_no"))
+        kind = csv_lines.line_kind(csv_lines.clean_line("line"), F.col("line_no"))
         tagged = df.select("file_name", "received_at", "line_no", "line", kind.alias("kind")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
+        delivery = csv_lines.DELIVERY
         try:
-            self.header_lines.write(tagged.where(F.col("kind") == "header").drop("kind"), batch_id)
-            known = csv_lines.headers(csv_lines.classified(self.header_lines.upto(spark, batch_id)))
-            known = checked_broadcast(known)
-            candidates = tagged.where(F.col("kind") == "data").drop("kind").unionByName(
-                self.waiting.at(spark, batch_id - 1)
-            )
-            ready = candidates.join(known.select(*csv_lines.DELIVERY), csv_lines.DELIVERY, "left_semi")
-            still = candidates.join(known.select(*csv_lines.DELIVERY), csv_lines.DELIVERY, "left_anti")
-            parsed = csv_lines.parse_with_headers(csv_lines.classified(ready), known)
-            rows, bad = csv_lines.split_parsed(parsed)
+            came, data = (tagged.where(F.col("kind") == k).drop("kind") for k in ("header", "data"))
+            earlier = self.header_lines.near(tagged, batch_id)
+            known = checked_broadcast(csv_lines.headers(csv_lines.classified(came.unionByName(earlier))))
+            # a header that is sent again must not parse its delivery's waiting lines again
+            first_headers = came.select(*delivery).distinct().join(earlier, delivery, "left_anti")
+            waited = self.waiting.near(first_headers, batch_id).join(first_headers, delivery, "left_semi")
+            ready = data.join(known, delivery, "left_semi").unionByName(waited)
+            rows, bad = csv_lines.split_parsed(csv_lines.parse_with_headers(csv_lines.classified(ready), known))
             self.rows.write(rows, batch_id)
             self.quarantine.write(bad, batch_id)
-            self.waiting.write(still, batch_id)
+            self.waiting.add(data.join(known, delivery, "left_anti"), batch_id)
+            self.header_lines.add(came, batch_id)
+            # one row for every batch, also for one that parsed nothing
+            self.progress.write(tagged.agg(F.count(F.lit(1)).alias("lines")), batch_id)
         finally:
             tagged.unpersist()
 
     def parsed_rows(self, spark: SparkSession) -> DataFrame:
         return self.rows.all(spark)
 
+    def without_header(self, spark: SparkSession) -> DataFrame:
+        """Lines read so far whose delivery has no header yet."""
+        last = self.progress.last_batch(spark)
+        return self.waiting.upto(spark, last).join(self.header_lines.upto(spark, last), csv_lines.DELIVERY, "left_anti")
+
     def quarantined(self, spark: SparkSession, ended: bool = False) -> DataFrame:
         """Lines that could not be parsed; once the stream has ended, also those whose header never came."""
         found = self.quarantine.all(spark)
         if not ended:
             return found
-        waiting = csv_lines.classified(self.waiting.latest(spark))
+        waiting = csv_lines.classified(self.without_header(spark))
         _, bad = csv_lines.split_parsed(csv_lines.parse_with_headers(waiting, csv_lines.headers(waiting)))
         return found.unionByName(bad)

@@ -1,9 +1,9 @@
 """The column quality report of the manifest kept current as rows arrive.
 
 Row and missing counts add up batch by batch. Exact distinct counts need
-the set of values seen so far: every batch anti-joins its distinct (column,
-value) pairs with the pairs stored by earlier batches, stores the new ones
-and adds their number. The example value is the present value with the
+the set of values seen so far. It is kept split by a hash of (column, value):
+every batch looks its own pairs up in the parts they fall in, stores the new
+ones and adds their number. The example value is the present value with the
 smallest (LoadedAt, PassengerId) so far, kept with its ordering key. After
 each batch the report table holds the report over all rows read so far.
 """
@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from shipshape.functions.columns import round_half_even
 from shipshape.sources.tables import MANIFEST_COLUMNS
-from shipshape.streaming.common import BatchTable
+from shipshape.streaming.common import BatchTable, SplitState
 
 _ORDER = "struct<LoadedAt: timestamp_ntz, PassengerId: bigint>"
 STATE_SCHEMA = (
@@ -41,31 +41,30 @@ def _long_form(df: DataFrame) -> DataFrame:
 
 
 class QualityProfileStream:
-    def __init__(self, root: str):
-        self.values = BatchTable(f"{root}/values", VALUES_SCHEMA)
+    def __init__(self, root: str, parts: int = 32):
+        self.values = SplitState(f"{root}/values", VALUES_SCHEMA, ["idx", "value"], parts)
         self.state = BatchTable(f"{root}/report", STATE_SCHEMA)
 
     def writer(self, rows: DataFrame):
         spark = rows.sparkSession
-        self.values.initialise(spark)
         self.state.initialise(spark)
         return rows.writeStream.foreachBatch(self._batch)
 
     def _batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        present = F.col("value").isNotNull()
         long = _long_form(df.select(*MANIFEST_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        seen = long.where(present).select("idx", "value").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        new = seen.join(self.values.near(seen, batch_id), ["idx", "value"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            present = F.col("value").isNotNull()
             batch = long.groupBy("idx").agg(
                 F.count(F.lit(1)).alias("b_rows"),
                 F.count_if(present).alias("b_present"),
                 F.min_by("value", F.when(present, F.col("ord"))).alias("b_example"),
                 F.min(F.when(present, F.col("ord"))).alias("b_order"),
             )
-            seen = long.where(present).select("idx", "value").distinct()
-            new = seen.join(self.values.before(spark, batch_id), ["idx", "value"], "left_anti")
-            self.values.write(new, batch_id)
-            new_counts = self.values.at(spark, batch_id).groupBy("idx").agg(F.count(F.lit(1)).alias("b_new"))
+            self.values.add(new, batch_id)
+            new_counts = new.groupBy("idx").agg(F.count(F.lit(1)).alias("b_new"))
             previous = self.state.at(spark, batch_id - 1)
             names = spark.createDataFrame(
                 [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.select(*MANIFEST_COLUMNS).schema.fields)],
@@ -95,7 +94,8 @@ class QualityProfileStream:
             )
             self.state.write(report.coalesce(1), batch_id)
         finally:
-            long.unpersist()
+            for kept in (new, seen, long):
+                kept.unpersist()
 
     def report(self, spark: SparkSession) -> DataFrame:
         """The quality report over every row read so far."""

@@ -137,4 +137,47 @@ def test_csv_stream_with_headers_arriving_late(spark, sf0001, tmp_path):
     rows, bad = csv_lines.parse_manifest_lines(spark.read.parquet(path))
     assert diff_rows([tuple(r) for r in job.parsed_rows(spark).collect()], [tuple(r) for r in rows.collect()]) == []
     assert diff_rows([tuple(r) for r in job.quarantined(spark).collect()], [tuple(r) for r in bad.collect()]) == []
-    assert spark.read.parquet(str(tmp_path / "tables" / "waiting")).where(F.col("batch") == 2).count() == 0
+    assert job.without_header(spark).count() == 0
+
+
+def test_headers_sent_again_and_lines_without_any(spark, tmp_path):
+    # lines made up for the test: a's header comes after its first line, and then once more; b's never comes
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    batches = [
+        [("a", 2, "1,0,3,x,male,1,0,0,t,1,,S"), ("b", 2, "2,0,3,y,male,1,0,0,t,1,,S")],
+        [("a", 1, header)],
+        [("a", 1, header), ("a", 3, "3,1,1,z,female,2,0,0,u,2,,C")],
+        [("b", 3, "4,0,3,w,male,1,0,0,t,1,,S")],
+    ]
+    job = csv_ingest.CsvIngestStream(str(tmp_path / "tables"))
+    for t in (job.rows, job.quarantine, job.progress):
+        t.initialise(spark)
+    schema = "file_name string, line_no bigint, line string"
+    for i in (0, 1, 1, 2, 3):  # the second batch is replayed
+        lines = spark.createDataFrame(batches[i], schema).withColumn("received_at", F.lit("2026-01-01").cast("timestamp_ntz"))
+        job._batch(lines, i)
+    assert sorted(r.PassengerId for r in job.parsed_rows(spark).collect()) == [1, 3]
+    assert job.quarantined(spark).count() == 0
+    left = job.quarantined(spark, ended=True).collect()
+    assert sorted((r.line_no, r.reason) for r in left) == [(2, "missing header"), (3, "missing header")]
+
+
+def test_split_state_keeps_each_row_once_and_reads_only_its_parts(spark, tmp_path):
+    state = common.SplitState(str(tmp_path / "state"), "k bigint", ["k"], parts=4)
+    state.MERGED_BATCHES = 2
+    for batch in range(9):
+        state.add(spark.range(batch * 10, batch * 10 + 10).toDF("k"), batch)
+        assert sorted(r.k for r in state.upto(spark, batch).collect()) == list(range(batch * 10 + 10))
+    state.add(spark.range(80, 90).toDF("k"), 8)  # replayed
+    assert state.folders(9) == [9, 8]
+    one = spark.createDataFrame([(5,)], "k bigint")
+    near = {r.k for r in state.near(one, 9).collect()}
+    assert 5 in near and len(near) < 60
+
+
+def test_split_state_covers_every_batch_once(spark):
+    state = common.SplitState("unused", "k bigint", ["k"])
+    for batches in range(700):
+        covered = sorted(b for n in state.folders(batches) for b in range(n - state._width(n), n))
+        assert covered == list(range(batches))
+        assert len(state.folders(batches)) <= 7 * 4
