@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shipshape.functions.columns import with_nan_as_null
 from shipshape.operators.joins import checked_broadcast
 from shipshape.operators import diagnostics, duplicates, encode, graph, model, outliers, profile, stats
-from shipshape.plans import backtest, by_voyage, corrections, drift, parties, periods, rules, train_test
+from shipshape.plans import backtest, bookings, by_voyage, corrections, drift, parties, periods, rules, train_test
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
@@ -658,6 +658,11 @@ def party_fare_per_person(spark: SparkSession, folder: str) -> DataFrame:
     return parties.party_fares(rows, travel_party_components(spark, folder))
 
 
+def double_booked_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of passengers of one voyage with nearly the same name and no conflicting ages: likely booked twice."""
+    return bookings.double_bookings(_manifest(spark, folder))
+
+
 def passenger_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every passenger record with the period it was valid, written as a table."""
     rows, _ = csv_lines.parse_manifest_lines(_csv_lines(spark, folder))
