@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shipshape.functions.columns import with_nan_as_null
 from shipshape.operators.joins import checked_broadcast
 from shipshape.operators import diagnostics, duplicates, encode, graph, model, outliers, profile, stats
-from shipshape.plans import backtest, bookings, by_voyage, corrections, drift, parties, periods, rules, train_test
+from shipshape.plans import backtest, bookings, by_voyage, corrections, departures, drift, parties, periods, rules, train_test
 from shipshape.plans import manifest as prep
 from shipshape.plans import voyages as voyage_plans
 from shipshape.sources import csv_lines, sinks
@@ -670,6 +670,17 @@ def passenger_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sinks.write_table(history, f"{new_run_folder(spark, 'passenger_history')}/history"))
 
 
+def departure_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers as recorded at departure, gaps filled from earlier voyages only, with today's label; written as a table."""
+    out = new_run_folder(spark, "departure_training_table")
+    manifest = _manifest(spark, folder)
+    rows, _ = csv_lines.parse_manifest_lines(_csv_lines(spark, folder))
+    recorded = departures.recorded_at_departure(manifest, corrections.version_history(manifest, rows), _voyages(spark, folder))
+    recorded = spark.read.parquet(sinks.write_table(recorded, f"{out}/recorded"))
+    featured = spark.read.parquet(sinks.write_table(departures.with_features(recorded), f"{out}/featured"))
+    return spark.read.parquet(sinks.write_table(departures.training_table(featured), f"{out}/training"))
+
+
 def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What the CSV corrections change in the readable table; the merged manifest, the new table and the changes are written."""
     out = new_run_folder(spark, "correction_impact")
