@@ -6,12 +6,14 @@ pass over each text, and around each exact hit the whole item is verified with
 Myers' bit-parallel edit distance. Items and texts are compared by their
 letters and digits only, lower-cased, with single spaces between words.
 
-Short items are common by chance inside longer words and near other short
-texts, so they count only unchanged and from one word border to another.
+An item of a few common words stands in clean documents too. Whether documents
+must go for an item is therefore judged by how often its words would follow each
+other by chance, going by how frequent they are in the documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,16 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.llm.tables import map_rows, read
+from shipshape.session import cut_lineage
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 14
 #: Items that are searched for in one pass; a larger benchmark takes several.
 ITEMS_PER_PASS = 20_000
-#: Characters below which an item must occur unchanged, as whole words.
-MIN_CHARS = 30
+#: Items of so many words don't occur by chance: were each word one in ten, the documents would need 10^17 words.
+TELLING_WORDS = 20
+#: Places where an item's words may be expected by chance for it to count still.
+CHANCE_PLACES = 0.001
 _WORD = re.compile(r"[^\W_]+")
 #: Letters of scripts without spaces between words: Thai to Myanmar, Khmer, kana, and Chinese characters.
-_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED_LETTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{_UNSPACED_LETTERS}]")
+#: Words as they are counted: in unspaced scripts every letter is one.
+_COUNTED = rf"[{_UNSPACED_LETTERS}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED_LETTERS}]]+"
 
 
 def normalised(text: str | None) -> str:
@@ -39,11 +47,6 @@ def normalised(text: str | None) -> str:
     return " ".join(_WORD.findall((text or "").lower()))
 
 
-def is_telling(item: str) -> bool:
-    """Whether a normalised item is long enough not to occur by chance; a letter of an unspaced script counts as three."""
-    return len(item) + 2 * len(_UNSPACED.findall(item)) >= MIN_CHARS
-
-
 def _is_border(text: str, at: int) -> bool:
     """Whether a word can end or begin before this character; in unspaced scripts one can anywhere."""
     around = text[max(0, at - 1) : at + 1]
@@ -78,7 +81,7 @@ class Searcher:
     """Finds a set of items (id, normalised text) in normalised texts."""
 
     def __init__(self, items: list[tuple[object, str]], chars_per_edit: int = CHARS_PER_EDIT) -> None:
-        self.items = [(key, text, max(1, len(text) // chars_per_edit) if len(text) >= MIN_CHARS else 0) for key, text in items]
+        self.items = [(key, text, len(text) // chars_per_edit) for key, text in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -119,17 +122,13 @@ class Searcher:
                 yield key, *best
 
 
-def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT, only_telling: bool = False
-) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """(doc_id, item_id, edits, end_char): every benchmark item found in every document.
 
-    Items shorter than ``MIN_CHARS`` after normalisation are found only
-    unchanged and as whole words, and with ``only_telling`` those that may occur
-    by chance are left out. Items without letters and digits, nulls among them,
-    are not looked for; null texts contain nothing. ``end_char`` counts characters
-    of the normalised text. Repeated items are each reported; repeated
-    documents too. The items are the query set: they go to all executors in
+    Items too short for one edit are found only as whole words. Items without
+    letters and digits, nulls among them, are not looked for; null texts contain
+    nothing. ``end_char`` counts characters of the normalised text. Repeated items
+    are each reported; repeated documents too. The items are the query set: they go to all executors in
     passes of a fixed size.
     """
     spark = docs.sparkSession
@@ -137,7 +136,7 @@ def benchmark_hits(
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int, end_char long"
     found = spark.createDataFrame([], schema)
     items = ((r[0], normalised(r[1])) for r in benchmark.select("item_id", "text").toLocalIterator())
-    items = (x for x in items if x[1] and (is_telling(x[1]) or not only_telling))
+    items = (x for x in items if x[1])
     while some := list(islice(items, ITEMS_PER_PASS)):
         sent, built = spark.sparkContext.broadcast(some), []
 
@@ -151,14 +150,38 @@ def benchmark_hits(
     return found
 
 
+def telling_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark rows whose words would hardly follow each other by chance in these documents.
+
+    Expected places are the number of all words times the share of each word of
+    the item. Only words of items with fewer than ``TELLING_WORDS`` words need counting.
+    """
+    items = benchmark.select("text", F.regexp_extract_all(F.lower("text"), F.lit(_COUNTED), 0).alias("words"))
+    short = items.where(F.size("words").between(1, TELLING_WORDS - 1)).distinct()
+    if short.isEmpty():
+        return benchmark
+    wanted = short.select(F.explode("words").alias("word")).distinct().withColumn("wanted", F.col("word"))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_COUNTED), 0)).alias("word"))
+    every = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = every.join(wanted, "word", "left").groupBy("wanted").agg(F.sum("n").alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 1
+        share = F.coalesce(F.log(F.col("n") / total), F.lit(float("-inf")))
+        places = short.select("text", F.explode("words").alias("wanted")).join(counts, "wanted", "left").groupBy("text").agg(F.sum(share).alias("share"))
+        common = cut_lineage(places.where(F.col("share") + math.log(total) >= math.log(CHANCE_PLACES)).select("text"))
+    finally:
+        counts.unpersist()
+    return benchmark.join(common, "text", "left_anti")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item; rows without a doc_id are judged by their own text.
 
-    All rows that share a doc_id go if one of them contains an item. Items so
-    short that clean documents hold them by chance do not count.
+    All rows that share a doc_id go if one of them contains an item. Items of
+    which clean documents hold the words by chance don't count (``telling_items``).
     """
     keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), F.sha2("text", 256))))
-    hits = benchmark_hits(keyed.select(F.col("__key").alias("doc_id"), "text"), benchmark, only_telling=True)
+    hits = benchmark_hits(keyed.select(F.col("__key").alias("doc_id"), "text"), telling_items(docs, benchmark))
     return keyed.join(hits.select(F.col("doc_id").alias("__key")).distinct(), "__key", "left_anti").select(*docs.columns)
 
 

@@ -121,13 +121,24 @@ def test_benchmark_item_with_edits_is_found(spark):
     assert sorted(r.doc_id for r in benchmark_matches.drop_contaminated(docs, benchmark).collect()) == [2, 3]
 
 
-def test_short_benchmark_items_are_found_as_whole_words(spark):
-    texts = ["So: who wrote Hamlet? A poet.", "Who wrote Hamlets", "他问：请问光合作用需要什么条件呢？", None, "who wrote, hamlet"]
+def test_short_benchmark_items_are_found_with_edits_or_as_whole_words(spark):
+    texts = ["So: who wrote Hamlet? A poet.", "Who wrotte Hamlet", "他问：请问光合作用需要什么条件呢？", None, "who wrote, hamlet", "yes men", "eyes"]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
-    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "光合作用需要什么条件？"), (3, "?!")], "item_id int, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "光合作用需要什么条件？"), (3, "?!"), (4, "Yes")], "item_id int, text string")
     hits = {(r.doc_id, r.item_id, r.edits, r.end_char) for r in benchmark_matches.benchmark_hits(docs, benchmark).collect()}
-    assert hits == {(0, 1, 0, 19), (2, 2, 0, 15), (4, 1, 0, 16)}
-    assert sorted(r.doc_id for r in benchmark_matches.drop_contaminated(docs, benchmark).collect()) == [0, 1, 3, 4]
+    assert hits == {(0, 1, 0, 19), (1, 1, 1, 17), (2, 2, 0, 15), (4, 1, 0, 16), (5, 4, 0, 3)}
+
+
+def test_documents_go_for_short_items_of_rare_words_only(spark):
+    plain = "in the end the ship was late and the end of the day came in the rain"
+    texts = [*[plain] * 50, "So: who wrotte Hamlet?", "请问光合作用需要什么条件呢？", "In the end, yes.", None, ""]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
+    items = ["Who wrote Hamlet?", "光合作用需要什么条件？", "In the end", "Yes", None, "", "never found here"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    kept = {r.doc_id for r in benchmark_matches.drop_contaminated(docs, benchmark).collect()}
+    assert set(range(len(texts))) - kept == {50, 51}
+    assert benchmark_matches.drop_contaminated(docs.limit(0), benchmark).count() == 0
+    assert benchmark_matches.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
 def test_common_lines_stay_in_the_last_document_only(spark):
