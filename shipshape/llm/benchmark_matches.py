@@ -30,8 +30,9 @@ from shipshape.session import cut_lineage
 CHARS_PER_EDIT = 14
 #: Items that are searched for in one pass; a larger benchmark takes several.
 ITEMS_PER_PASS = 20_000
-#: Items of so many words don't occur by chance: were each word one in ten, the documents would need 10^17 words.
-TELLING_WORDS = 20
+#: Items of so many words don't occur by chance: were each word one in fifty, as the ten most frequent ones of English
+#: are on average, the documents would need 10^17 words.
+TELLING_WORDS = 12
 #: Places where an item's words may be expected by chance for it to count still.
 CHANCE_PLACES = 0.001
 _WORD = re.compile(r"[^\W_]+")
