@@ -6,6 +6,8 @@ import itertools
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from shipshape import jobs
 from shipshape.plans import bookings
 
@@ -45,6 +47,20 @@ def test_double_bookings_equal_all_pairs(spark):
     assert {(901, 902, 9, 0), (903, 904, 9, 1), (904, 905, 9, 1)} <= {tuple(r) for r in found}
 
 
+def test_close_names_equal_all_pairs_however_many_share_two_thirds(spark):
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choice("abé\U0001f6a2") for _ in range(rng.randint(1, 6))) for _ in range(300)})
+    expected = {(1, a, b) for a, b in itertools.permutations(names, 2) if _one_edit(a, b)}
+    table = spark.createDataFrame([(1, n) for n in names], "g long, name string")
+    for few in (0, 8, 1000):
+        found = [tuple(r) for r in bookings.close_names(table, "g", "name", few).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
+def test_names_are_looked_up_by_few_keys(spark):
+    assert len(spark.range(1).select(bookings._two_thirds(F.lit("x" * 400))).first()[0]) <= 6
+
+
 def test_double_bookings_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "PassengerId long, VoyageId long, Name string, Age double")
     assert bookings.double_bookings(empty).count() == 0
