@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shipshape import jobs
 from shipshape.operators import model
@@ -43,3 +44,23 @@ def test_value_of_features_is_measured_against_the_full_model(spark, sf0001):
     assert full["log_loss"] == pytest.approx(_metrics(scores)[1], rel=1e-6) and full["loss_added"] == 0
     assert all(r["loss_added"] == pytest.approx(r["log_loss"] - full["log_loss"]) for r in values.values())
     assert values["Title"]["log_loss"] != full["log_loss"]
+
+
+def test_rows_are_packed_once_for_fits_with_any_of_their_features(spark):
+    rng = random.Random(11)
+    rows = [(rng.random(), rng.randint(0, 1), rng.gauss(0, 1), rng.randint(0, 1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b long, c double, y long").repartition(3)
+    blocks = model.feature_blocks(df, ["a", "b", "c"], "y")
+    # a flag takes one byte a row, a number eight
+    size = blocks.agg(F.sum("rows"), F.sum(F.length("flags")), F.sum(F.length("numbers"))).first()
+    assert tuple(size) == (3000, 2 * 3000, 2 * 8 * 3000)
+    for used in (["a", "b", "c"], ["c", "a"]):
+        alone = dict(model.fit_logistic(df.select(*used, "y"), used, "y"))
+        assert dict(model.fit_blocks(blocks, ["a", "b", "c"], used)) == pytest.approx(alone, abs=1e-9)
+    blocks.unpersist()
+
+
+def test_rows_with_gaps_are_not_fitted(spark):
+    df = spark.createDataFrame([(1.0, 1), (None, 0), (2.0, None)], "a double, y long")
+    with pytest.raises(ValueError, match="2 rows"):
+        model.fit_logistic(df, ["a"], "y")
