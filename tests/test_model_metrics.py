@@ -64,3 +64,10 @@ def test_rows_with_gaps_are_not_fitted(spark):
     df = spark.createDataFrame([(1.0, 1), (None, 0), (2.0, None)], "a double, y long")
     with pytest.raises(ValueError, match="2 rows"):
         model.fit_logistic(df, ["a"], "y")
+
+
+def test_feature_values_pack_the_rows_once_for_all_fits(spark, sf0001, monkeypatch):
+    packed, pack = [], model.feature_blocks
+    monkeypatch.setattr(model, "feature_blocks", lambda *args: packed.append(args) or pack(*args))
+    assert jobs.engineered_feature_value(spark, sf0001).count() == 8
+    assert len(packed) == 1
