@@ -28,6 +28,9 @@ HOT_KEY_ROWS = 100_000
 # A hot key holds at least this share of all rows, which bounds how many there can be.
 HOT_KEY_SHARE = 1_000
 
+# Groups of keys that are counted first when hot keys are looked for.
+KEY_GROUPS = 65_536
+
 
 def checked_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Hint a broadcast only when the table has at most ``max_rows`` rows (counted, not guessed)."""
@@ -94,3 +97,20 @@ def join_skewed_key_stats(
     hot_part = df.join(hot_stats, keys, "inner")
     rest = df.join(hot_stats.select(keys), keys, "left_anti").join(stats.where(~is_hot), keys, how)
     return hot_part.unionByName(rest)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The keys that at least ``hot_rows`` rows and a thousandth of all rows have, as a local table.
+
+    Rows are counted by groups of keys first, and key by key only in groups that
+    are large enough to hold a hot one, so hardly anything is shuffled.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    large = F.collect_list(F.when(F.col("n") >= hot_rows, F.struct("g", "n")))
+    total, groups = df.groupBy(group.alias("g")).agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n"), large).first()
+    least = max(hot_rows, (total or 0) // HOT_KEY_SHARE)
+    groups = [g for g, n in groups if n >= least]
+    found = []
+    if groups:
+        found = df.where(group.isin(groups)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select(*keys).collect()
+    return df.sparkSession.createDataFrame(found, df.select(*keys).schema)

@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import outside_cols, with_nan_as_null
+from shipshape.operators.duplicates import distinct_with_group_sizes
 from shipshape.operators.encode import fit_levels, one_hot_columns
-from shipshape.operators.joins import join_skewed_key_stats, join_small_stats
+from shipshape.operators.joins import join_small_stats
 from shipshape.operators.stats import grouped_quantiles
 from shipshape.plans import manifest as prep
 from shipshape.session import case_sensitive
@@ -43,12 +44,10 @@ AUDIT_COLUMNS = [
 
 def featured_by_voyage(manifest: DataFrame, row_bound: int | None = None) -> DataFrame:
     """De-duplicated rows with features; ticket groups counted within the voyage."""
-    rows = with_nan_as_null(manifest.select(GROUP, *PASSENGER_COLUMNS), ["Age", "Fare"]).distinct()
-    tickets = rows.where(F.col("Ticket").isNotNull()).groupBy(GROUP, "Ticket").agg(F.count(F.lit(1)).alias("TicketGroupSize"))
-    featured = rows.select(GROUP, *PASSENGER_COLUMNS, *prep.row_features())
-    joined = join_skewed_key_stats(featured, tickets, [GROUP, "Ticket"], "TicketGroupSize", "left", row_bound=row_bound)
+    rows = with_nan_as_null(manifest.select(GROUP, *PASSENGER_COLUMNS), ["Age", "Fare"])
+    rows = distinct_with_group_sizes(rows, [GROUP, "Ticket"], "TicketGroupSize", row_bound=row_bound)
     fare = (F.col("Fare") / F.col("TicketGroupSize")).alias("FarePerPerson")
-    return joined.select("*", fare).select(GROUP, *prep.FEATURED_COLUMNS)
+    return rows.select("*", *prep.row_features(), fare).select(GROUP, *prep.FEATURED_COLUMNS)
 
 
 class VoyagePreparation:

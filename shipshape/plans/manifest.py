@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from shipshape.functions.columns import outside, with_nan_as_null
 from shipshape.functions.text import deck, presence_flag, title, title_token
 from shipshape.operators.checks import output_checks, require_passed
+from shipshape.operators.duplicates import distinct_with_group_sizes
 from shipshape.operators.encode import (
     Scale,
     fit_levels,
@@ -43,7 +44,7 @@ from shipshape.operators.encode import (
     scales_frame,
     standardized,
 )
-from shipshape.operators.joins import HOT_KEY_ROWS, join_skewed_key_stats, localize_small
+from shipshape.operators.joins import HOT_KEY_ROWS, localize_small
 from shipshape.operators.outliers import Fence, fences_frame, fit_fences, outlier_summary, split_outliers
 from shipshape.operators.profile import missing_from_quality, positional, quality_report
 from shipshape.operators.stats import ONE_TASK_ROWS, accuracy_for, column_modes, exact_quantiles, grouped_quantiles
@@ -96,37 +97,16 @@ def row_features() -> list[Column]:
     ]
 
 
-def derive_features(rows: DataFrame, hot_rows: int = HOT_KEY_ROWS, row_bound: int | None = None) -> DataFrame:
-    """Add the derived columns to de-duplicated passenger rows.
+def featured_base(manifest: DataFrame, hot_rows: int = HOT_KEY_ROWS, row_bound: int | None = None) -> DataFrame:
+    """De-duplicated passenger rows with derived features, before imputation.
 
-    TicketGroupSize counts the rows sharing a non-null ticket. The counts are
-    aggregated map-side and joined back with the skew-aware join, because one
-    ticket (staff on a company pass) can hold a large share of all rows.
+    TicketGroupSize counts the rows sharing a non-null ticket. One ticket (staff
+    on a company pass) can hold a large share of all rows. ``row_bound`` is an upper
+    bound on the rows, if the caller knows one.
     """
-    with_row_features = rows.select(*PASSENGER_COLUMNS, *row_features())
-    counts = (
-        rows.where(F.col("Ticket").isNotNull())
-        .groupBy("Ticket")
-        .agg(F.count(F.lit(1)).alias("TicketGroupSize"))
-    )
-    joined = join_skewed_key_stats(
-        with_row_features, counts, "Ticket", "TicketGroupSize", "left", hot_rows, row_bound=row_bound
-    )
-    return joined.select(
-        *PASSENGER_COLUMNS,
-        "Title",
-        "FamilySize",
-        "IsAlone",
-        "TicketGroupSize",
-        (F.col("Fare") / F.col("TicketGroupSize")).alias("FarePerPerson"),
-        "CabinKnown",
-        "Deck",
-    )
-
-
-def featured_base(manifest: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """De-duplicated passenger rows with derived features, before imputation."""
-    return derive_features(passenger_rows(manifest).distinct(), hot_rows)
+    rows = distinct_with_group_sizes(passenger_rows(manifest), ["Ticket"], "TicketGroupSize", hot_rows, row_bound)
+    fare = (F.col("Fare") / F.col("TicketGroupSize")).alias("FarePerPerson")
+    return rows.select("*", *row_features(), fare).select(*FEATURED_COLUMNS)
 
 
 def title_tokens(rows: DataFrame) -> DataFrame:
@@ -323,14 +303,9 @@ class Preparation:
         if not persist:
             self.base = featured_base(manifest, hot_rows)
             return
-        # The input row count bounds every ticket's count, so small inputs skip the
-        # hot-ticket search. The distinct rows are cached while the ticket counts
-        # and the featured base are built from them, then released.
+        # The input row count bounds every ticket's count, so small inputs skip the hot-ticket search.
         self.input_rows = manifest.count()
-        rows = passenger_rows(manifest).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        self.base = derive_features(rows, hot_rows, row_bound=self.input_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        self.base.count()
-        rows.unpersist()
+        self.base = featured_base(manifest, hot_rows, self.input_rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def imputation(self) -> tuple[DataFrame, float | None, str | None, dict]:

@@ -255,3 +255,12 @@ def test_missing_report_from_quality_equals_direct(spark, sf0001):
     direct = profile.missing_report(m.select(*cols))
     derived = profile.missing_from_quality(profile.quality_report(m, order_by=["LoadedAt", "PassengerId"]), cols)
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, derived.collect()))
+
+
+def test_group_sizes_of_distinct_rows_with_hot_and_missing_keys(spark):
+    rows = [(1, "a")] * 9 + [(n, "a") for n in range(2, 8)] + [(1, "b"), (1, "b"), (2, "b"), (1, None), (1, None), (2, None)]
+    df = spark.createDataFrame(rows, "id long, ticket string")
+    expected = sorted([(n, "a", 7) for n in range(1, 8)] + [(1, "b", 2), (2, "b", 2), (1, None, None), (2, None, None)], key=str)
+    for hot_rows, row_bound in ((5, None), (1_000, None), (1_000, len(rows))):
+        found = duplicates.distinct_with_group_sizes(df, ["ticket"], "n", hot_rows, row_bound)
+        assert sorted(map(tuple, found.collect()), key=str) == expected

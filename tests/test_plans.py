@@ -40,3 +40,10 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
 def test_voyage_dimension_is_broadcast_after_its_size_check(spark, sf001):
     plan = _plan(jobs.late_manifest_rows(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_featured_rows_are_shuffled_once(spark, sf001):
+    run = prep.Preparation(spark.read.parquet(f"{sf001}/manifest.parquet"))
+    plan = _plan(run.base)
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Exchange hashpartitioning(Ticket" in plan
+    run.release()
