@@ -654,7 +654,7 @@ def prior_survival_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def party_fare_per_person(spark: SparkSession, folder: str) -> DataFrame:
     """Fare per person over whole travel parties instead of single tickets."""
-    rows = with_nan_as_null(_manifest(spark, folder), ["Age", "Fare"]).distinct()
+    rows = with_nan_as_null(_manifest(spark, folder), ["Fare"])
     return parties.party_fares(rows, travel_party_components(spark, folder))
 
 

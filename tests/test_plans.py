@@ -47,3 +47,7 @@ def test_featured_rows_are_shuffled_once(spark, sf001):
     plan = _plan(run.base)
     assert plan.count("Exchange hashpartitioning(") == 1 and "Exchange hashpartitioning(Ticket" in plan
     run.release()
+
+
+def test_party_fares_do_not_compare_whole_rows_again(spark, sf001):
+    assert "Name" not in _plan(jobs.party_fare_per_person(spark, sf001))
