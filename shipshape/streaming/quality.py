@@ -11,7 +11,7 @@ each batch the report table holds the report over all rows read so far.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -27,17 +27,32 @@ STATE_SCHEMA = (
 VALUES_SCHEMA = "idx int, value string"
 
 
-def _long_form(df: DataFrame) -> DataFrame:
-    """One row per (row, column): column index, value as text (NaN as NULL), and the row's order key."""
-    entries = []
-    for i, f in enumerate(df.schema.fields):
+def _as_text(df: DataFrame) -> list[Column]:
+    """The columns as text, NaN as NULL."""
+    values = []
+    for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (DoubleType, FloatType)):
             # NaN is missing; adding 0.0 folds -0.0 into 0.0 so equal numbers share one text.
             c = F.when(~F.isnan(c), c + F.lit(0.0))
-        entries.append(F.struct(F.lit(i).alias("idx"), c.cast("string").alias("value")))
-    order = F.struct(F.col("LoadedAt"), F.col("PassengerId"))
-    return df.select(F.inline(F.array(*entries)), order.alias("ord"))
+        values.append(c.cast("string"))
+    return values
+
+
+def _counted(df: DataFrame) -> DataFrame:
+    """Per column: rows, present values, and the first of these with its load time and passenger."""
+    order, values = F.struct("LoadedAt", "PassengerId"), _as_text(df)
+    found = [F.count(F.lit(1)).alias("rows")]
+    for i, v in enumerate(values):
+        found += [F.count(v).alias(f"n{i}"), F.min(F.when(v.isNotNull(), F.struct(order.alias("ord"), v.alias("value")))).alias(f"first{i}")]
+    entries = [
+        F.struct(
+            F.lit(i).alias("idx"), F.col("rows").alias("b_rows"), F.col(f"n{i}").alias("b_present"),
+            F.col(f"first{i}.value").alias("b_example"), F.col(f"first{i}.ord").alias("b_order"),
+        )
+        for i in range(len(values))
+    ]
+    return df.agg(*found).select(F.inline(F.array(*entries)))
 
 
 class QualityProfileStream:
@@ -52,22 +67,18 @@ class QualityProfileStream:
 
     def _batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        present = F.col("value").isNotNull()
-        long = _long_form(df.select(*MANIFEST_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-        seen = long.where(present).select("idx", "value").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        new = seen.join(self.values.near(seen, batch_id), ["idx", "value"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.select(*MANIFEST_COLUMNS)
+        entries = [F.struct(F.lit(i).alias("idx"), v.alias("value")) for i, v in enumerate(_as_text(rows))]
+        seen = rows.select(F.inline(F.array(*entries))).where("value is not null").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        # before the first batch there is nothing to look up
+        new = seen.join(self.values.near(seen, batch_id), ["idx", "value"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK) if batch_id else seen
         try:
-            batch = long.groupBy("idx").agg(
-                F.count(F.lit(1)).alias("b_rows"),
-                F.count_if(present).alias("b_present"),
-                F.min_by("value", F.when(present, F.col("ord"))).alias("b_example"),
-                F.min(F.when(present, F.col("ord"))).alias("b_order"),
-            )
+            batch = _counted(rows)
             self.values.add(new, batch_id)
             new_counts = new.groupBy("idx").agg(F.count(F.lit(1)).alias("b_new"))
             previous = self.state.at(spark, batch_id - 1)
             names = spark.createDataFrame(
-                [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.select(*MANIFEST_COLUMNS).schema.fields)],
+                [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(rows.schema.fields)],
                 "idx int, column string, dtype string",
             )
             merged = (
@@ -94,7 +105,7 @@ class QualityProfileStream:
             )
             self.state.write(report.coalesce(1), batch_id)
         finally:
-            for kept in (new, seen, long):
+            for kept in (new, seen):
                 kept.unpersist()
 
     def report(self, spark: SparkSession) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from pathlib import Path
 
@@ -181,3 +182,13 @@ def test_split_state_covers_every_batch_once(spark):
         covered = sorted(b for n in state.folders(batches) for b in range(n - state._width(n), n))
         assert covered == list(range(batches))
         assert len(state.folders(batches)) <= 7 * 4
+
+
+def test_quality_profile_keeps_only_different_values(spark, tmp_path, monkeypatch):
+    row = (1, 1, 3, "Doe, Mr. Jan", "male", 30.0, 0, 0, "A1", 5.0, None, "S", 7, dt.datetime(2026, 1, 1))
+    batch = spark.createDataFrame([row] * 20, common.MANIFEST_SCHEMA)
+    job, kept, persist = quality.QualityProfileStream(str(tmp_path / "state")), [], type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(df.count()) or persist(df, *level))
+    job.state.initialise(spark)
+    job._batch(batch, 0)
+    assert kept and max(kept) == 13
