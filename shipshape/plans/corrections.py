@@ -1,8 +1,8 @@
 """Merging corrected passenger records into the manifest, latest version winning.
 
-All versions of all passengers are unioned and reduced with one ``max_by``
-per PassengerId over an ordering struct (stamp, source rank, file, line).
-``max_by`` aggregates partially in every task, so a passenger with many
+All versions of all passengers are unioned and reduced with one maximum
+per PassengerId over structs that begin with what orders them (stamp, source
+rank, file, line). It aggregates partially in every task, so a passenger with many
 versions is reduced before the shuffle, and no join is needed: the voyage
 id is carried by the base (manifest) versions through the same aggregate.
 """
@@ -16,40 +16,34 @@ from pyspark.sql.types import NumericType
 from shipshape.sources.tables import PASSENGER_COLUMNS
 
 MERGED_COLUMNS = PASSENGER_COLUMNS + ["VoyageId", "UpdatedAt", "Source"]
+_VALUES = [c for c in PASSENGER_COLUMNS if c != "PassengerId"]
 
 # Source ranks: on equal stamps a CSV version beats a manifest version.
 _RANK = {"manifest": 0, "csv": 1}
 
 
-def _versions_from_table(table: DataFrame, stamp: str, source: str | None) -> DataFrame:
-    src = F.col("Source") if source is None else F.lit(source)
-    return table.select(
+def _all_versions(base: DataFrame, csv_rows: DataFrame, base_stamp: str) -> tuple[DataFrame, Column]:
+    """Every version of every passenger, and its values behind what orders them, so that the largest wins."""
+    merged_before = "Source" in base.columns and base_stamp == "UpdatedAt"
+    rank = F.when(F.col("Source") == "csv", _RANK["csv"]).otherwise(_RANK["manifest"]) if merged_before else F.lit(_RANK["manifest"])
+    base_v = base.select(
         *PASSENGER_COLUMNS,
         F.col("VoyageId"),
-        F.col(stamp).alias("__stamp"),
-        src.alias("__source"),
+        F.col(base_stamp).alias("__stamp"),
+        rank.alias("__rank"),
         F.lit("").alias("__file"),
         F.lit(-1).cast("long").alias("__line"),
-        F.lit(True).alias("__base"),
     )
-
-
-def _all_versions(base: DataFrame, csv_rows: DataFrame, base_stamp: str) -> tuple[DataFrame, Column]:
-    """Every version of every passenger, and the order in which later ones win."""
-    base_source = None if "Source" in base.columns and base_stamp == "UpdatedAt" else "manifest"
-    base_v = _versions_from_table(base, base_stamp, base_source)
     csv_v = csv_rows.select(
         *PASSENGER_COLUMNS,
         F.lit(None).cast("long").alias("VoyageId"),
         F.col("received_at").alias("__stamp"),
-        F.lit("csv").alias("__source"),
+        F.lit(_RANK["csv"]).alias("__rank"),
         F.col("file_name").alias("__file"),
         F.col("line_no").cast("long").alias("__line"),
-        F.lit(False).alias("__base"),
     )
     versions = base_v.unionByName(csv_v).where(F.col("PassengerId").isNotNull())
-    rank = F.when(F.col("__source") == "csv", F.lit(_RANK["csv"])).otherwise(F.lit(_RANK["manifest"]))
-    return versions, F.struct(F.col("__stamp"), rank, F.col("__file"), F.col("__line"))
+    return versions, F.struct("__stamp", "__rank", "__file", "__line", *_VALUES)
 
 
 def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "LoadedAt") -> DataFrame:
@@ -60,17 +54,14 @@ def merge_latest(base: DataFrame, csv_rows: DataFrame, base_stamp: str = "Loaded
     the same CSV rows again changes nothing. ``csv_rows`` are parsed CSV rows,
     stamped by received_at; among them the larger file_name, then line_no wins.
     """
-    versions, order = _all_versions(base, csv_rows, base_stamp)
-    payload = F.struct(*[F.col(c) for c in PASSENGER_COLUMNS], F.col("__stamp").alias("UpdatedAt"), F.col("__source").alias("Source"))
-    merged = versions.groupBy("PassengerId").agg(
-        F.max_by(payload, order).alias("w"),
-        F.max(F.when(F.col("__base"), F.col("VoyageId"))).alias("VoyageId"),
-    )
+    versions, version = _all_versions(base, csv_rows, base_stamp)
+    merged = versions.groupBy("PassengerId").agg(F.max(version).alias("w"), F.max("VoyageId").alias("VoyageId"))
     return merged.select(
-        *[F.col(f"w.{c}").alias(c) for c in PASSENGER_COLUMNS],
+        "PassengerId",
+        *[F.col(f"w.{c}").alias(c) for c in _VALUES],
         "VoyageId",
-        F.col("w.UpdatedAt").alias("UpdatedAt"),
-        F.col("w.Source").alias("Source"),
+        F.col("w.__stamp").alias("UpdatedAt"),
+        F.when(F.col("w.__rank") == _RANK["csv"], "csv").otherwise("manifest").alias("Source"),
     )
 
 
@@ -81,12 +72,14 @@ def version_history(manifest: DataFrame, csv_rows: DataFrame) -> DataFrame:
     version equal to the one before it is not a new one. Versions count from 1;
     valid_to is NULL for the last, which is the row that ``merge_latest`` keeps.
     """
-    versions, order = _all_versions(manifest, csv_rows, "LoadedAt")
-    stamped = versions.groupBy("PassengerId", F.col("__stamp").alias("valid_from")).agg(F.max_by(F.struct(*PASSENGER_COLUMNS), order).alias("v"))
+    versions, version = _all_versions(manifest, csv_rows, "LoadedAt")
+    # sent to their passenger once, for the versions of a time and for their order
+    stamped = versions.repartition("PassengerId").groupBy("PassengerId", F.col("__stamp").alias("valid_from")).agg(F.max(version).alias("w"))
+    stamped = stamped.select("PassengerId", "valid_from", F.struct(*[F.col(f"w.{c}").alias(c) for c in _VALUES]).alias("v"))
     in_time = Window.partitionBy("PassengerId").orderBy("valid_from")
     changes = stamped.withColumn("before", F.lag("v").over(in_time)).where(~F.col("v").eqNullSafe(F.col("before")))
     return changes.select(
-        "v.*", F.row_number().over(in_time).cast("long").alias("version"), "valid_from", F.lead("valid_from").over(in_time).alias("valid_to")
+        "PassengerId", "v.*", F.row_number().over(in_time).cast("long").alias("version"), "valid_from", F.lead("valid_from").over(in_time).alias("valid_to")
     )
 
 

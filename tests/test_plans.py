@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shipshape import jobs
+from shipshape.plans import corrections
 from shipshape.plans import manifest as prep
+from shipshape.sources import csv_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython")
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -51,3 +53,10 @@ def test_featured_rows_are_shuffled_once(spark, sf001):
 
 def test_party_fares_do_not_compare_whole_rows_again(spark, sf001):
     assert "Name" not in _plan(jobs.party_fare_per_person(spark, sf001))
+
+
+def test_versions_are_sent_to_their_passenger_once(spark, sf001):
+    manifest = spark.read.parquet(f"{sf001}/manifest.parquet")
+    rows, _ = csv_lines.parse_manifest_lines(spark.read.parquet(f"{sf001}/manifest_csv.parquet"))
+    plan = _plan(corrections.version_history(manifest, rows))
+    assert plan.count("Exchange hashpartitioning(PassengerId") == 1
