@@ -32,10 +32,15 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _line_key(line: Column, min_chars: int) -> Column:
-    """96 bits that identify a normalised line; null for a line too short to count."""
-    key = ascii_lower(F.btrim(line, F.lit(_SPACE)))
-    return F.when(F.char_length(key) >= min_chars, F.struct(F.xxhash64(key).alias("h"), F.hash(key).alias("g")))
+def line_keys(text: Column, min_chars: int = MIN_CHARS) -> Column:
+    """Per line: 96 bits that identify it when normalised; null for a line too short to count.
+
+    Each step is a pass of its own over the lines, because an expression that is
+    named twice inside one pass is also computed twice.
+    """
+    trimmed = F.transform(_lines(text), lambda line: F.btrim(line, F.lit(_SPACE)))
+    keys = F.transform(trimmed, lambda line: F.when(F.char_length(line) >= min_chars, ascii_lower(line)))
+    return F.transform(keys, lambda key: F.when(key.isNotNull(), F.struct(F.xxhash64(key).alias("h"), F.hash(key).alias("g"))))
 
 
 def common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -52,7 +57,7 @@ def common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
         docs.select(
             "doc_id",
             F.xxhash64("text").alias("body"),
-            F.transform(_lines(F.col("text")), lambda line: _line_key(line, min_chars)).alias("keys"),
+            line_keys(F.col("text"), min_chars).alias("keys"),
         ).where(F.exists("keys", lambda k: k.isNotNull()))
     )
     counts = (

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shipshape.llm import benchmark_matches, bpe, html_text, language_id, license_scan, line_dedup, toxicity, url_filter
 
@@ -141,6 +142,13 @@ def test_documents_go_for_short_items_of_rare_words_only(spark):
     assert benchmark_matches.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_a_line_is_normalised_once_for_its_key(spark):
+    docs = spark.createDataFrame([("\t Ein Ärger AB \nab",), (None,)], "text string").select(line_dedup.line_keys(F.col("text"), 5).alias("k"))
+    assert docs._jdf.queryExecution().analyzed().toString().lower().count("btrim(") == 1
+    expected = spark.sql("select xxhash64('ein Ärger ab') as h, hash('ein Ärger ab') as g").first()
+    assert [r.k for r in docs.collect()] == [[expected, None], [None]]
+
+
 def test_common_lines_stay_in_the_last_document_only(spark):
     notice = "All rights reserved by the publisher of this page."
     texts = [f"own {k}\n {notice.upper()}\t\n{notice}" for k in range(5)] + [None, "", "\n\n"]
