@@ -50,7 +50,10 @@ def normalize_title(token: str | Column) -> Column:
 
 
 def title(name: str | Column) -> Column:
-    return normalize_title(title_token(name))
+    """The normalised title of a name; one that is spelled as expected is looked up without being trimmed."""
+    known = {t: t for t in COMMON_TITLES} | TITLE_SYNONYMS
+    mapping = F.create_map(*[F.lit(x) for kv in known.items() for x in kv])
+    return F.coalesce(F.try_element_at(mapping, F.regexp_extract(col_of(name), TITLE_PATTERN, 1)), normalize_title(title_token(name)))
 
 
 def deck(cabin: str | Column) -> Column:
