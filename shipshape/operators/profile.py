@@ -8,13 +8,16 @@ needs a window or a driver-side loop.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.functions.columns import floating_columns, nan_to_null, round_half_even
 
+# Rows that are looked through for examples before the whole table is.
+FIRST_ROWS = 100
+
 
 def _value(df: DataFrame, name: str, floating: set[str]) -> Column:
     return nan_to_null(F.col(name)) if name in floating else F.col(name)
@@ -36,6 +39,24 @@ def schema_report(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position bigint, column string, dtype string")
 
 
+def _examples(pos: DataFrame, values: Mapping[int, Column], order_by: Sequence[str]) -> dict[int, str]:
+    """By position, as text: the value that comes first by ``order_by``, or the smallest without an order.
+
+    The first rows of the order have an example for nearly every column. Only columns
+    that are missing in all of them are looked for in the whole table.
+    """
+
+    def found(rows: DataFrame, wanted: Sequence[int]) -> dict[int, str]:
+        order = F.struct(*order_by) if order_by else None
+        picked = [F.min(values[i]) if order is None else F.min_by(values[i], F.when(values[i].isNotNull(), order)) for i in wanted]
+        row = rows.agg(*picked).toDF(*[f"e{i}" for i in wanted]).select(*[F.col(f"e{i}").cast("string") for i in wanted]).first()
+        return {i: text for i, text in zip(wanted, row, strict=True) if text is not None}
+
+    first = found(pos.orderBy(*order_by).limit(FIRST_ROWS), list(values)) if order_by and values else {}
+    rest = [i for i in values if i not in first]
+    return first | (found(pos, rest) if rest else {})
+
+
 def quality_report(
     df: DataFrame,
     order_by: Sequence[str] = (),
@@ -47,47 +68,21 @@ def quality_report(
     as text) of the non-missing row that comes first by ``order_by``; without
     an order it is the smallest value. It is '' for an all-missing column.
 
-    Counts and examples come from one plain aggregate; exact distinct counts
-    from a second one. Computing both in a single aggregate would make Spark
-    expand every row once per distinct column and carry the variable-width
-    example buffers through that expansion, which is many times slower. The
-    two one-row results are reshaped to one row per column and combined by a
-    grouped union of a few dozen rows.
+    Counts, examples and exact distinct counts are found apart: together, Spark
+    would expand every row once per distinct column and carry the examples, whose
+    width varies, through that expansion, which is many times slower.
     """
     names = df.columns
     pos = positional(df)
     floating = set(floating_columns(pos))
     values = [_value(pos, f"_c{i}", floating) for i in range(len(names))]
-    order = None
-    if order_by:
-        # the ordering key is built once per row and shared by every column's example
-        pos = pos.withColumn("__order", F.struct(*[F.col(f"_c{names.index(c)}") for c in order_by]))
-        order = F.col("__order")
-
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i, v in enumerate(values):
-        aggs.append(F.count(v).alias(f"__present_{i}"))
-        # the winning value is rendered as text after the aggregate, not once per row
-        if order is not None:
-            example = F.min_by(v, F.when(v.isNotNull(), order))
-        else:
-            example = F.min(v)
-        aggs.append(example.alias(f"__example_{i}"))
-    counted = pos.agg(*aggs).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("idx"),
-                        F.col("__rows").alias("rows"),
-                        F.col(f"__present_{i}").alias("present"),
-                        F.col(f"__example_{i}").cast("string").alias("example"),
-                        F.lit(None).cast("long").alias("unique_values"),
-                    )
-                    for i in range(len(names))
-                ]
-            )
-        )
+    present = [F.count(v).alias(f"__present_{i}") for i, v in enumerate(values)]
+    rows, *present = pos.agg(F.count(F.lit(1)).alias("__rows"), *present).first()
+    filled = [i for i, n in enumerate(present) if n]
+    examples = _examples(pos, {i: values[i] for i in filled}, [f"_c{names.index(c)}" for c in order_by])
+    counted = df.sparkSession.createDataFrame(
+        [(i, rows, present[i], examples.get(i), None) for i in range(len(names))],
+        "idx int, rows bigint, present bigint, example string, unique_values bigint",
     )
     distinct = pos.agg(*[F.count_distinct(v).alias(f"__unique_{i}") for i, v in enumerate(values)]).select(
         F.inline(

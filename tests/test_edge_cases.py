@@ -31,6 +31,14 @@ def test_example_value_follows_order(spark):
     assert row["example_value"] == "b"
 
 
+def test_examples_come_from_the_first_rows_or_from_later_ones(spark):
+    late = profile.FIRST_ROWS + 50
+    df = spark.range(2 * late).select((-F.col("id")).alias("k"), F.when(F.col("id") < late, F.concat(F.lit("v"), "id")).alias("x"), F.lit(None).cast("string").alias("y"))
+    rows = {r["column"]: r for r in profile.quality_report(df, order_by=["k"]).collect()}
+    assert [rows[c]["example_value"] for c in ("k", "x", "y")] == [str(1 - 2 * late), f"v{late - 1}", ""]
+    assert [rows[c]["non_null_count"] for c in ("k", "x", "y")] == [2 * late, late, 0]
+
+
 def test_duplicates_null_equals_null(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, None)], "a bigint, b string")
     s = duplicates.duplicate_summary(df).collect()[0]
