@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from shipshape.operators.joins import checked_broadcast
+from shipshape.operators.joins import localize_small
 from shipshape.sources.csv_lines import DECIMAL_PATTERN, INTEGER_PATTERN, LINE_PATTERN, NULL_TOKENS, clean_line, split_fields
 from shipshape.sources.sinks import CSV_OPTIONS, CSV_READ_OPTIONS
 from shipshape.sources.tables import PASSENGER_SCHEMA
@@ -74,7 +74,10 @@ def read_csv_rows(
     task must then read.
     """
     target = StructType.fromDDL(schema)
-    layouts = checked_broadcast(_layouts(spark, path, target.names))
+    layouts = _layouts(spark, path, target.names)
+    # kept, as finding the headers reads all files
+    local = localize_small(layouts)
+    layouts = layouts if local is None else local
     width = layouts.agg(F.max("width")).first()[0] or 1
     fields = [f"__{k}" for k in range(width)]
     text = (
@@ -88,24 +91,36 @@ def read_csv_rows(
     )
     folders = [c for c in text.columns if c not in fields and c != "__bad"]
     beside = text.withColumn("__file", F.col("_metadata.file_path")).join(layouts, "__file")
-    tokens = F.array(*map(F.lit, NULL_TOKENS))
-    # the line's own end may be a carriage return and a line feed
-    last = [F.regexp_replace(f, "\r$", "") if not multi_line else F.col(f) for f in fields]
-    values = F.array(*[F.when(F.col("width") == k + 1, end).otherwise(F.col(f)) for k, (f, end) in enumerate(zip(fields, last, strict=True))])
-    values = F.transform(values, lambda f: F.when(~F.array_contains(tokens, f), f))
-    placed = beside.select("*", values.alias("values"))
-    raw = [F.when(F.size("lacks") == 0, F.get("values", F.get("places", F.lit(k)) - 1)) for k in range(len(target))]
-    named = placed.select(*folders, "lacks", "width", "__bad", *fields, *[r.alias(f.name) for r, f in zip(raw, target, strict=True)])
-
-    failed = F.array_compact(F.array(*[F.when(F.col(f.name).isNotNull() & _typed(F.col(f.name), f.dataType).isNull(), F.lit(f.name)) for f in target]))
+
+    def cell(k: int) -> Column:
+        """The text under the file's own column for the k-th wanted one, NULL for missing-value tokens."""
+        place = F.get("places", F.lit(k))
+        found = F.get("__fields", place - 1)
+        if not multi_line:
+            # the line's own end may be a carriage return and a line feed
+            found = F.when(place == F.col("width"), F.regexp_replace(found, "\r$", "")).otherwise(found)
+        return F.when((F.size("lacks") == 0) & ~found.isin(NULL_TOKENS), found)
+
     # a file narrower than the widest shows missing fields as empty ones
-    more = F.exists(F.array(*[F.col(f).isNotNull() & (F.col("width") <= k) for k, f in enumerate(fields)]), lambda over: over)
-    shape = more | (F.col("__bad").isNotNull() & (F.col("width") == width))
+    shape = F.col("__bad").isNotNull() & (F.col("width") == width)
+    for k, f in enumerate(fields):
+        shape = shape | (F.col(f).isNotNull() & (F.col("width") <= k))
+    # inlined, every cell is looked up and converted once, however often the columns below use it
+    row = F.struct(shape.alias("__shape"), F.array(*fields).alias("__fields"))
+    found = beside.select(*folders, "lacks", "places", "width", F.inline(F.array(row)))
+    cells = F.struct(*[cell(k).alias(f"__text{k}") for k in range(len(target))])
+    found = found.select(*folders, "lacks", "__shape", F.inline(F.array(cells)))
+    typed = F.struct(*[_typed(F.col(f"__text{k}"), f.dataType).alias(f"__typed{k}") for k, f in enumerate(target)])
+    found = found.select("*", F.inline(F.array(typed)))
+
+    wrong = [F.when(F.col(f"__text{k}").isNotNull() & F.col(f"__typed{k}").isNull(), F.lit(f.name)) for k, f in enumerate(target)]
+    judged = found.withColumn("failed_columns", F.array_compact(F.array(*wrong)))
     reason = (
         F.when(F.size("lacks") > 0, F.concat(F.lit("header without one each of: "), F.array_join("lacks", ", ")))
-        .when(shape, "number of fields")
+        .when(F.col("__shape"), "number of fields")
         .when(F.size("failed_columns") > 0, "not a number")
     )
-    judged = named.withColumn("failed_columns", failed).withColumn("reason", reason)
-    rows = judged.where("reason is null").select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in target], *folders)
-    return rows, judged.where("reason is not null").select(*target.names, *folders, "failed_columns", "reason")
+    judged = judged.withColumn("reason", reason)
+    rows = judged.where("reason is null").select(*[F.col(f"__typed{k}").alias(f.name) for k, f in enumerate(target)], *folders)
+    texts = [F.col(f"__text{k}").alias(f.name) for k, f in enumerate(target)]
+    return rows, judged.where("reason is not null").select(*texts, *folders, "failed_columns", "reason")

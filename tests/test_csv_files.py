@@ -60,3 +60,11 @@ def test_files_of_different_make(spark, tmp_path):
     reasons = sorted((r["reason"][:16], r["failed_columns"]) for r in rejected.collect())
     assert ("not a number", ["Age"]) in reasons and ("number of fields", []) in reasons and ("header without on", []) not in reasons
     assert 3 not in found and 8 not in found
+
+
+def test_cells_are_converted_once_each(spark, tmp_path):
+    csv_files.write_csv_by_group(spark.createDataFrame(_rows(20), PASSENGER_SCHEMA + ", voyage long"), str(tmp_path / "files"), "voyage", PASSENGER_COLUMNS)
+    rows, _ = csv_files.read_csv_rows(spark, str(tmp_path / "files"), multi_line=True)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    numbers = sum(kind in ("bigint", "double") for kind in PASSENGER_SCHEMA.replace(",", "").split())
+    assert plan.count("RLIKE") == numbers
