@@ -321,7 +321,7 @@ def scaling_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """25-bin histograms of Age and Fare before and after standardisation."""
     run = _preparation(spark, folder)
     before, _ = diagnostics.histogram(run.readable, prep.OUTLIER_FEATURES, "before", bins=25)
-    scaler = {f: run.stats.scaler[f] for f in prep.OUTLIER_FEATURES}
+    scaler = {f: run.scaler[f] for f in prep.OUTLIER_FEATURES}
     return before.unionByName(diagnostics.rescaled_histogram(before, scaler, "after"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshape.operators.encode import Scale
+from shipshape.operators.joins import localize_small
 from shipshape.operators.stats import QUARTILES, exact_quantiles
 
 WHISKER = 1.5
@@ -112,14 +113,24 @@ def histogram(
             lo, hi = lo - 0.5, hi + 0.5
         ranges[f] = (lo, hi)
     spark = df.sparkSession
+    entries = []
+    for f, (lo, hi) in ranges.items():
+        if lo is not None:
+            x = F.col(f).cast("double")
+            b = F.least(F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1)).cast("long")
+            entries.append(F.struct(F.lit(f).alias("feature"), F.when(x.isNotNull(), b).alias("bin")))
+    if entries:
+        # all features are counted in one pass, and their few bins are kept
+        found = df.select(F.inline(F.array(*entries))).where(F.col("bin").isNotNull())
+        counted = found.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("passengers"))
+        local = localize_small(counted)
+        counted = counted if local is None else local
     parts = []
     for f in features:
         lo, hi = ranges[f]
         if lo is None:
             continue
-        x = F.col(f).cast("double")
-        b = F.least(F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(hi - lo)), F.lit(bins - 1))
-        counts = df.where(x.isNotNull()).groupBy(b.cast("long").alias("bin")).agg(F.count(F.lit(1)).alias("passengers"))
+        counts = counted.where(F.col("feature") == f).drop("feature")
         # edge b is lo + b (hi - lo) / bins, computed in that order for every edge
         span = F.lit(hi - lo)
         grid = spark.range(bins).select(

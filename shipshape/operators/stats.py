@@ -38,7 +38,7 @@ def accuracy_for(eps: float) -> int:
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], discrete: bool = False
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], discrete: bool = False, weight: str | None = None
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Per column: how many values it has, and its exact quantiles (None without values).
 
@@ -47,10 +47,13 @@ def exact_quantiles(
     counts inside that range find it, so no task ever holds all distinct
     values. Quantiles are interpolated between the two values around
     (n - 1) p; with ``discrete``, each is the smallest value that at least a share p
-    of the values does not exceed. NULL and NaN are ignored.
+    of the values does not exceed. NULL and NaN are ignored. The column ``weight``
+    tells how many rows each row stands for.
     """
     entries = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x")) for i, c in enumerate(columns)]
-    counts = df.select(F.inline(F.array(*entries))).where("x is not null and not isnan(x)").groupBy("i", "x").agg(F.count(F.lit(1)).alias("n"))
+    rows = df.select(F.inline(F.array(*entries)), *([F.col(weight).alias("w")] if weight else []))
+    n = F.sum("w") if weight else F.count(F.lit(1))
+    counts = rows.where("x is not null and not isnan(x)").groupBy("i", "x").agg(n.alias("n"))
     counts = counts.persist()
     try:
         few = counts.limit(FEW_VALUES + 1).toArrow()
@@ -126,25 +129,28 @@ def _ranked_by_ranges(
 
 
 def grouped_quantiles(
-    df: DataFrame, by: Sequence[str], values: Sequence[str], probs: Sequence[float], row_bound: int | None = None
+    df: DataFrame, by: Sequence[str], values: Sequence[str], probs: Sequence[float], row_bound: int | None = None, weight: str | None = None
 ) -> DataFrame:
     """Per group of ``by``: exact interpolated quantiles of each value column, an array of its name (NULLs without values).
 
     Equal to the ``percentile`` aggregate, which is used when ``row_bound`` promises few
     rows. Otherwise the values of all groups are counted, put in one order and
     numbered by running totals, so that a group of any size spreads over many
-    tasks. NULL keys form groups; NULL and NaN values are ignored.
+    tasks. NULL keys form groups; NULL and NaN values are ignored. ``weight`` as in
+    ``exact_quantiles``.
     """
+    times = F.col(weight) if weight else F.lit(1)
     if row_bound is not None and row_bound <= ONE_TASK_ROWS:
         wanted = F.array(*[F.lit(float(p)) for p in probs])
         none = F.array(*[F.lit(None).cast("double") for _ in probs])
-        found = [F.percentile(nan_to_null(F.col(v).cast("double")), wanted) for v in values]
+        found = [F.percentile(nan_to_null(F.col(v).cast("double")), wanted, times) for v in values]
         return df.groupBy(*by).agg(*[F.coalesce(q, none).alias(v) for q, v in zip(found, values, strict=True)])
 
     entries = [F.struct(F.lit(i).alias("__i"), nan_to_null(F.col(v).cast("double")).alias("__x")) for i, v in enumerate(values)]
     keys = [*by, "__i"]
     # NULL values come first and count for nothing, but keep their group
-    counts = df.select(*by, F.inline(F.array(*entries))).groupBy(*keys, "__x").agg(F.count("__x").alias("__n"))
+    n = F.sum(F.when(F.col("__x").isNotNull(), F.col("__w")).otherwise(0)) if weight else F.count("__x")
+    counts = df.select(*by, *([times.alias("__w")] if weight else []), F.inline(F.array(*entries))).groupBy(*keys, "__x").agg(n.alias("__n"))
     placed = cut_lineage(running_totals(counts, [F.asc_nulls_first(k) for k in [*keys, "__x"]], {"__upto": F.col("__n")}))
     groups = placed.groupBy(*keys).agg(F.min(F.col("__upto") - F.col("__n")).alias("__before"), F.sum("__n").alias("__size"))
     groups = checked_broadcast(groups.withColumnsRenamed({k: f"__of_{k}" for k in keys}))

@@ -139,10 +139,16 @@ def approx_age_group_medians(base: DataFrame, eps: float = 0.01) -> DataFrame:
     )
 
 
-def _group_median_table(base: DataFrame, row_bound: int | None) -> DataFrame:
-    medians = age_group_medians(base, row_bound).where(F.col("median_age").isNotNull()).select(
-        *AGE_GROUP_KEYS, F.col("median_age").alias("group_median")
-    )
+def _age_counts(base: DataFrame) -> DataFrame:
+    """How many rows, ``n``, each group has of each age, NULL too: all that filling ages has to learn from."""
+    return base.groupBy(*AGE_GROUP_KEYS, "Age").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _group_median_table(ages: DataFrame, row_bound: int | None) -> DataFrame:
+    """``group_median`` per group with Sex, Pclass and a known age, from ``_age_counts``."""
+    known = ages.where(F.col("Sex").isNotNull() & F.col("Pclass").isNotNull())
+    medians = grouped_quantiles(known, AGE_GROUP_KEYS, ["Age"], (0.5,), row_bound, "n")
+    medians = medians.select(*AGE_GROUP_KEYS, F.col("Age")[0].alias("group_median")).where(F.col("group_median").isNotNull())
     local = localize_small(medians)
     return local if local is not None else medians
 
@@ -221,36 +227,33 @@ class FittedStats:
 def fit_imputation(base: DataFrame, row_bound: int | None = None) -> tuple[DataFrame, float | None, str | None, dict]:
     """Group medians, the fallback median of the group-filled ages and the Embarked mode.
 
-    For few rows, the fallback and the mode come from one aggregate over the
-    group-filled rows; otherwise from counts of equal values, spread over all tasks.
+    Ages are counted by group once, and everything about them comes from these counts.
     """
-    medians = _group_median_table(base, row_bound)
-    filled = with_group_median(base, medians).withColumn("filled", F.coalesce("Age", "group_median"))
-    age_null = F.col("Age").isNull()
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(age_null).alias("age_missing"),
-        F.count_if(age_null & F.col("group_median").isNotNull()).alias("age_group_filled"),
-        F.count_if(F.col("Embarked").isNull()).alias("embarked_missing"),
-    ]
-    if row_bound is not None and row_bound <= ONE_TASK_ROWS:
-        aggs += [F.median("filled").alias("fallback"), F.mode(F.col("Embarked"), deterministic=True).alias("embarked_mode")]
-        row = filled.agg(*aggs).first().asDict()
-    else:
-        row = filled.agg(*aggs).first().asDict()
-        row["fallback"] = exact_quantiles(filled, ["filled"], (0.5,))["filled"][1][0]
-        row["embarked_mode"] = column_modes(base, ["Embarked"]).first()["mode"]
-    fallback = row["fallback"]
+    ages = _age_counts(base).persist()
+    try:
+        medians = _group_median_table(ages, row_bound)
+        filled = with_group_median(ages, medians).withColumn("filled", F.coalesce("Age", "group_median"))
+        age_null = F.col("Age").isNull()
+        row = filled.agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(age_null, F.col("n"))).alias("age_missing"),
+            F.sum(F.when(age_null & F.col("group_median").isNotNull(), F.col("n"))).alias("age_group_filled"),
+        ).first()
+        row = {name: n or 0 for name, n in row.asDict().items()}
+        fallback = exact_quantiles(filled, ["filled"], (0.5,), weight="n")["filled"][1][0]
+    finally:
+        ages.unpersist()
+    embarked = column_modes(base, ["Embarked"]).first()
     audit = {
         "distinct_rows": row["rows"],
         "age_values_imputed": row["age_missing"],
         "age_group_filled": row["age_group_filled"],
         "age_fallback_filled": (row["age_missing"] - row["age_group_filled"]) if fallback is not None else 0,
         "age_fallback_median": fallback,
-        "embarked_values_imputed": row["embarked_missing"],
-        "embarked_mode": row["embarked_mode"],
+        "embarked_values_imputed": row["rows"] - embarked["non_null_count"],
+        "embarked_mode": embarked["mode"],
     }
-    return medians, fallback, row["embarked_mode"], audit
+    return medians, fallback, embarked["mode"], audit
 
 
 def readable_rows(featured: DataFrame, fences: Sequence[Fence]) -> DataFrame:
@@ -335,12 +338,15 @@ class Preparation:
     def removed(self) -> DataFrame:
         return removed_rows(self.featured, self.removal_fences())
 
+    @cached_property
+    def scaler(self) -> dict[str, Scale]:
+        return fit_scaler(self.readable_full, NUMERIC)
+
     @cached_property
     def stats(self) -> FittedStats:
         medians, fallback, mode, audit = self.imputation
         levels = fit_levels(self.readable_full, CATEGORICAL)
-        scaler = fit_scaler(self.readable_full, NUMERIC)
-        return FittedStats(medians, fallback, mode, self.fences, levels, scaler, audit)
+        return FittedStats(medians, fallback, mode, self.fences, levels, self.scaler, audit)
 
     @cached_property
     def model(self) -> DataFrame:

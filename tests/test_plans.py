@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shipshape import jobs
+from shipshape.operators import diagnostics, stats
 from shipshape.plans import corrections
 from shipshape.plans import manifest as prep
 from shipshape.sources import csv_lines
@@ -60,3 +61,19 @@ def test_versions_are_sent_to_their_passenger_once(spark, sf001):
     rows, _ = csv_lines.parse_manifest_lines(spark.read.parquet(f"{sf001}/manifest_csv.parquet"))
     plan = _plan(corrections.version_history(manifest, rows))
     assert plan.count("Exchange hashpartitioning(PassengerId") == 1
+
+
+def test_histograms_do_not_read_the_rows_again(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/manifest.parquet")
+    found, _ = diagnostics.histogram(rows, ["Age", "Fare"], "before")
+    assert "FileScan" not in _plan(found)
+
+
+def test_counted_values_have_the_quantiles_of_their_rows(spark):
+    rows = [("a", float(k % 7)) for k in range(50)] + [("b", None)] * 3 + [(None, 4.0), ("b", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    counted = df.groupBy("g", "x").agg(F.count(F.lit(1)).alias("n"))
+    for bound in (None, 100):
+        wanted = stats.grouped_quantiles(df, ["g"], ["x"], (0.25, 0.5), bound).collect()
+        assert sorted(map(repr, stats.grouped_quantiles(counted, ["g"], ["x"], (0.25, 0.5), bound, "n").collect())) == sorted(map(repr, wanted))
+    assert stats.exact_quantiles(counted, ["x"], (0.3, 0.9), weight="n") == stats.exact_quantiles(df, ["x"], (0.3, 0.9))
